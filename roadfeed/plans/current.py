@@ -152,3 +152,12 @@ def current_jams_by_event_time(spark: SparkSession, root: str) -> DataFrame:
     a null update ranks lowest, ties go to the later arrival."""
     log = read_table(spark, root, "jam_log")
     return state.latest_by_key(log, "id", ("updateMillis", "offset"))
+
+
+def jam_delay_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Learn jam delay from severity, length, speed and road type; estimate it
+    for every current jam. Jams whose id ends in '7' are held out of training."""
+    from roadfeed.operators import model
+
+    cur = current_jams_log(spark, root)
+    return model.fit_and_predict(cur, F.col("id").endswith("7"))
