@@ -12,18 +12,19 @@ def usable_id(c: Column | str = "id") -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def latest_by_key(df: DataFrame, key: str = "id", order_by: tuple[str, ...] = ("offset",),
+def latest_by_key(df: DataFrame, key: str = "id", order_by: tuple = ("offset",),
                   require_usable_key: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple, taken whole.
 
     Nulls in the winning row replace earlier values. The aggregate is
     ``max_by`` over a struct, so each task reduces its rows to one per key
     before the shuffle; a hot key costs one row per task, not all its rows.
-    A null in an ordering column ranks below every value.
+    A null in an ordering column ranks below every value. ``order_by`` holds
+    column names or expressions (negate one to keep the least instead).
     """
     cols = df.columns
     src = df.where(usable_id(key)) if require_usable_key else df
-    order = F.struct(*[F.col(c) for c in order_by])
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     return (src.groupBy(key)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_latest"))
             .select("_latest.*"))

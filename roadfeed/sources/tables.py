@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadfeed import schemas
@@ -12,6 +14,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path the streaming file source accepts.
+
+    The file source watches a folder; a single landed file is addressed by a
+    glob that matches only that file.
+    """
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named Parquet table from a data folder."""
     return spark.read.parquet(table_path(root, name))
@@ -29,7 +42,7 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False,
     reader = spark.readStream.schema(schemas.SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def read_topics(spark: SparkSession, source: dict, topics: tuple[str, ...] = schemas.RECORD_TOPICS,
@@ -56,7 +69,7 @@ def read_topics(spark: SparkSession, source: dict, topics: tuple[str, ...] = sch
         reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        df = reader.option("ignoreMissingFiles", "true").parquet(path)
+        df = reader.option("ignoreMissingFiles", "true").parquet(stream_path(path))
     else:
         df = spark.read.schema(schemas.MESSAGE_SCHEMA).option("ignoreMissingFiles", "true").parquet(path)
     return df.where(df.topic.isin(*topics)) if topics else df
