@@ -14,17 +14,6 @@ from roadfeed.functions.time import utc_day
 from roadfeed.operators import explore, state
 from roadfeed.sources.tables import read_table
 
-CONGESTION_BY_CITY_SQL = """
-SELECT city, count(*) AS jams, count(speedKMH) AS jams_with_speed,
-       CAST(sum(length) AS BIGINT) AS total_length, CAST(sum(delay) AS BIGINT) AS total_delay,
-       max(severity) AS max_severity
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC) AS rn
-      FROM jam_log WHERE id IS NOT NULL AND id <> '') j
-WHERE rn = 1
-GROUP BY city
-"""
-
-
 def current_incidents_log(spark: SparkSession, root: str) -> DataFrame:
     return state.current_from_log(read_table(spark, root, "incident_log"))
 
@@ -161,3 +150,96 @@ def jam_delay_estimate(spark: SparkSession, root: str) -> DataFrame:
 
     cur = current_jams_log(spark, root)
     return model.fit_and_predict(cur, F.col("id").endswith("7"))
+
+
+# DuckDB statements over the tables as views, stating what each job returns.
+# Current state: per usable id the row with the greatest offset.
+_CURRENT_JAMS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC) AS rn
+    FROM jam_log WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)"""
+_CURRENT_INCIDENTS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC) AS rn
+    FROM incident_log WHERE id IS NOT NULL AND id <> '') WHERE rn = 1)"""
+
+WORST_CURRENT_JAMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY delay DESC, length DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, city, street, delay, length, severity
+FROM {_CURRENT_JAMS} j WHERE delay IS NOT NULL
+ORDER BY rank LIMIT 20
+"""
+
+NEWEST_INCIDENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id) AS INTEGER) AS rank,
+       id, type, city, street, timestamp
+FROM {_CURRENT_INCIDENTS} i WHERE timestamp IS NOT NULL
+ORDER BY rank LIMIT 20
+"""
+
+TOP_INCIDENT_TYPES_PER_CITY_SQL = f"""
+SELECT city, CAST(rank AS INTEGER) AS rank, type, incidents FROM (
+  SELECT city, type, incidents,
+         row_number() OVER (PARTITION BY city ORDER BY incidents DESC, type) AS rank
+  FROM (SELECT city, type, count(*) AS incidents FROM {_CURRENT_INCIDENTS} i
+        WHERE type IS NOT NULL GROUP BY city, type) c) r
+WHERE rank <= 3
+"""
+
+JAM_METRICS_BY_CITY_SQL = f"""
+SELECT city, count(*) AS jams, min(delay) AS min_delay, max(delay) AS max_delay,
+       CAST(sum(delay) AS BIGINT) AS sum_delay, avg(delay) AS mean_delay,
+       quantile_cont(speedKMH, 0.5) AS median_speed, quantile_cont(speedKMH, 0.9) AS p90_speed
+FROM {_CURRENT_JAMS} j GROUP BY city
+"""
+
+JAM_PROFILE_BY_ROAD_TYPE_SQL = f"""
+SELECT roadType, count(*) AS jams, avg(length) AS mean_length, avg(speedKMH) AS mean_speed,
+       avg(delay) AS mean_delay, count(*) FILTER (WHERE delay = -1) AS closed
+FROM {_CURRENT_JAMS} j GROUP BY roadType
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+SELECT CAST(60 * floor(delay / 60.0) AS BIGINT) AS bucket_start, count(*) AS jams
+FROM {_CURRENT_JAMS} j WHERE delay IS NOT NULL GROUP BY 1
+"""
+
+DAILY_INCIDENTS_BY_TYPE_SQL = f"""
+SELECT CAST(make_timestamp(CAST(timestamp AS BIGINT) * 1000) AS DATE) AS day, type, count(*) AS incidents
+FROM {_CURRENT_INCIDENTS} i WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+CITY_TRAFFIC_SUMMARY_SQL = f"""
+WITH i AS (SELECT city, count(*) AS incidents, count(*) FILTER (WHERE type = 'ACCIDENT') AS accidents
+           FROM {_CURRENT_INCIDENTS} x GROUP BY city),
+     j AS (SELECT city, count(*) AS jams, CAST(sum(delay) AS BIGINT) AS total_delay
+           FROM {_CURRENT_JAMS} y GROUP BY city)
+SELECT coalesce(i.city, j.city) AS city, coalesce(incidents, 0) AS incidents,
+       coalesce(accidents, 0) AS accidents, coalesce(jams, 0) AS jams, total_delay
+FROM i FULL OUTER JOIN j ON i.city IS NOT DISTINCT FROM j.city
+"""
+
+INCIDENTS_ON_JAMMED_STREETS_SQL = f"""
+SELECT i.id AS incident_id, j.id AS jam_id, i.city, i.street, i.type, j.delay, j.severity
+FROM {_CURRENT_INCIDENTS} i JOIN {_CURRENT_JAMS} j ON i.city = j.city AND i.street = j.street
+WHERE i.street <> ''
+"""
+
+ACTIVE_JAMS_AT_END_SQL = f"""
+SELECT id, city, street, severity, speedKMH, delay, updateMillis,
+       (SELECT max(updateMillis) FROM jam_log) - updateMillis AS age_ms
+FROM {_CURRENT_JAMS} j
+WHERE updateMillis >= (SELECT max(updateMillis) FROM jam_log) - 1800000
+"""
+
+CURRENT_JAMS_BY_EVENT_TIME_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updateMillis DESC NULLS LAST, "offset" DESC) AS rn
+  FROM jam_log WHERE id IS NOT NULL AND id <> '') WHERE rn = 1
+"""
+
+CURRENT_JAMS_FROM_LOG_SQL = f"SELECT * EXCLUDE (rn) FROM {_CURRENT_JAMS} j"
+CURRENT_INCIDENTS_FROM_LOG_SQL = f"SELECT * EXCLUDE (rn) FROM {_CURRENT_INCIDENTS} i"
+
+CONGESTION_BY_CITY_SQL = f"""
+SELECT city, count(*) AS jams, count(speedKMH) AS jams_with_speed,
+       CAST(sum(length) AS BIGINT) AS total_length, CAST(sum(delay) AS BIGINT) AS total_delay,
+       max(severity) AS max_severity
+FROM {_CURRENT_JAMS} j GROUP BY city
+"""

@@ -186,3 +186,111 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("variants"), F.sum("n").cast("bigint").alias("sightings"),
         F.min_by("city", F.struct((-F.col("n")).alias("neg"), F.col("city").alias("text")))
         .alias("most_common"))
+
+
+# DuckDB statements over the tables as views, stating what each job returns.
+_JAMS = '(SELECT DISTINCT ON ("offset") * FROM jam_log)'
+_INCIDENTS = '(SELECT DISTINCT ON ("offset") * FROM incident_log)'
+
+DEDUPE_JAM_LOG_SQL = f"SELECT * FROM {_JAMS} j"
+
+CITY_HOURLY_CONGESTION_SQL = f"""
+SELECT city, make_timestamp((updateMillis // 3600000) * 3600000 * 1000) AS hour_start,
+       count(*) AS sightings, count(DISTINCT id) FILTER (WHERE id <> '') AS jams, avg(delay) AS mean_delay
+FROM {_JAMS} j WHERE updateMillis IS NOT NULL GROUP BY 1, 2
+"""
+
+JAM_TIME_SERIES_SQL = f"""
+SELECT make_timestamp((updateMillis // 3600000) * 3600000 * 1000) AS hour_start,
+       count(*) AS sightings, count(DISTINCT id) FILTER (WHERE id <> '') AS jams, avg(speedKMH) AS mean_speed
+FROM {_JAMS} j WHERE updateMillis IS NOT NULL GROUP BY 1
+"""
+
+INCIDENT_GRID_SQL = f"""
+SELECT CAST(floor(location.longitude / 0.01) AS BIGINT) AS cell_x,
+       CAST(floor(location.latitude / 0.01) AS BIGINT) AS cell_y,
+       count(*) AS sightings, count(DISTINCT id) FILTER (WHERE id <> '') AS incidents
+FROM {_INCIDENTS} i WHERE location.longitude IS NOT NULL AND location.latitude IS NOT NULL
+GROUP BY 1, 2
+"""
+
+INCIDENT_METRICS_BY_TYPE_SQL = f"""
+SELECT type, count(*) AS sightings, count(DISTINCT id) FILTER (WHERE id <> '') AS distinct_ids,
+       avg(reliability) AS mean_reliability, max(nThumbsUp) AS max_thumbs,
+       quantile_cont(reportRating, 0.5) AS median_rating
+FROM {_INCIDENTS} i GROUP BY type
+"""
+
+INCIDENT_THUMBS_GROWTH_SQL = f"""
+SELECT id, count(*) AS readings, arg_min(nThumbsUp, "offset") AS first_thumbs,
+       arg_max(nThumbsUp, "offset") AS last_thumbs,
+       arg_max(nThumbsUp, "offset") - arg_min(nThumbsUp, "offset") AS growth
+FROM {_INCIDENTS} i WHERE id IS NOT NULL AND id <> '' AND nThumbsUp IS NOT NULL
+GROUP BY id HAVING count(*) >= 2
+"""
+
+JAM_LIFETIMES_SQL = f"""
+SELECT id, count(*) AS sightings, min(timestamp) AS first_pub, min(updateMillis) AS first_update,
+       max(updateMillis) AS last_update, max(updateMillis) - min(timestamp) AS duration_ms,
+       min(speedKMH) AS min_speed, max(speedKMH) AS max_speed, max(delay) AS max_delay,
+       count(DISTINCT city) AS cities
+FROM {_JAMS} j WHERE id IS NOT NULL AND id <> '' GROUP BY id
+"""
+
+REPORTER_ACTIVITY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY incidents DESC, sightings DESC, reportBy) AS INTEGER) AS rank,
+       reportBy, incidents, sightings, max_thumbs, mean_reliability
+FROM (SELECT reportBy, count(DISTINCT id) AS incidents, count(*) AS sightings,
+             max(nThumbsUp) AS max_thumbs, avg(reliability) AS mean_reliability
+      FROM {_INCIDENTS} i WHERE reportBy IS NOT NULL AND id IS NOT NULL AND id <> ''
+      GROUP BY reportBy) r
+ORDER BY rank LIMIT 25
+"""
+
+SEARCH_INCIDENT_STREETS_SQL = f"""
+SELECT "offset", id, city, street, timestamp FROM {_INCIDENTS} i
+WHERE contains(lower(street), lower('ñandú'))
+"""
+
+FILTER_JAMS_BY_RANGE_SQL = f"""
+SELECT "offset", id, city, severity, length, speedKMH, roadType FROM {_JAMS} j
+WHERE severity >= 4 AND length >= 1000 AND length < 5000 AND speedKMH IS NOT NULL
+  AND roadType IN ('2', '3', '6')
+"""
+
+TOP_JAM_STREETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sightings DESC, street) AS INTEGER) AS rank, street, sightings
+FROM (SELECT street, count(*) AS sightings FROM {_JAMS} j WHERE street IS NOT NULL GROUP BY street) s
+ORDER BY rank LIMIT 10
+"""
+
+HISTORY_BATCH_AUDIT_SQL = """
+SELECT 'incident' AS log, batch_id, count(*) AS rows, count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS copies,
+       count(DISTINCT "offset") FILTER (WHERE reportBy IS NULL AND nThumbsUp IS NULL AND country IS NULL
+         AND city IS NULL AND type IS NULL AND subtype IS NULL AND street IS NULL AND reportRating IS NULL
+         AND reliability IS NULL AND location IS NULL AND timestamp IS NULL AND id IS NULL
+         AND additional_info IS NULL) AS blank,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM incident_log GROUP BY batch_id
+UNION ALL
+SELECT 'jam', batch_id, count(*), count(DISTINCT "offset"), count(*) - count(DISTINCT "offset"),
+       count(DISTINCT "offset") FILTER (WHERE severity IS NULL AND country IS NULL AND city IS NULL
+         AND speedKMH IS NULL AND length IS NULL AND roadType IS NULL AND delay IS NULL AND street IS NULL
+         AND id IS NULL AND timestamp IS NULL AND updateMillis IS NULL),
+       min("offset"), max("offset")
+FROM jam_log GROUP BY batch_id
+"""
+
+JAM_EPISODES_SQL = """
+WITH u AS (SELECT DISTINCT id, updateMillis FROM jam_log
+           WHERE id IS NOT NULL AND id <> '' AND updateMillis IS NOT NULL),
+     s AS (SELECT *, CASE WHEN lag(updateMillis) OVER (PARTITION BY id ORDER BY updateMillis) IS NULL
+                          OR updateMillis - lag(updateMillis) OVER (PARTITION BY id ORDER BY updateMillis) > 600000
+                          THEN 1 ELSE 0 END AS new_episode FROM u),
+     e AS (SELECT *, sum(new_episode) OVER (PARTITION BY id ORDER BY updateMillis
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM s)
+SELECT id, CAST(episode AS INTEGER) AS episode, min(updateMillis) AS start_ms, max(updateMillis) AS end_ms,
+       count(*) AS updates
+FROM e GROUP BY id, episode
+"""
