@@ -13,6 +13,8 @@ Two readers are used on purpose:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +95,31 @@ def typed(v: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no typed JSON read for {data_type}")
 
 
+def json_text(v: Column) -> Column:
+    """A variant value written back as JSON text, absent or null as ``null``.
+
+    The variant keeps ``12.0`` as the decimal 12; a number that was not a
+    JSON integer is written with a fractional part, so it stays a
+    non-integer for any reader that insists on integers.
+    """
+    kind = F.schema_of_variant(v)
+    text = F.to_json(v)
+    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return (F.when(is_json_null(v), F.lit("null"))
+            .when(fractional & ~text.rlike("[.eE]"), F.concat(text, F.lit(".0")))
+            .otherwise(text))
+
+
+def json_object_text(fields: list[tuple[str, Column]]) -> Column:
+    """A JSON object, in the given key order, from ``(name, json text)`` pairs."""
+    parts = []
+    for i, (name, text) in enumerate(fields):
+        parts.append(F.lit(("{" if i == 0 else ",") + json.dumps(name) + ":"))
+        parts.append(text)
+    parts.append(F.lit("}"))
+    return F.concat(*parts)
+
+
 def to_json_keep_nulls(c: Column) -> Column:
     """Serialise a struct to JSON, writing null fields as JSON null."""
     return F.to_json(c, {"ignoreNullFields": "false"})
