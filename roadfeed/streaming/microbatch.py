@@ -71,9 +71,15 @@ def run_microbatches(stream: DataFrame, handler: Callable[[DataFrame, int], None
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until a query ends; stop all of them on interrupt or failure."""
+    """Wait until the queries end; stop all of them on interrupt or failure.
+
+    Earlier terminations in this session are cleared first, so only these
+    queries' outcome is reported.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
+        if len(queries) > 1:
+            spark.streams.awaitAnyTermination()
         for q in queries:
             q.awaitTermination()
     finally:
