@@ -39,6 +39,11 @@ def _clean_location(rec: Column) -> Column:
                                             _finite(loc["latitude"]).alias("latitude")))
 
 
+def _parse_once(df: DataFrame) -> None:
+    from roadfeed.session import parse_once
+    parse_once(df.sparkSession)
+
+
 def decode_record(value_text: Column, schema: T.StructType) -> Column:
     """Decode JSON text into the record struct (never null: bad input gives nulls)."""
     rec = J.lenient_record(value_text, schema)
@@ -53,6 +58,7 @@ def decode_record(value_text: Column, schema: T.StructType) -> Column:
 
 def decode_incidents(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS) -> DataFrame:
     """Typed 13-field incidents, one row per message, nulls for unreadable values."""
+    _parse_once(messages)
     rec = decode_record(J.binary_text("value"), schemas.INCIDENT_SCHEMA)
     return messages.select(*keep, rec.alias("data")).select(*keep, "data.*")
 
@@ -64,6 +70,7 @@ def decode_jams(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS,
     By default ``speedKMH`` is a bigint and a fractional speed is null. With
     ``fractional_speed`` it is a double and any JSON number is kept as is.
     """
+    _parse_once(messages)
     schema = schemas.JAM_SCHEMA
     if fractional_speed:
         schema = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name == "speedKMH" else f

@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Spark would otherwise split one from_json into one parse per field read.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 
@@ -46,6 +48,16 @@ def apply_settings(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+def parse_once(spark: SparkSession) -> None:
+    """Keep each ``from_json`` a single parse per row.
+
+    With Spark's JSON expression optimisation on, reading several fields of
+    one decoded value is rewritten into one pruned parse per field; the
+    message decoders read all fields, so one full parse is far cheaper.
+    """
+    spark.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

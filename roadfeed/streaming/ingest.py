@@ -29,12 +29,8 @@ class IngestTargets:
     root: str
 
     @property
-    def messages(self) -> str:
-        return f"{self.root.rstrip('/')}/messages"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root.rstrip('/')}/rejects"
+    def outputs(self) -> str:
+        return f"{self.root.rstrip('/')}/outputs"
 
     @property
     def audit(self) -> str:
@@ -48,31 +44,25 @@ class IngestTargets:
 def messages_and_rejects(snapshots: DataFrame, primary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keyed messages and rejects from a batch of snapshots."""
     tagged = joins.tag_region(snapshots, primary, schemas.UNKNOWN_REGION)
-    parsed = feed.parse_snapshots(tagged)
-    alerts = feed.explode_alerts(parsed, KEEP)
-    jams = feed.explode_jams(parsed, KEEP)
-    msgs = feed.encode_messages(alerts, schemas.INCIDENT_TOPIC, KEEP).unionByName(
-        feed.encode_messages(jams, schemas.JAM_TOPIC, KEEP))
-    rejects = feed.body_rejects(parsed, KEEP).unionByName(feed.element_rejects(alerts, jams, KEEP))
-    return msgs.withColumn("position", F.col("position").cast("int")), rejects
+    outcomes = feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP)
+    return feed.encode_messages(outcomes, KEEP), feed.rejects(outcomes, KEEP)
 
 
 def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTargets,
                    query_id: str, on_error: str = "raise"):
-    """The ``foreachBatch`` callback: messages per topic, rejects, audit."""
+    """The ``foreachBatch`` callback: messages and rejects in one write, audited.
+
+    Both land in one folder partitioned by batch, outcome (``kind``) and
+    topic, so each body of the batch is parsed once.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def msgs(b: DataFrame) -> DataFrame:
-            return messages_and_rejects(b, primary)[0]
-
-        def rejects(b: DataFrame) -> DataFrame:
-            return messages_and_rejects(b, primary)[1]
-
-        sinks = [
-            Sink("messages", "*", msgs,
-                 lambda df: files.publish_messages(df, targets.messages, query_id, batch_id)),
-            Sink("rejects", "*", rejects,
-                 lambda df: files.quarantine(df, targets.rejects, query_id, batch_id)),
-        ]
+        def outcomes(b: DataFrame) -> DataFrame:
+            tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION)
+            return feed.crawl_outputs(feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP), KEEP)
+
+        sinks = [Sink("messages+rejects", "*", outcomes,
+                      lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
+                                                   partition_by=("kind", "topic")))]
         fan_out(spark, batch, query_id, batch_id, sinks, targets.audit, on_error)
     return handle
 
@@ -99,5 +89,11 @@ def ingest_snapshots(spark: SparkSession, snapshot_path: str, primary: DataFrame
 
 def read_messages(spark: SparkSession, targets: IngestTargets) -> DataFrame:
     """Landed messages ``(url, fetched_at, region, topic, position, key, value)``."""
-    df = files.read_batches(spark, targets.messages)
+    df = files.read_batches(spark, targets.outputs).where(F.col("kind") == "message")
     return df.select("url", "fetched_at", "region", "topic", F.col("position").cast("int"), "key", "value")
+
+
+def read_rejects(spark: SparkSession, targets: IngestTargets) -> DataFrame:
+    """Quarantined bodies, arrays and elements with their reason."""
+    df = files.read_batches(spark, targets.outputs).where(F.col("kind") == "reject")
+    return df.select("url", "fetched_at", "region", "array", F.col("position").cast("int"), "reason")

@@ -130,7 +130,7 @@ def test_snapshot_stream_matches_crawl(spark, sf001, landed):
     again = ingest.ingest_snapshots(spark, landed["snapshots"], primary, targets, available_now=True)
     assert again is not None
     assert ingest.read_messages(spark, targets).count() == got.count()
-    rejects = files.read_batches(spark, targets.rejects)
+    rejects = ingest.read_rejects(spark, targets)
     assert rejects.count() == snapshots.snapshot_rejects(spark, sf001).count()
 
 
