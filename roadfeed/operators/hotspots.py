@@ -56,11 +56,10 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
             spread.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
             F.col("a.label") == F.col("lnode"), "left") \
             .select("a.node", F.least(F.col("a.label"), F.coalesce("llabel", "a.label")).alias("label"))
-        new = jumped
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
+        new = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped.persist()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0 or (max_rounds and rounds >= max_rounds):
             break

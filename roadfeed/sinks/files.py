@@ -89,6 +89,8 @@ class KeyedTable:
     def mark_applied(self, batch_id: int) -> None:
         """Record that every batch up to ``batch_id`` has been applied."""
         progress = self.progress()
+        if progress.get("last_batch") != batch_id:
+            progress["pending"] = progress.get("pending", 0) + 1
         progress["last_batch"] = batch_id
         self._save_progress(progress)
 
@@ -112,14 +114,8 @@ class KeyedTable:
         return state.latest_by_key(df, self.key, self.order_by, self.require_usable_key)
 
     def batches_since_compaction(self) -> int:
-        """How many batch partitions a read has to merge beyond the last version."""
-        if not fs.exists(self.spark, self._deltas):
-            return 0
-        through = self.progress().get("compacted_through")
-        batches = self.spark.read.parquet(self._deltas).select("batch").distinct()
-        if through is not None:
-            batches = batches.where(F.col("batch") > through)
-        return batches.count()
+        """How many applied batches a read merges beyond the last version."""
+        return int(self.progress().get("pending", 0))
 
     def compact(self) -> None:
         """Fold everything applied so far into a new version folder."""
@@ -130,7 +126,7 @@ class KeyedTable:
         through = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
         version = (progress.get("version") or 0) + 1
         current.write.mode("errorifexists").parquet(f"{self.path}/v{version}")
-        progress.update(version=version, compacted_through=through)
+        progress.update(version=version, compacted_through=through, pending=0)
         self._save_progress(progress)
 
 

@@ -25,6 +25,22 @@ def stream_path(path: str) -> str:
     return path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before CPU-heavy parsing.
+
+    A scan of a few large row groups yields fewer tasks than the cluster
+    has cores; round-robin redistribution then lets every core parse. A
+    scan that already has enough tasks (any large input) is left as it is,
+    so the extra shuffle never happens at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named Parquet table from a data folder."""
     return spark.read.parquet(table_path(root, name))
