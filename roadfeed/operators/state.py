@@ -35,13 +35,19 @@ def current_from_log(log: DataFrame) -> DataFrame:
     return latest_by_key(log, "id", ("offset",))
 
 
-def dedupe_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedupe_log(log: DataFrame, columns: list[str] | None = None,
+               where: Column | None = None) -> DataFrame:
     """History without the copies a replayed batch wrote: one row per offset.
 
-    Select the needed ``columns`` first so the shuffle carries only them.
+    Copies of an offset are identical rows, so a row filter may run before
+    the de-duplication (``where``) and the de-duplication is a plain
+    ``distinct`` over the needed ``columns``: a hash aggregate that drops
+    copies inside each task before the shuffle and carries only those
+    columns.
     """
-    src = log.select(*columns) if columns else log
-    return src.dropDuplicates(["offset"])
+    src = log.where(where) if where is not None else log
+    src = src.select(*columns) if columns else src
+    return src.distinct()
 
 
 def keyed_store_shape(records: DataFrame, key_columns: list[str]) -> tuple[DataFrame, DataFrame]:

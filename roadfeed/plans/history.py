@@ -19,9 +19,9 @@ from roadfeed.sources.tables import read_table
 GRID_DEGREES = 0.01
 
 
-def _log(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
-    """One row per offset of a log, with only the named columns."""
-    return state.dedupe_log(read_table(spark, root, name), ["offset", *cols])
+def _log(spark: SparkSession, root: str, name: str, *cols: str, where=None) -> DataFrame:
+    """One row per offset of a log, with only the named columns, filtered first."""
+    return state.dedupe_log(read_table(spark, root, name), ["offset", *cols], where)
 
 
 def _usable(c: str = "id"):
@@ -35,8 +35,8 @@ def dedupe_jam_log(spark: SparkSession, root: str) -> DataFrame:
 
 def city_hourly_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Jam sightings, distinct jams and mean delay per city and UTC hour."""
-    log = _log(spark, root, "jam_log", "city", "id", "delay", "updateMillis") \
-        .where(F.col("updateMillis").isNotNull())
+    log = _log(spark, root, "jam_log", "city", "id", "delay", "updateMillis",
+               where=F.col("updateMillis").isNotNull())
     return log.groupBy("city", hour_start(F.col("updateMillis")).alias("hour_start")).agg(
         F.count("*").alias("sightings"), F.count_distinct(_usable()).alias("jams"),
         F.avg("delay").alias("mean_delay"))
@@ -44,8 +44,8 @@ def city_hourly_congestion(spark: SparkSession, root: str) -> DataFrame:
 
 def jam_time_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly jam sightings, distinct jams and mean speed by feed update time."""
-    log = _log(spark, root, "jam_log", "id", "speedKMH", "updateMillis") \
-        .where(F.col("updateMillis").isNotNull())
+    log = _log(spark, root, "jam_log", "id", "speedKMH", "updateMillis",
+               where=F.col("updateMillis").isNotNull())
     return log.groupBy(hour_start(F.col("updateMillis")).alias("hour_start")).agg(
         F.count("*").alias("sightings"), F.count_distinct(_usable()).alias("jams"),
         F.avg("speedKMH").alias("mean_speed"))
@@ -53,9 +53,9 @@ def jam_time_series(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_grid(spark: SparkSession, root: str) -> DataFrame:
     """Incident sightings per 0.01-degree longitude/latitude cell."""
-    log = _log(spark, root, "incident_log", "id", "location")
     lon, lat = F.col("location.longitude"), F.col("location.latitude")
-    return log.where(lon.isNotNull() & lat.isNotNull()).groupBy(
+    log = _log(spark, root, "incident_log", "id", "location", where=lon.isNotNull() & lat.isNotNull())
+    return log.groupBy(
         grid_cell(lon, GRID_DEGREES).alias("cell_x"), grid_cell(lat, GRID_DEGREES).alias("cell_y")
     ).agg(F.count("*").alias("sightings"), F.count_distinct(_usable()).alias("incidents"))
 
@@ -71,8 +71,8 @@ def incident_metrics_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_thumbs_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per incident, thumbs-up at the first and the last reading and the change."""
-    log = _log(spark, root, "incident_log", "id", "nThumbsUp") \
-        .where(state.usable_id("id") & F.col("nThumbsUp").isNotNull())
+    log = _log(spark, root, "incident_log", "id", "nThumbsUp",
+               where=state.usable_id("id") & F.col("nThumbsUp").isNotNull())
     agg = log.groupBy("id").agg(
         F.count("*").alias("readings"),
         F.min_by("nThumbsUp", "offset").alias("first_thumbs"),
@@ -83,8 +83,8 @@ def incident_thumbs_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def jam_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     """Per jam: how long and how often it was reported, speed and delay range."""
-    log = _log(spark, root, "jam_log", "id", "timestamp", "updateMillis", "speedKMH", "delay", "city") \
-        .where(state.usable_id("id"))
+    log = _log(spark, root, "jam_log", "id", "timestamp", "updateMillis", "speedKMH", "delay", "city",
+               where=state.usable_id("id"))
     agg = log.groupBy("id").agg(
         F.count("*").alias("sightings"), F.min("timestamp").alias("first_pub"),
         F.min("updateMillis").alias("first_update"), F.max("updateMillis").alias("last_update"),
@@ -97,8 +97,8 @@ def jam_lifetimes(spark: SparkSession, root: str) -> DataFrame:
 
 def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
     """The 25 reporters with the most distinct incidents."""
-    log = _log(spark, root, "incident_log", "reportBy", "id", "nThumbsUp", "reliability") \
-        .where(F.col("reportBy").isNotNull() & state.usable_id("id"))
+    log = _log(spark, root, "incident_log", "reportBy", "id", "nThumbsUp", "reliability",
+               where=F.col("reportBy").isNotNull() & state.usable_id("id"))
     agg = log.groupBy("reportBy").agg(
         F.count_distinct("id").alias("incidents"), F.count("*").alias("sightings"),
         F.max("nThumbsUp").alias("max_thumbs"), F.avg("reliability").alias("mean_reliability"))
@@ -111,8 +111,7 @@ def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
 def search_incident_streets(spark: SparkSession, root: str, text: str = "ñandú") -> DataFrame:
     """Incident sightings whose street contains ``text``, ignoring case."""
     log = read_table(spark, root, "incident_log").select("offset", "id", "city", "street", "timestamp")
-    hits = explore.filter_records(log, text={"street": text})
-    return hits.dropDuplicates(["offset"])
+    return explore.filter_records(log, text={"street": text}).distinct()
 
 
 def filter_jams_by_range(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +121,12 @@ def filter_jams_by_range(spark: SparkSession, root: str) -> DataFrame:
     hits = explore.filter_records(log, equals={"roadType": ["2", "3", "6"]},
                                   ranges={"severity": (4, None), "length": (1000, 5000)},
                                   exists=["speedKMH"])
-    return hits.dropDuplicates(["offset"])
+    return hits.distinct()
 
 
 def top_jam_streets(spark: SparkSession, root: str) -> DataFrame:
     """The ten streets with the most jam sightings."""
-    log = _log(spark, root, "jam_log", "street")
+    log = _log(spark, root, "jam_log", "street", where=F.col("street").isNotNull())
     top = explore.top_terms(log, "street", 10, count_name="sightings")
     return top.select(F.col("rank").cast("int"), "street", "sightings")
 
@@ -177,7 +176,7 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """
     per_text = None
     for table in ("incident_log", "jam_log"):
-        counts = _log(spark, root, table, "city").where(F.col("city").isNotNull()) \
+        counts = _log(spark, root, table, "city", where=F.col("city").isNotNull()) \
             .groupBy("city").agg(F.count("*").alias("n"))
         per_text = counts if per_text is None else per_text.unionByName(counts)
     per_text = per_text.groupBy("city").agg(F.sum("n").alias("n"))

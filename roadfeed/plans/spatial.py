@@ -20,9 +20,10 @@ def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
     distinct incidents per cluster come from (cell, id) pairs joined to the
     cluster labels.
     """
-    log = state.dedupe_log(read_table(spark, root, "incident_log"), ["offset", "id", "location"])
     lon, lat = F.col("location.longitude"), F.col("location.latitude")
-    pts = log.where(lon.isNotNull() & lat.isNotNull()).select(
+    log = state.dedupe_log(read_table(spark, root, "incident_log"), ["offset", "id", "location"],
+                           where=lon.isNotNull() & lat.isNotNull())
+    pts = log.select(
         grid_cell(lon, GRID_DEGREES).alias("cell_x"), grid_cell(lat, GRID_DEGREES).alias("cell_y"),
         F.when(state.usable_id("id"), F.col("id")).alias("id"))
     cells = pts.groupBy("cell_x", "cell_y").agg(F.count("*").alias("sightings")).persist()
