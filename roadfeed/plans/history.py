@@ -7,13 +7,13 @@ per offset on just the columns a question needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.functions.geo import grid_cell
 from roadfeed.functions.text import folded_key
 from roadfeed.functions.time import hour_start
-from roadfeed.operators import explore, state
+from roadfeed.operators import explore, sequences, state
 from roadfeed.sources.tables import read_table
 
 GRID_DEGREES = 0.01
@@ -149,21 +149,21 @@ def history_batch_audit(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def jam_episodes(spark: SparkSession, root: str, silence_ms: int = 600_000) -> DataFrame:
+def jam_episodes(spark: SparkSession, root: str, silence_ms: int = 600_000,
+                 bucket_ms: int = 3_600_000) -> DataFrame:
     """Split each jam's distinct update times into episodes at silences over ten minutes.
 
-    Distinct (id, updateMillis) pairs are reduced before the window, so a
-    jam's repeated sightings of one update cost nothing.
+    Distinct (id, updateMillis) pairs are reduced first; the ordered steps
+    run per (id, hour) with one summary row per (id, hour) carrying what
+    crosses hours, so a jam reported very often never lands in one task.
     """
     log = read_table(spark, root, "jam_log").where(
         state.usable_id("id") & F.col("updateMillis").isNotNull()).select("id", "updateMillis").distinct()
-    w = Window.partitionBy("id").orderBy("updateMillis")
-    starts = log.withColumn("prev", F.lag("updateMillis").over(w)).withColumn(
-        "new_episode", F.when(F.col("prev").isNull() | (F.col("updateMillis") - F.col("prev") > silence_ms), 1)
-        .otherwise(0))
-    numbered = starts.withColumn("episode", F.sum("new_episode").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return numbered.groupBy("id", "episode").agg(
+    prev = sequences.previous_value(log, "id", "updateMillis", bucket_ms)
+    starts = F.col("prev").isNull() | (F.col("updateMillis") - F.col("prev") > silence_ms)
+    numbered = sequences.run_numbers(prev, "id", "updateMillis", F.when(starts, 1).otherwise(0),
+                                     bucket_ms, "episode")
+    return numbered.groupBy("id", F.col("episode").cast("int").alias("episode")).agg(
         F.min("updateMillis").alias("start_ms"), F.max("updateMillis").alias("end_ms"),
         F.count("*").alias("updates"))
 
