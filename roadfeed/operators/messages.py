@@ -33,24 +33,29 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def _clean_location(rec: Column) -> Column:
+def clean_location(rec: Column) -> Column:
+    """The record's location with NaN and infinite coordinates as null."""
     loc = rec["location"]
     return F.when(loc.isNotNull(), F.struct(_finite(loc["longitude"]).alias("longitude"),
                                             _finite(loc["latitude"]).alias("latitude")))
 
 
-def _parse_once(df: DataFrame) -> None:
+def parse_once_for(df: DataFrame) -> None:
+    """Keep one JSON parse per value in plans built on ``df``'s session."""
     from roadfeed.session import parse_once
     parse_once(df.sparkSession)
 
 
+_parse_once = parse_once_for
+
+
 def decode_record(value_text: Column, schema: T.StructType) -> Column:
     """Decode JSON text into the record struct (never null: bad input gives nulls)."""
     rec = J.lenient_record(value_text, schema)
     fields = []
     for f in schema.fields:
         if f.name == "location":
-            fields.append(_clean_location(rec).alias("location"))
+            fields.append(clean_location(rec).alias("location"))
         else:
             fields.append(rec[f.name].alias(f.name))
     return F.struct(*fields)
@@ -94,26 +99,42 @@ def record_id(value_text: Column) -> Column:
     return J.lenient_record(value_text, T.StructType([T.StructField("id", T.StringType())]))["id"]
 
 
-def failure_reason(topic: Column, value: Column) -> Column:
-    """Why a record message cannot be fully decoded, or null when it can.
+def with_id_probe(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_readable`` (one JSON object under the lenient reader) and
+    ``_rid`` (its ``id`` as text) from a single parse of each value."""
+    parse_once_for(messages)
+    probe = J.lenient_record(J.binary_text(value), T.StructType([T.StructField("id", T.StringType())]),
+                             flag_column=True)
+    parsed = messages.withColumn("_probe", probe)
+    readable = F.col("_probe").isNotNull() & F.col(f"_probe.{J.CORRUPT_COLUMN}").isNull()
+    return parsed.withColumn("_readable", F.coalesce(readable, F.lit(False))) \
+        .withColumn("_rid", F.when(F.col("_readable"), F.col("_probe.id"))).drop("_probe")
+
+
+def with_failure_reason(messages: DataFrame) -> DataFrame:
+    """Add ``reason``: why a record message cannot be fully decoded, or null.
 
     ``no_value`` for a null or empty value, ``not_object`` when it is not one
     JSON object under the lenient reader, ``bad_field`` when a known field
-    holds a non-null value of the wrong kind.
+    holds a non-null value of the wrong kind. Each value is parsed twice at
+    most: once to see whether it reads as an object, once with its topic's
+    schema; every test then reads those two results by name.
     """
-    text = J.binary_text(value)
-
-    def flagged(schema: T.StructType) -> Column:
-        rec = J.lenient_record(text, schema, flag_column=True)
-        loc = rec["location"] if "location" in schema.fieldNames() else None
-        bad = rec[J.CORRUPT_COLUMN].isNotNull()
-        if loc is not None:
-            non_finite = F.isnan(loc["longitude"]) | F.isnan(loc["latitude"]) | \
-                (F.abs(loc["longitude"]) == float("inf")) | (F.abs(loc["latitude"]) == float("inf"))
-            bad = bad | F.coalesce(non_finite, F.lit(False))
-        return bad
-
-    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("no_value"))
-            .when(~J.readable_object(text), F.lit("not_object"))
-            .when((topic == schemas.INCIDENT_TOPIC) & flagged(schemas.INCIDENT_SCHEMA), F.lit("bad_field"))
-            .when((topic == schemas.JAM_TOPIC) & flagged(schemas.JAM_SCHEMA), F.lit("bad_field")))
+    probed = with_id_probe(messages)
+    text = J.binary_text("value")
+    topic = F.col("topic")
+    parsed = probed.select(
+        *probed.columns,
+        F.when(topic == schemas.INCIDENT_TOPIC,
+               J.lenient_record(text, schemas.INCIDENT_SCHEMA, flag_column=True)).alias("_inc"),
+        F.when(topic == schemas.JAM_TOPIC,
+               J.lenient_record(text, schemas.JAM_SCHEMA, flag_column=True)).alias("_jam"))
+    corrupt = F.coalesce(F.col(f"_inc.{J.CORRUPT_COLUMN}"), F.col(f"_jam.{J.CORRUPT_COLUMN}"))
+    loc = F.col("_inc.location")
+    non_finite = F.isnan(loc["longitude"]) | F.isnan(loc["latitude"]) | \
+        (F.abs(loc["longitude"]) == float("inf")) | (F.abs(loc["latitude"]) == float("inf"))
+    no_value = F.col("value").isNull() | (F.octet_length("value") == 0)
+    reason = (F.when(no_value, F.lit("no_value"))
+              .when(~F.col("_readable"), F.lit("not_object"))
+              .when(corrupt.isNotNull() | F.coalesce(non_finite, F.lit(False)), F.lit("bad_field")))
+    return parsed.withColumn("reason", reason).drop("_inc", "_jam", "_readable", "_rid")

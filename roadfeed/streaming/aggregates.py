@@ -25,9 +25,8 @@ from roadfeed.streaming.microbatch import await_all, run_microbatches
 
 def jam_counts_per_minute(messages: DataFrame) -> DataFrame:
     """Jam messages per arrival minute, and how many carry a usable id."""
-    jams = M.route_by_topic(messages, schemas.JAM_TOPIC)
-    rid = M.record_id(J.binary_text("value"))
-    with_id = J.readable_object(J.binary_text("value")) & state.usable_id(rid)
+    jams = M.with_id_probe(M.route_by_topic(messages, schemas.JAM_TOPIC))
+    with_id = F.col("_readable") & state.usable_id("_rid")
     return jams.groupBy(minute_start(F.col("timestamp")).alias("minute_start")).agg(
         F.count("*").alias("messages"), F.count(F.when(with_id, 1)).alias("with_id"))
 

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
 from roadfeed.operators import messages as M
 from roadfeed.sinks import files, fs
-from roadfeed.sources.tables import read_topics
+from roadfeed.sources.tables import read_topics, spread
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
 
 STORES = ("incident_history", "jam_history", "incident_current", "jam_current")
@@ -45,14 +46,40 @@ def current_table(spark: SparkSession, targets: StoreTargets, store: str) -> fil
     return files.KeyedTable(spark, targets.path(store), "id", ARRIVAL)
 
 
+def decode_both(batch: DataFrame) -> DataFrame:
+    """Decode both record topics in one pass: ``incident`` / ``jam`` structs,
+    each filled only for its own topic.
+
+    One ``from_json`` with the union of both schemas reads every message
+    once (fields sharing a name share a type, and each field is read on its
+    own, so a bad field never affects another); the two record structs are
+    then cut from it by name.
+    """
+    M.parse_once_for(batch)
+    union = T.StructType(list(schemas.INCIDENT_SCHEMA.fields) + [
+        f for f in schemas.JAM_SCHEMA.fields if f.name not in schemas.INCIDENT_SCHEMA.fieldNames()])
+    parsed = batch.select("topic", "partition", "offset",
+                          M.J.lenient_record(M.J.binary_text("value"), union).alias("rec"))
+
+    def record(schema: T.StructType):
+        return F.struct(*[(M.clean_location(F.col("rec")) if f.name == "location"
+                           else F.col(f"rec.{f.name}")).alias(f.name) for f in schema.fields])
+
+    return parsed.select(
+        "topic", "partition", "offset",
+        F.when(F.col("topic") == schemas.INCIDENT_TOPIC, record(schemas.INCIDENT_SCHEMA)).alias("incident"),
+        F.when(F.col("topic") == schemas.JAM_TOPIC, record(schemas.JAM_SCHEMA)).alias("jam"))
+
+
 def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch_id: int,
                 wrap=None) -> list[Sink]:
-    """The four writes of one batch. ``wrap`` may decorate each write function."""
+    """The four writes of one batch, over the output of :func:`decode_both`.
+    ``wrap`` may decorate each write function."""
     wrap = wrap or (lambda name, fn: fn)
     out = []
     for topic, kind in ((schemas.INCIDENT_TOPIC, "incident"), (schemas.JAM_TOPIC, "jam")):
-        def decoded(batch: DataFrame, topic=topic) -> DataFrame:
-            return M.decode_topic(batch, topic, keep=["partition", "offset"])
+        def decoded(batch: DataFrame, topic=topic, kind=kind) -> DataFrame:
+            return batch.where(F.col("topic") == topic).select("partition", "offset", f"{kind}.*")
 
         hist = f"{kind}_history"
         cur = f"{kind}_current"
@@ -66,10 +93,14 @@ def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch
 
 def topics_to_stores_handler(spark: SparkSession, targets: StoreTargets, query_id: str,
                              on_error: str = "raise", wrap=None, compact_every: int = 50):
-    """The ``foreachBatch`` callback of the topics-to-stores stream."""
+    """The ``foreachBatch`` callback of the topics-to-stores stream.
+
+    The batch is spread over the cores, decoded once and kept in memory;
+    the four sinks read that copy, so the source is read once per batch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks = store_sinks(spark, targets, query_id, batch_id, wrap)
-        fan_out(spark, batch, query_id, batch_id, sinks, targets.audit, on_error)
+        fan_out(spark, decode_both(spread(batch)), query_id, batch_id, sinks, targets.audit, on_error)
         for store in ("incident_current", "jam_current"):
             table = current_table(spark, targets, store)
             table.mark_applied(batch_id)
