@@ -17,6 +17,14 @@ from roadfeed.functions import json as J
 MESSAGE_KEY_COLUMNS = ["partition", "offset"]
 
 
+def merge_messages(*frames: DataFrame) -> DataFrame:
+    """Messages of several producers or record kinds as one stream, repeats kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def route_by_topic(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic, matched exactly (case matters)."""
     return messages.where(F.col("topic") == F.lit(topic))

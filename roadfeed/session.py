@@ -49,13 +49,16 @@ def apply_settings(spark: SparkSession) -> None:
 
 
 def parse_once(spark: SparkSession) -> None:
-    """Keep each ``from_json`` a single parse per row.
+    """Settings the JSON readers rely on, applied to the session in use.
 
     With Spark's JSON expression optimisation on, reading several fields of
     one decoded value is rewritten into one pruned parse per field; the
-    message decoders read all fields, so one full parse is far cheaper.
+    decoders read all fields, so one full parse is far cheaper. A body with
+    a repeated name keeps its last value, as JSON readers commonly do,
+    instead of failing to parse.
     """
     spark.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
-from roadfeed.functions import json as J
 from roadfeed.functions.time import minute_start
 from roadfeed.operators import explore, joins, state
 from roadfeed.operators import messages as M
