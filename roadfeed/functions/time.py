@@ -29,3 +29,8 @@ def utc_day(ms: Column) -> Column:
 def minute_start(ts: Column) -> Column:
     """A timestamp rounded down to its whole UTC minute."""
     return F.timestamp_micros(floor_to(F.unix_micros(ts), 60_000_000))
+
+
+def hour_of(ts: Column) -> Column:
+    """A timestamp rounded down to its whole UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(floor_to(F.unix_micros(ts), 3_600_000_000))

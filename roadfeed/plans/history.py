@@ -51,6 +51,22 @@ def jam_time_series(spark: SparkSession, root: str) -> DataFrame:
         F.avg("speedKMH").alias("mean_speed"))
 
 
+def jam_speed_profile_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per road type and UTC hour of the feed update: jam sightings, distinct
+    jams, median and 90th percentile speed and mean delay, to see when each
+    road class slows down.
+
+    Percentiles are exact (linear between neighbours); each task keeps one
+    count per distinct speed and group, which speeds keep small.
+    """
+    log = _log(spark, root, "jam_log", "roadType", "id", "speedKMH", "delay", "updateMillis",
+               where=F.col("updateMillis").isNotNull())
+    return log.groupBy("roadType", hour_start(F.col("updateMillis")).alias("hour_start")).agg(
+        F.count("*").alias("sightings"), F.count_distinct(_usable()).alias("jams"),
+        F.percentile("speedKMH", 0.5).alias("median_speed"),
+        F.percentile("speedKMH", 0.9).alias("p90_speed"), F.avg("delay").alias("mean_delay"))
+
+
 def incident_grid(spark: SparkSession, root: str) -> DataFrame:
     """Incident sightings per 0.01-degree longitude/latitude cell."""
     lon, lat = F.col("location.longitude"), F.col("location.latitude")
@@ -205,6 +221,14 @@ SELECT make_timestamp((updateMillis // 3600000) * 3600000 * 1000) AS hour_start,
 FROM {_JAMS} j WHERE updateMillis IS NOT NULL GROUP BY 1
 """
 
+JAM_SPEED_PROFILE_BY_HOUR_SQL = f"""
+SELECT roadType, make_timestamp((updateMillis // 3600000) * 3600000 * 1000) AS hour_start,
+       count(*) AS sightings, count(DISTINCT id) FILTER (WHERE id <> '') AS jams,
+       quantile_cont(speedKMH, 0.5) AS median_speed, quantile_cont(speedKMH, 0.9) AS p90_speed,
+       avg(delay) AS mean_delay
+FROM {_JAMS} j WHERE updateMillis IS NOT NULL GROUP BY 1, 2
+"""
+
 INCIDENT_GRID_SQL = f"""
 SELECT CAST(floor(location.longitude / 0.01) AS BIGINT) AS cell_x,
        CAST(floor(location.latitude / 0.01) AS BIGINT) AS cell_y,

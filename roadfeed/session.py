@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,7 +88,4 @@ def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     (for example to resume a stream from its checkpoint).
     """
     run = run or uuid.uuid4().hex[:12]
-    path = f"{checkpoint_root(spark)}/roadfeed/{job}/{run}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/roadfeed/{job}/{run}"

@@ -57,7 +57,7 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         def outcomes(b: DataFrame) -> DataFrame:
-            tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION)
+            tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION, checked=True)
             return feed.crawl_outputs(feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP), KEEP)
 
         sinks = [Sink("messages+rejects", "*", outcomes,

@@ -20,6 +20,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="roadfeed-test-")
     session = build_session("local[4]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse",
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
