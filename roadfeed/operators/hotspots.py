@@ -26,14 +26,16 @@ def nearest_rank_threshold(cells: DataFrame, value: str, p_num: int, p_den: int)
     return row[0]
 
 
-def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 3,
+def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 1,
                     max_rounds: int | None = None) -> DataFrame:
     """Label each cell ``(cell_x, cell_y)`` with the least cell of its cluster.
 
     Two cells are adjacent when both coordinates differ by at most 1. Labels
     are spread by repeated min-label exchange with neighbours, each round
-    also jumping to the label's own label, until no label changes; lineage
-    is cut with a reliable checkpoint every few rounds.
+    also jumping to the label's own label, until no label changes. Each
+    round's labels go to a reliable checkpoint by default: that cuts the
+    lineage, survives a lost executor, and gives the next round's joins file
+    statistics, so small rounds are planned as broadcast joins.
     """
     checkpoint_root(spark)
     nodes = cells.select("cell_x", "cell_y").distinct()

@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app: str = "roadfeed",
     for k, v in SESSION_SETTINGS.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.ui.enabled", "false")
+    # Reliable checkpoints of iterative jobs are removed once unreferenced.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
