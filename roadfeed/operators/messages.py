@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from roadfeed import schemas
 from roadfeed.functions import json as J
+from roadfeed.operators.stages import evaluate_once
 
 MESSAGE_KEY_COLUMNS = ["partition", "offset"]
 
@@ -73,7 +74,7 @@ def decode_incidents(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS)
     """Typed 13-field incidents, one row per message, nulls for unreadable values."""
     _parse_once(messages)
     rec = decode_record(J.binary_text("value"), schemas.INCIDENT_SCHEMA)
-    return messages.select(*keep, rec.alias("data")).select(*keep, "data.*")
+    return evaluate_once(messages.select(*keep, rec.alias("data")).select(*keep, "data.*"))
 
 
 def decode_jams(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS,
@@ -91,7 +92,7 @@ def decode_jams(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS,
     rec = J.lenient_record(J.binary_text("value"), schema)
     cols = [(_finite(rec[f.name]) if f.name == "speedKMH" and fractional_speed else rec[f.name]).alias(f.name)
             for f in schema.fields]
-    return messages.select(*keep, *cols)
+    return evaluate_once(messages.select(*keep, *cols))
 
 
 def decode_topic(messages: DataFrame, topic: str, keep: list[str] = MESSAGE_KEY_COLUMNS) -> DataFrame:
@@ -113,7 +114,7 @@ def with_id_probe(messages: DataFrame, value: str = "value") -> DataFrame:
     parse_once_for(messages)
     probe = J.lenient_record(J.binary_text(value), T.StructType([T.StructField("id", T.StringType())]),
                              flag_column=True)
-    parsed = messages.withColumn("_probe", probe)
+    parsed = evaluate_once(messages.withColumn("_probe", probe))
     readable = F.col("_probe").isNotNull() & F.col(f"_probe.{J.CORRUPT_COLUMN}").isNull()
     return parsed.withColumn("_readable", F.coalesce(readable, F.lit(False))) \
         .withColumn("_rid", F.when(F.col("_readable"), F.col("_probe.id"))).drop("_probe")
@@ -124,25 +125,40 @@ def with_failure_reason(messages: DataFrame) -> DataFrame:
 
     ``no_value`` for a null or empty value, ``not_object`` when it is not one
     JSON object under the lenient reader, ``bad_field`` when a known field
-    holds a non-null value of the wrong kind. Each value is parsed twice at
-    most: once to see whether it reads as an object, once with its topic's
-    schema; every test then reads those two results by name.
+    holds a non-null value of the wrong kind. Each value is parsed once with
+    its topic's schema. Only when that parse is flagged and left every field
+    null (an unreadable value, or an object whose only known fields are all
+    bad) does a second, one-field parse decide whether it was an object.
     """
-    probed = with_id_probe(messages)
+    parse_once_for(messages)
     text = J.binary_text("value")
     topic = F.col("topic")
-    parsed = probed.select(
-        *probed.columns,
+    parsed = messages.select(
+        *messages.columns,
         F.when(topic == schemas.INCIDENT_TOPIC,
                J.lenient_record(text, schemas.INCIDENT_SCHEMA, flag_column=True)).alias("_inc"),
         F.when(topic == schemas.JAM_TOPIC,
                J.lenient_record(text, schemas.JAM_SCHEMA, flag_column=True)).alias("_jam"))
-    corrupt = F.coalesce(F.col(f"_inc.{J.CORRUPT_COLUMN}"), F.col(f"_jam.{J.CORRUPT_COLUMN}"))
+    parsed = evaluate_once(parsed)
+
+    def all_null(rec: str, schema: T.StructType) -> Column:
+        return F.col(rec).isNull() | F.greatest(
+            *[F.col(f"{rec}.{f.name}").isNotNull() for f in schema.fields], F.lit(False)).eqNullSafe(False)
+
+    def flagged(rec: str) -> Column:
+        return F.col(f"{rec}.{J.CORRUPT_COLUMN}").isNotNull()
+
+    is_inc = topic == schemas.INCIDENT_TOPIC
+    corrupt = F.when(is_inc, flagged("_inc")).otherwise(flagged("_jam"))
+    empty = F.when(is_inc, all_null("_inc", schemas.INCIDENT_SCHEMA)).otherwise(
+        all_null("_jam", schemas.JAM_SCHEMA))
+    unsure = F.when(is_inc, F.col("_inc").isNull()).otherwise(F.col("_jam").isNull()) | (corrupt & empty)
+    readable = F.when(unsure, J.readable_object(text)).otherwise(F.lit(True))
     loc = F.col("_inc.location")
     non_finite = F.isnan(loc["longitude"]) | F.isnan(loc["latitude"]) | \
         (F.abs(loc["longitude"]) == float("inf")) | (F.abs(loc["latitude"]) == float("inf"))
     no_value = F.col("value").isNull() | (F.octet_length("value") == 0)
     reason = (F.when(no_value, F.lit("no_value"))
-              .when(~F.col("_readable"), F.lit("not_object"))
-              .when(corrupt.isNotNull() | F.coalesce(non_finite, F.lit(False)), F.lit("bad_field")))
-    return parsed.withColumn("reason", reason).drop("_inc", "_jam", "_readable", "_rid")
+              .when(~readable, F.lit("not_object"))
+              .when(corrupt | F.coalesce(is_inc & non_finite, F.lit(False)), F.lit("bad_field")))
+    return parsed.withColumn("reason", reason).drop("_inc", "_jam")

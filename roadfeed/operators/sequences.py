@@ -6,6 +6,10 @@ Here each key's rows are cut into buckets of its ordering value; the window
 runs per (key, bucket), which bounds every group, and what crosses bucket
 boundaries is carried by a second window over one summary row per (key,
 bucket), which is small even for the hottest key.
+
+The per-bucket summary is read from the windowed rows (it refers to the
+window's result), so both branches share one shuffle of the input and the
+input plan, a JSON decode for instance, runs once.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ def previous_value(df: DataFrame, key: str, order: str, width: int, name: str =
     b = _bucketed(df, key, order, width)
     inner = Window.partitionBy(key, _B).orderBy(order)
     b = b.withColumn("_prev_in", F.lag(order).over(inner))
-    last = b.groupBy(key, _B).agg(F.max(order).alias("_bmax"))
+    last = b.groupBy(key, _B).agg(F.max(F.greatest(order, "_prev_in")).alias("_bmax"))
     carried = last.withColumn("_prev_b", F.lag("_bmax").over(Window.partitionBy(key).orderBy(_B))) \
         .select(key, _B, "_prev_b")
     out = b.join(carried, [key, _B])
@@ -42,13 +46,14 @@ def run_numbers(df: DataFrame, key: str, order: str, starts: Column, width: int,
     number counts the starts up to and including it.
     """
     b = _bucketed(df, key, order, width).withColumn("_start", starts.cast("long"))
-    per_bucket = b.groupBy(key, _B).agg(F.sum("_start").alias("_s"))
+    inner = Window.partitionBy(key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_in", F.sum("_start").over(inner))
+    per_bucket = b.groupBy(key, _B).agg(F.max("_in").alias("_s"))
     before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     base = per_bucket.withColumn("_base", F.coalesce(F.sum("_s").over(before), F.lit(0))) \
         .select(key, _B, "_base")
-    inner = Window.partitionBy(key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(base, [key, _B]).withColumn(name, F.col("_base") + F.sum("_start").over(inner))
-    return out.drop("_start", "_base", _B)
+    out = b.join(base, [key, _B]).withColumn(name, F.col("_base") + F.col("_in"))
+    return out.drop("_start", "_in", "_base", _B)
 
 
 def max_before(df: DataFrame, key: str, order: list[str], bucket_of: str, value: str, width: int,
@@ -62,7 +67,7 @@ def max_before(df: DataFrame, key: str, order: list[str], bucket_of: str, value:
     b = _bucketed(df, key, bucket_of, width)
     inner = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_max_in", F.max(value).over(inner))
-    per_bucket = b.groupBy(key, _B).agg(F.max(value).alias("_bmax"))
+    per_bucket = b.groupBy(key, _B).agg(F.max(F.greatest(value, "_max_in")).alias("_bmax"))
     before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_max_b", F.max("_bmax").over(before)).select(key, _B, "_max_b")
     out = b.join(carried, [key, _B])
