@@ -78,10 +78,11 @@ def typed_double(v: Column) -> Column:
 
 
 def typed_string(v: Column) -> Column:
-    """A JSON string as is, the compact JSON text of any other non-null value."""
+    """A JSON string as is, the compact JSON text of any other non-null value
+    (a non-integer number keeps its fractional part, see :func:`json_text`)."""
     return (F.when(is_json_null(v), F.lit(None).cast("string"))
             .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
+            .otherwise(json_text(v)))
 
 
 def typed(v: Column, data_type: T.DataType) -> Column:
