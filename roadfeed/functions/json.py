@@ -99,13 +99,16 @@ def typed(v: Column, data_type: T.DataType) -> Column:
 def json_text(v: Column) -> Column:
     """A variant value written back as JSON text, absent or null as ``null``.
 
-    The variant keeps ``12.0`` as the decimal 12; a number that was not a
-    JSON integer is written with a fractional part, so it stays a
-    non-integer for any reader that insists on integers.
+    The variant keeps ``12.0`` as the decimal 12 while a JSON integer within
+    64 bits is a BIGINT; a decimal of scale 0 inside the 64-bit range
+    therefore came from a literal with a fraction, and is written with
+    ``.0`` so it stays a non-integer for any reader that insists on
+    integers. Integers beyond 64 bits are decimals too and stay as written.
     """
     kind = F.schema_of_variant(v)
     text = F.to_json(v)
-    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    decimal_in_long_range = kind.startswith("DECIMAL") & F.try_variant_get(v, "$", "bigint").isNotNull()
+    fractional = decimal_in_long_range | kind.isin("DOUBLE", "FLOAT")
     return (F.when(is_json_null(v), F.lit("null"))
             .when(fractional & ~text.rlike("[.eE]"), F.concat(text, F.lit(".0")))
             .otherwise(text))
