@@ -97,6 +97,27 @@ def incident_thumbs_growth(spark: SparkSession, root: str) -> DataFrame:
         "growth", F.col("last_thumbs") - F.col("first_thumbs"))
 
 
+def incident_confirmation_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident type and city, how many incidents gained thumbs-up between
+    their first and last reading, out of those read at least twice.
+
+    Type and city are the incident's latest sighting's; one row per incident
+    is reduced with partial aggregation before any shuffle of its rows.
+    """
+    log = _log(spark, root, "incident_log", "id", "type", "city", "nThumbsUp",
+               where=state.usable_id("id") & F.col("nThumbsUp").isNotNull())
+    per_id = log.groupBy("id").agg(
+        F.count("*").alias("readings"),
+        F.min_by("nThumbsUp", "offset").alias("first_thumbs"),
+        F.max_by("nThumbsUp", "offset").alias("last_thumbs"),
+        F.max_by(F.struct("type", "city"), "offset").alias("latest"))
+    read_twice = per_id.where(F.col("readings") >= 2)
+    out = read_twice.groupBy(F.col("latest.type").alias("type"), F.col("latest.city").alias("city")).agg(
+        F.count("*").alias("incidents"),
+        F.count(F.when(F.col("last_thumbs") > F.col("first_thumbs"), 1)).alias("confirmed"))
+    return out.withColumn("rate", F.col("confirmed") / F.col("incidents"))
+
+
 def jam_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     """Per jam: how long and how often it was reported, speed and delay range."""
     log = _log(spark, root, "jam_log", "id", "timestamp", "updateMillis", "speedKMH", "delay", "city",
@@ -252,6 +273,16 @@ FROM {_INCIDENTS} i WHERE id IS NOT NULL AND id <> '' AND nThumbsUp IS NOT NULL
 GROUP BY id HAVING count(*) >= 2
 """
 
+INCIDENT_CONFIRMATION_RATE_SQL = f"""
+WITH r AS (SELECT id, count(*) AS readings, arg_min(nThumbsUp, "offset") AS first_thumbs,
+                  arg_max(nThumbsUp, "offset") AS last_thumbs,
+                  arg_max({{'type': type, 'city': city}}, "offset") AS latest
+           FROM {_INCIDENTS} i WHERE id IS NOT NULL AND id <> '' AND nThumbsUp IS NOT NULL GROUP BY id)
+SELECT latest.type AS type, latest.city AS city, count(*) AS incidents, count(*) FILTER (WHERE last_thumbs > first_thumbs) AS confirmed,
+       count(*) FILTER (WHERE last_thumbs > first_thumbs) / count(*) AS rate
+FROM r WHERE readings >= 2 GROUP BY latest.type, latest.city
+"""
+
 JAM_LIFETIMES_SQL = f"""
 SELECT id, count(*) AS sightings, min(timestamp) AS first_pub, min(updateMillis) AS first_update,
        max(updateMillis) AS last_update, max(updateMillis) - min(timestamp) AS duration_ms,

@@ -231,3 +231,34 @@ def test_delay_estimate_beats_median_on_held_out_jams(spark, data_dir, folder):
 
 def rows_as_dicts(df):
     return [r.asDict() for r in df.collect()]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topic_lag_report(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lags = defaultdict(list)
+    counts = Counter()
+    for m in fm.load(root, "messages"):
+        if m["topic"] not in ("incidents", "jams"):
+            continue
+        counts[(m["topic"], m["partition"])] += 1
+        if m["topic"] == "incidents":
+            rec = dict(zip(fm.ALERT_FIELDS, fm.decode(m["value"], fm.ALERT_FIELDS, fm.ALERT_LONGS)))
+            t = rec["timestamp"]
+        else:
+            rec = dict(zip(fm.JAM_FIELDS, fm.decode(m["value"], fm.JAM_FIELDS, fm.JAM_LONGS)))
+            t = rec["updateMillis"]
+        arrival = int(m["timestamp"].timestamp() * 1_000_000) // 1000
+        if t is not None:
+            lags[(m["topic"], m["partition"])].append(arrival - t)
+    got = {(r["topic"], r["partition"]): r for r in messages.topic_lag_report(spark, root).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        r, vals = got[k], sorted(lags[k])
+        assert (r["messages"], r["with_time"]) == (n, len(vals))
+        assert r["max_lag_ms"] == (vals[-1] if vals else None)
+        for p, v in ((0.5, r["p50_lag_ms"]), (0.9, r["p90_lag_ms"])):
+            assert v in vals
+            lo = sum(1 for x in vals if x < v) / len(vals)
+            hi = sum(1 for x in vals if x <= v) / len(vals)
+            assert lo - 0.001 <= p <= hi + 0.001
