@@ -102,7 +102,7 @@ def test_failed_sink_is_audited_and_retried(spark, sf001, landed):
     assert counts(spark, targets) == batch_counts(spark, sf001)
 
 
-def test_continue_mode_keeps_reference_behaviour(spark, landed):
+def test_continue_mode_only_audits_failures(spark, landed):
     targets = pipeline.StoreTargets(scratch())
 
     def wrap(name, fn):
