@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
 from roadfeed.operators import feed, joins
-from roadfeed.sinks import files
+from roadfeed.sinks import connectors, files
 from roadfeed.sources.tables import read_snapshots
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
 
@@ -26,7 +26,13 @@ KEEP = ["url", "fetched_at", "region"]
 
 @dataclass
 class IngestTargets:
+    """Output folders under one root. With ``kafka`` (``{"servers": ...}``)
+    messages go to their topics on a broker instead of the messages folder;
+    rejects and the audit stay in files. A broker write is at least once: a
+    replayed batch sends its messages again."""
+
     root: str
+    kafka: dict | None = None
 
     @property
     def outputs(self) -> str:
@@ -60,9 +66,18 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
             tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION, checked=True)
             return feed.crawl_outputs(feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP), KEEP)
 
-        sinks = [Sink("messages+rejects", "*", outcomes,
-                      lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
-                                                   partition_by=("kind", "topic")))]
+        if targets.kafka:
+            sinks = [
+                Sink("kafka", "*", lambda b: outcomes(b).where(F.col("kind") == "message"),
+                     lambda df: connectors.kafka_writer(df, targets.kafka["servers"]).save()),
+                Sink("rejects", "*", lambda b: outcomes(b).where(F.col("kind") == "reject"),
+                     lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
+                                                  partition_by=("kind", "topic"))),
+            ]
+        else:
+            sinks = [Sink("messages+rejects", "*", outcomes,
+                          lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
+                                                       partition_by=("kind", "topic")))]
         fan_out(spark, batch, query_id, batch_id, sinks, targets.audit, on_error)
     return handle
 
@@ -70,7 +85,7 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
 def ingest_snapshots(spark: SparkSession, snapshot_path: str, primary: DataFrame,
                      targets: IngestTargets, name: str = "roadfeed_ingest_snapshots",
                      max_files_per_trigger: int | None = 1, available_now: bool = False,
-                     wait: bool = True) -> StreamingQuery:
+                     wait: bool = True, on_error: str = "raise") -> StreamingQuery:
     """Process landed snapshot files continuously into messages.
 
     A record still active in the feed is emitted again on every poll. The
@@ -80,7 +95,7 @@ def ingest_snapshots(spark: SparkSession, snapshot_path: str, primary: DataFrame
     stream = read_snapshots(spark, snapshot_path, streaming=True,
                             max_files_per_trigger=max_files_per_trigger)
     primary = joins.checked_broadcast(primary.select("url", "region"))
-    handler = ingest_handler(spark, primary, targets, name)
+    handler = ingest_handler(spark, primary, targets, name, on_error)
     q = run_microbatches(stream, handler, targets.checkpoint, name, available_now=available_now)
     if wait:
         await_all(spark, [q])

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
+from roadfeed.functions import json as J
 from roadfeed.operators import messages as M
-from roadfeed.sinks import files, fs
+from roadfeed.operators import state
+from roadfeed.sinks import connectors, files, fs
 from roadfeed.sources.tables import read_topics, spread
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
 
@@ -26,9 +28,19 @@ ARRIVAL = ("offset", "partition")
 
 @dataclass
 class StoreTargets:
-    """Where the stores, the audit and the stream checkpoint live, under one root."""
+    """Where the stores, the audit and the stream checkpoint live, under one root.
+
+    ``search`` (``{"nodes": ..., "port": ..., "index_prefix": ...}``) also sends
+    history to a search index, one document per message keyed by partition
+    and offset, so a replayed batch rewrites its documents. ``keyed``
+    (``{"keyspace": ...}``) also upserts current rows, in the keyed table's
+    shape, into ``<keyspace>.incidents`` and ``<keyspace>.jams``. Both need
+    their Spark connector on the classpath and are audited like the rest.
+    """
 
     root: str
+    search: dict | None = None
+    keyed: dict | None = None
 
     def path(self, store: str) -> str:
         return f"{self.root.rstrip('/')}/{store}"
@@ -59,7 +71,7 @@ def decode_both(batch: DataFrame) -> DataFrame:
     union = T.StructType(list(schemas.INCIDENT_SCHEMA.fields) + [
         f for f in schemas.JAM_SCHEMA.fields if f.name not in schemas.INCIDENT_SCHEMA.fieldNames()])
     parsed = batch.select("topic", "partition", "offset",
-                          M.J.lenient_record(M.J.binary_text("value"), union).alias("rec"))
+                          J.lenient_record(J.binary_text("value"), union).alias("rec"))
 
     def record(schema: T.StructType):
         return F.struct(*[(M.clean_location(F.col("rec")) if f.name == "location"
@@ -88,6 +100,17 @@ def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch
                                                     files.append_history(df, p, query_id, batch_id))))
         out.append(Sink(cur, topic, decoded, wrap(cur, lambda df, t=table:
                                                   t.merge(df, query_id, batch_id))))
+        if targets.search:
+            name = f"{kind}_search"
+            index = f"{targets.search.get('index_prefix', 'roadfeed')}-{topic}"
+            out.append(Sink(name, topic, decoded, wrap(name, lambda df, i=index: connectors.search_index_writer(
+                df.withColumn("doc_id", F.concat_ws("-", "partition", "offset")),
+                targets.search["nodes"], i, int(targets.search.get("port", 9200)), "doc_id").save())))
+        if targets.keyed:
+            name = f"{kind}_keyed"
+            out.append(Sink(name, topic, decoded, wrap(name, lambda df, t=topic: connectors.keyed_store_writer(
+                state.keyed_store_shape(state.latest_by_key(df, "id", ARRIVAL), ["partition", "offset"])[0]
+                .drop("partition", "offset"), targets.keyed["keyspace"], t).save())))
     return out
 
 

@@ -206,3 +206,26 @@ def test_backfill_is_idempotent(spark, sf001):
     assert first["jam_history"] == snapshots.jams_from_snapshots(spark, sf001).count()
     ids = snapshots.jams_from_snapshots(spark, sf001).where("id IS NOT NULL AND id <> ''")
     assert first["jam_current"] == ids.select("id").distinct().count()
+
+
+def test_external_stores_are_audited_when_unreachable(spark, sf001, landed):
+    # No search or keyed-store connector is installed here, so those writes fail;
+    # the file stores are still complete and every failure is in the audit.
+    targets = pipeline.StoreTargets(scratch(), search={"nodes": "localhost", "port": 1},
+                                    keyed={"keyspace": "roadfeed"})
+    pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True,
+                          on_error="continue")
+    log = audit.read_audit(spark, targets.audit)
+    failed = {r["sink"] for r in log.where("status = 'failed'").collect()}
+    assert failed == {"incident_search", "jam_search", "incident_keyed", "jam_keyed"}
+    assert counts(spark, targets) == batch_counts(spark, sf001)
+
+
+def test_snapshot_stream_to_broker_is_audited_when_unreachable(spark, sf001, landed):
+    targets = ingest.IngestTargets(scratch(), kafka={"servers": "localhost:1"})
+    primary = catalog.primary_regions(read_table(spark, sf001, "region_urls"))
+    ingest.ingest_snapshots(spark, landed["snapshots"], primary, targets, available_now=True,
+                            on_error="continue")
+    log = audit.read_audit(spark, targets.audit)
+    assert {r["sink"]: r["status"] for r in log.collect()} == {"kafka": "failed", "rejects": "ok"}
+    assert ingest.read_rejects(spark, targets).count() == snapshots.snapshot_rejects(spark, sf001).count()
