@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadfeed.session import checkpoint_root
@@ -52,17 +52,27 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
     rounds = 0
     while True:
         rounds += 1
+        # Every node has an edge to itself, which carries its current label along.
         spread = edges.join(labels.withColumnRenamed("node", "src"), "src") \
-            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label"))
+            .groupBy(F.col("dst").alias("node")).agg(
+                F.min("label").alias("label"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"))
         jumped = spread.alias("a").join(
             spread.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
             F.col("a.label") == F.col("lnode"), "left") \
-            .select("a.node", F.least(F.col("a.label"), F.coalesce("llabel", "a.label")).alias("label"))
-        new = jumped.checkpoint() if rounds % checkpoint_every == 0 else jumped.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
+            .select("a.node", F.least(F.col("a.label"), F.coalesce("llabel", "a.label")).alias("label"),
+                    "a.old")
+        # The number of changed labels is a metric of the same job that
+        # materialises the round.
+        seen = Observation()
+        watched = jumped.observe(seen, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
+        new = watched.checkpoint() if rounds % checkpoint_every == 0 else watched.persist()
+        if rounds % checkpoint_every != 0:
+            new.count()
+        changed = seen.get["changed"]
+        if rounds % checkpoint_every != 0:
+            labels.unpersist()
+        labels = new.select("node", "label")
         if changed == 0 or (max_rounds and rounds >= max_rounds):
             break
     return labels.select(F.col("node.cell_x").alias("cell_x"), F.col("node.cell_y").alias("cell_y"),
