@@ -13,17 +13,16 @@ def nearest_rank_threshold(cells: DataFrame, value: str, p_num: int, p_den: int)
 
     ``p = p_num / p_den`` is kept as a fraction so the rank is exact. Cells
     are first reduced to a histogram of their values, so only one row per
-    distinct value is ranked.
+    distinct value is ranked, and the count, the running sums and the pick
+    are one job. Returns None when there are no cells.
     """
     hist = cells.groupBy(value).agg(F.count("*").alias("_c"))
-    n = cells.count()
-    if n == 0:
-        return None
-    k = -((-p_num * n) // p_den)
     running = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_c").over(running))
-    row = cum.where(F.col("_cum") >= k).agg(F.min(value)).first()
-    return row[0]
+    cum = hist.withColumn("_cum", F.sum("_c").over(running)) \
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy()))
+    rank = (F.col("_n") * p_num + (p_den - 1)).cast("long") / p_den
+    rank = F.floor(rank)
+    return cum.where(F.col("_cum") >= rank).agg(F.min(value)).first()[0]
 
 
 def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 1,

@@ -26,15 +26,12 @@ def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
     pts = log.select(
         grid_cell(lon, GRID_DEGREES).alias("cell_x"), grid_cell(lat, GRID_DEGREES).alias("cell_y"),
         F.when(state.usable_id("id"), F.col("id")).alias("id"))
-    cells = pts.groupBy("cell_x", "cell_y").agg(F.count("*").alias("sightings")).persist()
-    try:
-        t = hotspots.nearest_rank_threshold(cells, "sightings", 9, 10)
-        if t is None:
-            return spark.createDataFrame([], "anchor_x bigint, anchor_y bigint, cells bigint, "
-                                             "sightings bigint, incidents bigint")
-        dense = cells.where(F.col("sightings") >= F.lit(t)).checkpoint()
-    finally:
-        cells.unpersist()
+    cells = pts.groupBy("cell_x", "cell_y").agg(F.count("*").alias("sightings")).checkpoint()
+    t = hotspots.nearest_rank_threshold(cells, "sightings", 9, 10)
+    if t is None:
+        return spark.createDataFrame([], "anchor_x bigint, anchor_y bigint, cells bigint, "
+                                         "sightings bigint, incidents bigint")
+    dense = cells.where(F.col("sightings") >= F.lit(t))
     labels = hotspots.connected_cells(spark, dense)
     per_cluster = dense.join(labels, ["cell_x", "cell_y"]).groupBy("anchor_x", "anchor_y").agg(
         F.count("*").alias("cells"), F.sum("sightings").cast("bigint").alias("sightings"))
