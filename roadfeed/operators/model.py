@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadfeed.session import checkpoint_root
+
 FEATURES = ["severity", "length", "speedKMH", "roadType"]
 
 
@@ -44,7 +46,10 @@ def delay_pipeline(reg_param: float = 0.0) -> Pipeline:
 def fit_and_predict(current: DataFrame, held_out) -> DataFrame:
     """Train on current jams that are not held out and have a known delay,
     then predict a non-negative delay for every current jam with all features."""
-    feats = with_features(current)
+    # Fitting passes over the rows several times (indexing, the solver);
+    # a checkpoint under the shared folder computes current state once.
+    checkpoint_root(current.sparkSession)
+    feats = with_features(current).checkpoint()
     train = feats.where(~held_out & F.col("delay").isNotNull() & (F.col("delay") >= 0)) \
         .withColumn("label", F.col("delay").cast("double"))
     model = delay_pipeline().fit(train)
