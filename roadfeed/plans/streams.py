@@ -14,6 +14,7 @@ from roadfeed.sinks import audit
 from roadfeed.sources import catalog
 from roadfeed.sources.tables import read_table, read_topics, table_path, read_snapshots
 from roadfeed.streaming import aggregates, ingest, pipeline
+from roadfeed.streaming.microbatch import await_all
 
 
 def _message_stream(spark: SparkSession, root: str, topics=None) -> DataFrame:
@@ -23,6 +24,21 @@ def _message_stream(spark: SparkSession, root: str, topics=None) -> DataFrame:
     return read_topics(spark, source, topics=topics, streaming=True)
 
 
+def replay_topics_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every retained message of the two record topics, read as a stream from
+    the earliest offset and carrying on past missing ones, landed with the
+    exactly-once file sink and read back."""
+    out = work_dir(spark, "replay_topics_from_earliest")
+    stream = read_topics(spark, {"path": table_path(root, "messages")}, streaming=True,
+                         starting="earliest", fail_on_data_loss=False)
+    q = stream.writeStream.format("parquet").option("path", f"{out}/messages") \
+        .option("checkpointLocation", f"{out}/_checkpoint").queryName("roadfeed_replay_topics") \
+        .trigger(availableNow=True).start()
+    await_all(spark, [q])
+    return spark.read.parquet(f"{out}/messages").select(
+        "topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def ingest_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landed snapshot files to keyed messages, one bounded batch per trigger."""
     targets = ingest.IngestTargets(work_dir(spark, "ingest_snapshot_stream"))

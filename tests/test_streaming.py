@@ -229,3 +229,10 @@ def test_snapshot_stream_to_broker_is_audited_when_unreachable(spark, sf001, lan
     log = audit.read_audit(spark, targets.audit)
     assert {r["sink"]: r["status"] for r in log.collect()} == {"kafka": "failed", "rejects": "ok"}
     assert ingest.read_rejects(spark, targets).count() == snapshots.snapshot_rejects(spark, sf001).count()
+
+
+def test_replayed_stream_equals_batch_read(spark, sf001):
+    from roadfeed.plans import streams
+    ok, why = same_rows(rows_of(streams.replay_topics_stream(spark, sf001)),
+                        rows_of(messages.replay_topics_from_earliest(spark, sf001)))
+    assert ok, why
