@@ -36,7 +36,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_history(df: DataFrame, path: str, query_id: str, batch_id: int) -> None:
-    """Append every sighting of a batch to a history table (K2, K3)."""
+    """Append every sighting of a batch to a history table."""
     write_batch(df, path, query_id, batch_id)
 
 
@@ -131,7 +131,7 @@ class KeyedTable:
 
 
 def ensure_tables(spark: SparkSession, namespace: str, location: str) -> list[str]:
-    """Create the namespace and the history and current-state tables if absent (K6)."""
+    """Create the namespace and the typed incident and jam tables if absent."""
     from roadfeed import schemas
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
