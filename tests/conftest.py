@@ -4,11 +4,12 @@ import time
 
 import pytest
 
+from roadfeed.session import build_session
+
+# Timestamps collected from Spark are shown in the process time zone; pin it.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from roadfeed.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
