@@ -136,3 +136,9 @@ def test_ensure_tables_creates_once(spark):
     again = ensure_tables(spark, "roadfeed_test", location)
     assert made == again == ["roadfeed_test.incidents", "roadfeed_test.jams"]
     assert spark.table("roadfeed_test.jams").columns[:3] == ["severity", "country", "city"]
+
+
+def test_command_line_lists_every_job():
+    from roadfeed import cli
+    assert len(cli.JOBS) >= 70
+    assert all(callable(f) for f in cli.JOBS.values())
