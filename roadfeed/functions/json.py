@@ -106,12 +106,12 @@ def json_text(v: Column) -> Column:
     integers. Integers beyond 64 bits are decimals too and stay as written.
     """
     kind = F.schema_of_variant(v)
-    text = F.to_json(v)
-    decimal_in_long_range = kind.startswith("DECIMAL") & F.try_variant_get(v, "$", "bigint").isNotNull()
-    fractional = decimal_in_long_range | kind.isin("DOUBLE", "FLOAT")
+    # Doubles always print with a point or an exponent; only a scale-0
+    # decimal can lose its fraction.
+    lost_fraction = kind.like("DECIMAL(%,0)") & F.try_variant_get(v, "$", "bigint").isNotNull()
     return (F.when(is_json_null(v), F.lit("null"))
-            .when(fractional & ~text.rlike("[.eE]"), F.concat(text, F.lit(".0")))
-            .otherwise(text))
+            .when(lost_fraction, F.concat(F.to_json(v), F.lit(".0")))
+            .otherwise(F.to_json(v)))
 
 
 def json_object_text(fields: list[tuple[str, Column]]) -> Column:
