@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
+from roadfeed.functions import json as J
 from roadfeed.functions.time import minute_start
 from roadfeed.operators import explore, joins, state
 from roadfeed.operators import messages as M
@@ -31,9 +33,14 @@ def jam_counts_per_minute(messages: DataFrame) -> DataFrame:
 
 
 def incident_counts_by_type(messages: DataFrame) -> DataFrame:
-    """Incident messages per incident type (null type is a group)."""
-    inc = M.decode_topic(messages, schemas.INCIDENT_TOPIC, keep=[])
-    return inc.groupBy("type").agg(F.count("*").alias("sightings"))
+    """Incident messages per incident type (null type is a group).
+
+    Only ``type`` is read from each value; the lenient reader skips the rest.
+    """
+    inc = M.route_by_topic(messages, schemas.INCIDENT_TOPIC)
+    only_type = T.StructType([T.StructField("type", T.StringType())])
+    kind = J.lenient_record(J.binary_text("value"), only_type)["type"]
+    return inc.groupBy(kind.alias("type")).agg(F.count("*").alias("sightings"))
 
 
 def last_fetch_per_url(snapshots: DataFrame, primary: DataFrame) -> DataFrame:
