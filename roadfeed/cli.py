@@ -37,6 +37,7 @@ JOBS = {
     "incident_thumbs_growth": history.incident_thumbs_growth,
     "incident_confirmation_rate": history.incident_confirmation_rate,
     "jam_lifetimes": history.jam_lifetimes,
+    "jam_clearance_times": history.jam_clearance_times,
     "jam_episodes": history.jam_episodes,
     "reporter_activity": history.reporter_activity,
     "search_incident_streets": history.search_incident_streets,

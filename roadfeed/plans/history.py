@@ -118,6 +118,32 @@ def incident_confirmation_rate(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("rate", F.col("confirmed") / F.col("incidents"))
 
 
+def jam_clearance_times(spark: SparkSession, root: str, quiet_ms: int = 3_600_000) -> DataFrame:
+    """Per city and road type (of each jam's latest sighting), how long cleared
+    jams lasted: count, median, 90th percentile and longest time from first to
+    last update, over jams whose last update is more than an hour before the
+    newest update in the log (so they are over).
+
+    One row per jam is reduced with partial aggregation first; the
+    percentiles are exact (linear between neighbours).
+    """
+    log = read_table(spark, root, "jam_log")
+    newest = log.agg(F.max("updateMillis")).first()[0]
+    rows = log.where(state.usable_id("id") & F.col("updateMillis").isNotNull()) \
+        .select("id", "offset", "city", "roadType", "updateMillis")
+    per_jam = rows.groupBy("id").agg(
+        F.min("updateMillis").alias("first_update"), F.max("updateMillis").alias("last_update"),
+        F.max_by(F.struct("city", "roadType"), "offset").alias("latest"))
+    if newest is None:
+        per_jam = per_jam.where(F.lit(False))
+    else:
+        per_jam = per_jam.where(F.col("last_update") < F.lit(newest) - quiet_ms)
+    lasted = F.col("last_update") - F.col("first_update")
+    return per_jam.groupBy(F.col("latest.city").alias("city"), F.col("latest.roadType").alias("roadType")).agg(
+        F.count("*").alias("jams"), F.percentile(lasted, 0.5).alias("median_ms"),
+        F.percentile(lasted, 0.9).alias("p90_ms"), F.max(lasted).alias("max_ms"))
+
+
 def jam_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     """Per jam: how long and how often it was reported, speed and delay range."""
     log = _log(spark, root, "jam_log", "id", "timestamp", "updateMillis", "speedKMH", "delay", "city",
@@ -283,6 +309,17 @@ SELECT latest.type AS type, latest.city AS city, count(*) AS incidents, count(*)
 FROM r WHERE readings >= 2 GROUP BY latest.type, latest.city
 """
 
+JAM_CLEARANCE_TIMES_SQL = """
+WITH j AS (SELECT id, min(updateMillis) AS first_update, max(updateMillis) AS last_update,
+                  arg_max({'city': city, 'roadType': roadType}, "offset") AS latest
+           FROM jam_log WHERE id IS NOT NULL AND id <> '' AND updateMillis IS NOT NULL GROUP BY id)
+SELECT latest.city AS city, latest.roadType AS roadType, count(*) AS jams,
+       quantile_cont(last_update - first_update, 0.5) AS median_ms,
+       quantile_cont(last_update - first_update, 0.9) AS p90_ms, max(last_update - first_update) AS max_ms
+FROM j WHERE last_update < (SELECT max(updateMillis) FROM jam_log) - 3600000
+GROUP BY latest.city, latest.roadType
+"""
+
 JAM_LIFETIMES_SQL = f"""
 SELECT id, count(*) AS sightings, min(timestamp) AS first_pub, min(updateMillis) AS first_update,
        max(updateMillis) AS last_update, max(updateMillis) - min(timestamp) AS duration_ms,
