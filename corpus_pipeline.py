@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadfeed.llm.bpe import encode_text
 from roadfeed.llm.decontaminate import contamination, is_contaminated
 from roadfeed.llm.language import UNKNOWN, detect_language, train
+from roadfeed.llm.near_duplicates import near_duplicates
 from roadfeed.llm.quality import order_rules, passes
 from roadfeed.session import work_dir
 
@@ -33,6 +34,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(passes(docs["text"], order_rules(docs)))
 
 
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group that shares four fifths of its five-word shingles."""
+    copies = near_duplicates(docs, size=5, percent=80).where("NOT kept").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+
+
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that share a twentieth of their words or more with benchmark windows."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -50,6 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language_id", identify_language),
     ("quality_rules", apply_quality_rules),
+    ("near_duplicates", remove_near_duplicates),
     ("decontamination", remove_benchmark_leaks),
     ("bpe", encode),
 ]

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadfeed.llm.backoff import language_model_report
 from roadfeed.llm.bpe import encoding_report
 from roadfeed.llm.decontaminate import contamination_report
 from roadfeed.llm.language import language_report
 from roadfeed.llm.licenses import license_report
+from roadfeed.llm.near_duplicates import near_duplicates
 from roadfeed.llm.prefix_counts import token_count_report
 from roadfeed.llm.quality import quality_report
 from roadfeed.llm.sharding import shard_report
@@ -45,6 +47,16 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_report(_documents(spark, root), _fold(4))
 
 
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    return language_model_report(_documents(spark, root), _fold(7))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents, and the one of each group to keep."""
+    return near_duplicates(_documents(spark, root))
+
+
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and those over a context of 4,096 tokens."""
     return token_count_report(_documents(spark, root),
