@@ -25,8 +25,7 @@ def nearest_rank_threshold(cells: DataFrame, value: str, p_num: int, p_den: int)
     return cum.where(F.col("_cum") >= rank).agg(F.min(value)).first()[0]
 
 
-def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 1,
-                    max_rounds: int | None = None) -> DataFrame:
+def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Label each cell ``(cell_x, cell_y)`` with the least cell of its cluster.
 
     Two cells are adjacent when both coordinates differ by at most 1. Labels
@@ -72,7 +71,7 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
         if rounds % checkpoint_every != 0:
             labels.unpersist()
         labels = new.select("node", "label")
-        if changed == 0 or (max_rounds and rounds >= max_rounds):
+        if changed == 0:
             break
     return labels.select(F.col("node.cell_x").alias("cell_x"), F.col("node.cell_y").alias("cell_y"),
                          F.col("label.cell_x").alias("anchor_x"), F.col("label.cell_y").alias("anchor_y"))

@@ -14,12 +14,16 @@ from roadfeed.functions.time import utc_day
 from roadfeed.operators import explore, state
 from roadfeed.sources.tables import read_table
 
-def current_incidents_log(spark: SparkSession, root: str) -> DataFrame:
-    return state.current_from_log(read_table(spark, root, "incident_log"))
+def current_incidents_log(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current incidents with the named columns (default: all) besides id and offset; only those are read."""
+    log = read_table(spark, root, "incident_log")
+    return state.current_from_log(log.select("id", "offset", *columns) if columns else log)
 
 
-def current_jams_log(spark: SparkSession, root: str) -> DataFrame:
-    return state.current_from_log(read_table(spark, root, "jam_log"))
+def current_jams_log(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current jams with the named columns (default: all) besides id and offset; only those are read."""
+    log = read_table(spark, root, "jam_log")
+    return state.current_from_log(log.select("id", "offset", *columns) if columns else log)
 
 
 def congestion_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +35,7 @@ def congestion_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_current_jams(spark: SparkSession, root: str) -> DataFrame:
     """The 20 current jams with the longest delay."""
-    cur = current_jams_log(spark, root).where(F.col("delay").isNotNull())
+    cur = current_jams_log(spark, root, "city", "street", "delay", "length", "severity").where(F.col("delay").isNotNull())
     order = [F.col("delay").desc(), F.col("length").desc_nulls_last(), F.col("id").asc()]
     return explore.recent_records(cur, 20, order).select(
         F.col("rank").cast("int"), "id", "city", "street", "delay", "length", "severity")
@@ -39,7 +43,7 @@ def worst_current_jams(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_incidents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most recently published current incidents."""
-    cur = current_incidents_log(spark, root).where(F.col("timestamp").isNotNull())
+    cur = current_incidents_log(spark, root, "type", "city", "street", "timestamp").where(F.col("timestamp").isNotNull())
     order = [F.col("timestamp").desc(), F.col("id").asc()]
     return explore.recent_records(cur, 20, order).select(
         F.col("rank").cast("int"), "id", "type", "city", "street", "timestamp")
@@ -47,14 +51,14 @@ def newest_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def top_incident_types_per_city(spark: SparkSession, root: str) -> DataFrame:
     """The three most frequent incident types in each city among current incidents."""
-    cur = current_incidents_log(spark, root)
+    cur = current_incidents_log(spark, root, "city", "type")
     top = explore.top_terms(cur, "type", 3, per=["city"], count_name="incidents")
     return top.select("city", F.col("rank").cast("int"), "type", "incidents")
 
 
 def jam_metrics_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Per city, summary statistics of delay and speed over current jams."""
-    cur = current_jams_log(spark, root)
+    cur = current_jams_log(spark, root, "city", "delay", "speedKMH")
     return cur.groupBy("city").agg(
         F.count("*").alias("jams"),
         F.min("delay").alias("min_delay"), F.max("delay").alias("max_delay"),
@@ -65,7 +69,7 @@ def jam_metrics_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def jam_profile_by_road_type(spark: SparkSession, root: str) -> DataFrame:
     """Per road type: current jams, mean length, speed and delay, closed roads."""
-    cur = current_jams_log(spark, root)
+    cur = current_jams_log(spark, root, "roadType", "length", "speedKMH", "delay")
     return cur.groupBy("roadType").agg(
         F.count("*").alias("jams"), F.avg("length").alias("mean_length"),
         F.avg("speedKMH").alias("mean_speed"), F.avg("delay").alias("mean_delay"),
@@ -74,13 +78,13 @@ def jam_profile_by_road_type(spark: SparkSession, root: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Current jam delays in one-minute buckets; closed roads (-1) land in -60."""
-    cur = current_jams_log(spark, root)
+    cur = current_jams_log(spark, root, "delay")
     return explore.histogram(cur, "delay", 60, "bucket_start", count_name="jams")
 
 
 def daily_incidents_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC publication day and type, how many current incidents were published."""
-    cur = current_incidents_log(spark, root).where(F.col("timestamp").isNotNull())
+    cur = current_incidents_log(spark, root, "type", "timestamp").where(F.col("timestamp").isNotNull())
     return cur.groupBy(utc_day(F.col("timestamp")).alias("day"), "type") \
         .agg(F.count("*").alias("incidents"))
 
@@ -91,10 +95,10 @@ def city_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     Both sides are reduced to one row per city before the join, so the join
     moves only a handful of rows per city; null city joins null city.
     """
-    inc = current_incidents_log(spark, root).groupBy("city").agg(
+    inc = current_incidents_log(spark, root, "city", "type").groupBy("city").agg(
         F.count("*").alias("incidents"),
         F.count(F.when(F.col("type") == "ACCIDENT", 1)).alias("accidents"))
-    jam = current_jams_log(spark, root).groupBy("city").agg(
+    jam = current_jams_log(spark, root, "city", "delay").groupBy("city").agg(
         F.count("*").alias("jams"), F.sum("delay").cast("bigint").alias("total_delay"))
     j = inc.join(jam, inc["city"].eqNullSafe(jam["city"]), "full")
     return j.select(F.coalesce(inc["city"], jam["city"]).alias("city"),
@@ -110,10 +114,10 @@ def incidents_on_jammed_streets(spark: SparkSession, root: str) -> DataFrame:
     An equi-join on (city, street); empty streets never match. A very busy
     street is split by AQE's skew handling rather than landing in one task.
     """
-    inc = current_incidents_log(spark, root).where(
+    inc = current_incidents_log(spark, root, "city", "street", "type").where(
         F.col("city").isNotNull() & F.col("street").isNotNull() & (F.col("street") != "")) \
         .select(F.col("id").alias("incident_id"), "city", "street", "type")
-    jam = current_jams_log(spark, root).where(
+    jam = current_jams_log(spark, root, "city", "street", "delay", "severity").where(
         F.col("city").isNotNull() & F.col("street").isNotNull() & (F.col("street") != "")) \
         .select(F.col("id").alias("jam_id"), F.col("city").alias("j_city"),
                 F.col("street").alias("j_street"), "delay", "severity")
@@ -123,7 +127,8 @@ def incidents_on_jammed_streets(spark: SparkSession, root: str) -> DataFrame:
 
 def active_jams_at_end(spark: SparkSession, root: str) -> DataFrame:
     """Current jams updated within 30 minutes of the newest update in the log."""
-    log = read_table(spark, root, "jam_log")
+    log = read_table(spark, root, "jam_log").select(
+        "id", "offset", "city", "street", "severity", "speedKMH", "delay", "updateMillis")
     newest = log.agg(F.max("updateMillis")).first()[0]
     cur = state.current_from_log(log)
     if newest is None:
@@ -148,7 +153,7 @@ def jam_delay_estimate(spark: SparkSession, root: str) -> DataFrame:
     for every current jam. Jams whose id ends in '7' are held out of training."""
     from roadfeed.operators import model
 
-    cur = current_jams_log(spark, root)
+    cur = current_jams_log(spark, root, "severity", "length", "speedKMH", "roadType", "delay")
     return model.fit_and_predict(cur, F.col("id").endswith("7"))
 
 

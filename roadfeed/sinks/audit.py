@@ -22,7 +22,7 @@ def observed_write(df: DataFrame, write) -> tuple[int | None, str | None]:
     try:
         write(watched)
     except Exception as exc:
-        return None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+        return None, f"{type(exc).__name__}: {exc}"
     return int(obs.get.get("rows", 0)), None
 
 

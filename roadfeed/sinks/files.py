@@ -11,11 +11,13 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadfeed.operators import state
 from roadfeed.sinks import fs
 
 BATCH_COLUMNS = ["query_id", "batch"]
+SCHEMA_FILE = "_schema.json"
 
 
 def _stamp(df: DataFrame, query_id: str, batch_id: int) -> DataFrame:
@@ -25,14 +27,25 @@ def _stamp(df: DataFrame, query_id: str, batch_id: int) -> DataFrame:
 def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int,
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write one batch into its own partition; a second write of it replaces the first."""
-    _stamp(df, query_id, batch_id).write.mode("overwrite") \
+    stamped = _stamp(df, query_id, batch_id)
+    # A batch without rows leaves no file to read the columns from.
+    if not fs.exists(df.sparkSession, f"{path}/{SCHEMA_FILE}"):
+        fs.write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", stamped.schema.json())
+    stamped.write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*BATCH_COLUMNS, *partition_by).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Everything written by :func:`write_batch`, without the batch columns."""
-    return spark.read.parquet(path).drop(*BATCH_COLUMNS)
+    return read_stamped(spark, path).drop(*BATCH_COLUMNS)
+
+
+def read_stamped(spark: SparkSession, path: str) -> DataFrame:
+    """Everything written by :func:`write_batch`, even if that was no row at all."""
+    schema = fs.read_text(spark, f"{path}/{SCHEMA_FILE}")
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read
+    return reader.parquet(path)
 
 
 def append_history(df: DataFrame, path: str, query_id: str, batch_id: int) -> None:
@@ -40,16 +53,6 @@ def append_history(df: DataFrame, path: str, query_id: str, batch_id: int) -> No
     write_batch(df, path, query_id, batch_id)
 
 
-def publish_messages(messages: DataFrame, path: str, query_id: str, batch_id: int) -> None:
-    """Land keyed messages in a folder partitioned by topic (the offline topic form)."""
-    write_batch(messages, path, query_id, batch_id, partition_by=("topic",))
-
-
-def quarantine(rejects: DataFrame, path: str, query_id: str, batch_id: int) -> None:
-    """Keep rows that could not become records, with their reason."""
-    write_batch(rejects, path, query_id, batch_id)
-
-
 class KeyedTable:
     """A current-state table keyed by ``key``, updated one batch at a time.
 
@@ -57,8 +60,9 @@ class KeyedTable:
     read applies last-arrival-wins across partitions (greatest ``order_by``).
     Because that merge is order-free, writing a batch twice, or batches in
     any grouping, gives the same table, and a late batch never rolls a key
-    back. :meth:`compact` folds the partitions into a new version folder; a
-    version in use is never overwritten.
+    back. :meth:`compact` folds the partitions into a new version folder, after
+    which batches of any writer go to a new folder of their own; a version in
+    use is never overwritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id",
@@ -68,7 +72,8 @@ class KeyedTable:
 
     @property
     def _deltas(self) -> str:
-        return f"{self.path}/deltas"
+        """Where batches go that the current version does not hold yet."""
+        return f"{self.path}/deltas-{self.progress().get('version') or 0}"
 
     def _progress_file(self) -> str:
         return f"{self.path}/_progress.json"
@@ -101,11 +106,7 @@ class KeyedTable:
         if progress.get("version") is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/v{progress['version']}"))
         if fs.exists(self.spark, self._deltas):
-            deltas = read_batches(self.spark, self._deltas)
-            if progress.get("compacted_through") is not None:
-                deltas = self.spark.read.parquet(self._deltas).where(
-                    F.col("batch") > progress["compacted_through"]).drop(*BATCH_COLUMNS)
-            parts.append(deltas)
+            parts.append(read_batches(self.spark, self._deltas))
         if not parts:
             return None
         df = parts[0]
@@ -123,10 +124,9 @@ class KeyedTable:
         current = self.read()
         if current is None:
             return
-        through = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
         version = (progress.get("version") or 0) + 1
         current.write.mode("errorifexists").parquet(f"{self.path}/v{version}")
-        progress.update(version=version, compacted_through=through, pending=0)
+        progress.update(version=version, pending=0)
         self._save_progress(progress)
 
 

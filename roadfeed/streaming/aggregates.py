@@ -68,7 +68,7 @@ def run_complete(aggregated: DataFrame, out: str, checkpoint: str, name: str,
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete result written by :func:`run_complete`."""
-    df = spark.read.parquet(out)
+    df = files.read_stamped(spark, out)
     last = df.agg(F.max("batch")).first()[0]
     return df.where(F.col("batch") == last).drop(*files.BATCH_COLUMNS)
 
