@@ -7,9 +7,8 @@ runs per (key, bucket), which bounds every group, and what crosses bucket
 boundaries is carried by a second window over one summary row per (key,
 bucket), which is small even for the hottest key.
 
-The per-bucket summary is read from the windowed rows (it refers to the
-window's result), so both branches share one shuffle of the input and the
-input plan, a JSON decode for instance, runs once.
+The summary and the window each read the input, so callers stage an input that
+is costly to compute.
 """
 
 from __future__ import annotations
@@ -26,34 +25,30 @@ def _bucketed(df: DataFrame, key: str, order: str, width: int) -> DataFrame:
     return df.withColumn(_B, floor_to(F.col(order), width))
 
 
-def previous_value(df: DataFrame, key: str, order: str, width: int, name: str = "prev") -> DataFrame:
-    """Add ``name``: the previous ``order`` value of the same key (rows distinct per key and value)."""
-    b = _bucketed(df, key, order, width)
-    inner = Window.partitionBy(key, _B).orderBy(order)
-    b = b.withColumn("_prev_in", F.lag(order).over(inner))
-    last = b.groupBy(key, _B).agg(F.max(F.greatest(order, "_prev_in")).alias("_bmax"))
-    carried = last.withColumn("_prev_b", F.lag("_bmax").over(Window.partitionBy(key).orderBy(_B))) \
-        .select(key, _B, "_prev_b")
-    out = b.join(carried, [key, _B])
-    return out.withColumn(name, F.coalesce("_prev_in", "_prev_b")).drop("_prev_in", "_prev_b")
+def previous_value(df: DataFrame, key: str, order: str, width: int, name: str = "prev",
+                   value: str | None = None) -> DataFrame:
+    """Add ``name``: ``value`` (``order`` itself by default) of the row before, per key in ``order``.
 
+    Rows must be distinct per key and ``order``.
+    """
+    value = value or order
+    b = _bucketed(df, key, order, width)
+    before = F.lag(value).over(Window.partitionBy(key, _B).orderBy(order))
+    carried = b.groupBy(key, _B).agg(F.max_by(value, order).alias("_last")) \
+        .withColumn("_prev_b", F.lag("_last").over(Window.partitionBy(key).orderBy(_B))).drop("_last")
+    out = b.withColumn("_prev_in", before).join(carried, [key, _B])
+    return out.withColumn(name, F.coalesce("_prev_in", "_prev_b")).drop("_prev_in", "_prev_b", _B)
 
-def run_numbers(df: DataFrame, key: str, order: str, starts: Column, width: int,
-                name: str = "run") -> DataFrame:
-    """Add ``name``: 1 + the number of run starts before each row, per key in ``order``.
 
-    ``starts`` is 1 where a new run begins and 0 elsewhere; each row's
-    number counts the starts up to and including it.
-    """
-    b = _bucketed(df, key, order, width).withColumn("_start", starts.cast("long"))
+def running_sum(df: DataFrame, key: str, order: str, value: Column, width: int, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, per key in ``order``."""
+    b = _bucketed(df, key, order, width).withColumn("_value", value.cast("long"))
     inner = Window.partitionBy(key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_in", F.sum("_start").over(inner))
-    per_bucket = b.groupBy(key, _B).agg(F.max("_in").alias("_s"))
     before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    base = per_bucket.withColumn("_base", F.coalesce(F.sum("_s").over(before), F.lit(0))) \
-        .select(key, _B, "_base")
-    out = b.join(base, [key, _B]).withColumn(name, F.col("_base") + F.col("_in"))
-    return out.drop("_start", "_in", "_base", _B)
+    base = b.groupBy(key, _B).agg(F.sum("_value").alias("_all")) \
+        .withColumn("_base", F.coalesce(F.sum("_all").over(before), F.lit(0))).drop("_all")
+    out = b.withColumn("_in", F.sum("_value").over(inner)).join(base, [key, _B])
+    return out.withColumn(name, F.col("_base") + F.col("_in")).drop("_value", "_in", "_base", _B)
 
 
 def max_before(df: DataFrame, key: str, order: list[str], bucket_of: str, value: str, width: int,

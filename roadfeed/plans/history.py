@@ -14,6 +14,7 @@ from roadfeed.functions.geo import grid_cell
 from roadfeed.functions.text import folded_key
 from roadfeed.functions.time import hour_start
 from roadfeed.operators import explore, sequences, state
+from roadfeed.session import work_dir
 from roadfeed.sources.tables import read_table
 
 GRID_DEGREES = 0.01
@@ -24,6 +25,13 @@ def _log(spark: SparkSession, root: str, name: str, *cols: str, where=None) -> D
     return state.dedupe_log(read_table(spark, root, name), ["offset", *cols], where)
 
 
+def _staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once, for steps that read it several times."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _usable(c: str = "id"):
     return F.when(state.usable_id(c), F.col(c))
 
@@ -125,7 +133,8 @@ def jam_clearance_times(spark: SparkSession, root: str, quiet_ms: int = 3_600_00
     newest update in the log (so they are over).
 
     One row per jam is reduced with partial aggregation first; the
-    percentiles are exact (linear between neighbours).
+    percentiles are durations of actual jams, with a rank error of at most a
+    ten-thousandth, so a group's memory stays bounded.
     """
     log = read_table(spark, root, "jam_log")
     newest = log.agg(F.max("updateMillis")).first()[0]
@@ -140,8 +149,8 @@ def jam_clearance_times(spark: SparkSession, root: str, quiet_ms: int = 3_600_00
         per_jam = per_jam.where(F.col("last_update") < F.lit(newest) - quiet_ms)
     lasted = F.col("last_update") - F.col("first_update")
     return per_jam.groupBy(F.col("latest.city").alias("city"), F.col("latest.roadType").alias("roadType")).agg(
-        F.count("*").alias("jams"), F.percentile(lasted, 0.5).alias("median_ms"),
-        F.percentile(lasted, 0.9).alias("p90_ms"), F.max(lasted).alias("max_ms"))
+        F.count("*").alias("jams"), F.percentile_approx(lasted, 0.5, 10_000).alias("median_ms"),
+        F.percentile_approx(lasted, 0.9, 10_000).alias("p90_ms"), F.max(lasted).alias("max_ms"))
 
 
 def jam_lifetimes(spark: SparkSession, root: str) -> DataFrame:
@@ -200,11 +209,11 @@ def history_batch_audit(spark: SparkSession, root: str) -> DataFrame:
     for log_name, table in (("incident", "incident_log"), ("jam", "jam_log")):
         log = read_table(spark, root, table)
         record_cols = [c for c in log.columns if c not in ("batch_id", "offset")]
-        blank = F.when(F.greatest(*[F.col(c).isNotNull() for c in record_cols]) == F.lit(False),
-                       F.col("offset"))
-        out.append(log.groupBy("batch_id").agg(
-            F.count("*").alias("rows"), F.count_distinct("offset").alias("messages"),
-            F.count_distinct(blank).alias("blank"),
+        blank = ~F.greatest(*[F.col(c).isNotNull() for c in record_cols])
+        per_message = log.groupBy("batch_id", "offset").agg(
+            F.count("*").alias("copies"), F.max(blank.cast("int")).alias("blank"))
+        out.append(per_message.groupBy("batch_id").agg(
+            F.sum("copies").alias("rows"), F.count("offset").alias("messages"), F.sum("blank").alias("blank"),
             F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         ).select(F.lit(log_name).alias("log"), "batch_id", "rows", "messages",
                  (F.col("rows") - F.col("messages")).alias("copies"), "blank",
@@ -222,15 +231,55 @@ def jam_episodes(spark: SparkSession, root: str, silence_ms: int = 600_000,
     """
     log = read_table(spark, root, "jam_log").where(
         state.usable_id("id") & F.col("updateMillis").isNotNull()).select("id", "updateMillis").distinct()
-    prev = sequences.previous_value(log, "id", "updateMillis", bucket_ms)
+    prev = sequences.previous_value(_staged(log, "jam_episodes"), "id", "updateMillis", bucket_ms)
     starts = F.col("prev").isNull() | (F.col("updateMillis") - F.col("prev") > silence_ms)
-    numbered = sequences.run_numbers(prev, "id", "updateMillis", F.when(starts, 1).otherwise(0),
+    numbered = sequences.running_sum(prev, "id", "updateMillis", F.when(starts, 1).otherwise(0),
                                      bucket_ms, "episode")
     return numbered.groupBy("id", F.col("episode").cast("int").alias("episode")).agg(
         F.min("updateMillis").alias("start_ms"), F.max("updateMillis").alias("end_ms"),
         F.count("*").alias("updates"))
 
 
+def peak_simultaneous_jams(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per city, its jams, the most that were active at one moment, and when that was first reached.
+
+    A jam is active from the first to the last update of each episode (see
+    :func:`jam_episodes`) and belongs to the city of its latest row.
+    """
+    rows = read_table(spark, root, "jam_log").where(state.usable_id("id") & F.col("updateMillis").isNotNull())
+    # The city stays inside a struct, so that a null city is a key like any other.
+    homes = rows.groupBy("id").agg(F.max_by(F.struct("city"), "offset").alias("home"))
+    changes = jam_episodes(spark, root).join(homes, "id").select("home", F.inline(F.array(
+        F.struct(F.col("start_ms").alias("ms"), F.lit(1).alias("change")),
+        F.struct((F.col("end_ms") + 1).alias("ms"), F.lit(-1).alias("change")))))
+    changes = _staged(changes.groupBy("home", "ms").agg(F.sum("change").alias("change")), "peak_simultaneous_jams")
+    active = sequences.running_sum(changes, "home", "ms", F.col("change"), bucket_ms, "active")
+    peaks = active.groupBy("home").agg(F.max(F.struct("active", (-F.col("ms")).alias("earliest"))).alias("peak"))
+    return homes.groupBy("home").agg(F.count("*").alias("jams")).join(peaks, "home").select(
+        "home.city", "jams", F.col("peak.active").alias("peak_jams"), (-F.col("peak.earliest")).alias("peak_ms"))
+
+
+def incident_change_history(spark: SparkSession, root: str, bucket_offsets: int = 100_000) -> DataFrame:
+    """One row per incident and stretch of sightings over which its record stayed the same.
+
+    Neighbouring sightings are compared by a digest of the record, so only
+    ids, offsets and digests take part in the ordered steps; the record
+    itself is fetched for each version's first sighting.
+    """
+    log = read_table(spark, root, "incident_log").where(state.usable_id("id"))
+    record = [c for c in log.columns if c not in ("batch_id", "offset", "id")]
+    digest = F.sha2(F.to_json(F.struct(*record), {"ignoreNullFields": "false"}), 256)
+    seen = _staged(log.select("id", "offset", digest.alias("digest")).distinct(), "incident_change_history")
+    seen = sequences.previous_value(seen, "id", "offset", bucket_offsets, "before", "digest")
+    changed = F.when(F.col("digest").eqNullSafe(F.col("before")), 0).otherwise(1)
+    versions = sequences.running_sum(seen, "id", "offset", changed, bucket_offsets, "version").groupBy(
+        "id", "version").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                             F.count("*").alias("sightings"))
+    first = log.select("id", F.col("offset").alias("first_offset"), *record)
+    return versions.join(first, ["id", "first_offset"]).select(
+        "id", "version", "first_offset", "last_offset", "sightings", *record).distinct()
+
+
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile city spellings across both logs by case, spaces and composition.
 
@@ -314,8 +363,8 @@ WITH j AS (SELECT id, min(updateMillis) AS first_update, max(updateMillis) AS la
                   arg_max({'city': city, 'roadType': roadType}, "offset") AS latest
            FROM jam_log WHERE id IS NOT NULL AND id <> '' AND updateMillis IS NOT NULL GROUP BY id)
 SELECT latest.city AS city, latest.roadType AS roadType, count(*) AS jams,
-       quantile_cont(last_update - first_update, 0.5) AS median_ms,
-       quantile_cont(last_update - first_update, 0.9) AS p90_ms, max(last_update - first_update) AS max_ms
+       quantile_disc(last_update - first_update, 0.5) AS median_ms,
+       quantile_disc(last_update - first_update, 0.9) AS p90_ms, max(last_update - first_update) AS max_ms
 FROM j WHERE last_update < (SELECT max(updateMillis) FROM jam_log) - 3600000
 GROUP BY latest.city, latest.roadType
 """
@@ -385,3 +434,31 @@ SELECT id, CAST(episode AS INTEGER) AS episode, min(updateMillis) AS start_ms, m
        count(*) AS updates
 FROM e GROUP BY id, episode
 """
+
+PEAK_SIMULTANEOUS_JAMS_SQL = f"""
+WITH e AS ({JAM_EPISODES_SQL}),
+     h AS (SELECT id, arg_max({{'city': city}}, "offset") AS home FROM jam_log
+           WHERE id IS NOT NULL AND id <> '' AND updateMillis IS NOT NULL GROUP BY id),
+     a AS (SELECT home, start_ms, end_ms FROM e JOIN h USING (id)),
+     n AS (SELECT t.home, t.start_ms AS ms, count(*) AS active
+           FROM (SELECT DISTINCT home, start_ms FROM a) t
+           JOIN a ON a.home.city IS NOT DISTINCT FROM t.home.city AND t.start_ms BETWEEN a.start_ms AND a.end_ms
+           GROUP BY t.home, t.start_ms),
+     j AS (SELECT home.city AS city, count(*) AS jams FROM h GROUP BY home.city)
+SELECT j.city, j.jams, p.peak_jams, p.peak_ms
+FROM j JOIN (SELECT home.city AS city, max(active) AS peak_jams, arg_max(ms, (active, -ms)) AS peak_ms
+             FROM n GROUP BY home.city) p ON j.city IS NOT DISTINCT FROM p.city
+"""
+
+INCIDENT_CHANGE_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (batch_id) FROM incident_log WHERE id IS NOT NULL AND id <> ''),
+     s AS (SELECT *, row(reportBy, nThumbsUp, country, city, type, subtype, street, reportRating, reliability,
+                         location, timestamp, additional_info) AS record FROM r),
+     c AS (SELECT *, CAST(record IS DISTINCT FROM lag(record) OVER (PARTITION BY id ORDER BY "offset") AS INTEGER)
+                     AS changed FROM s),
+     v AS (SELECT *, CAST(sum(changed) OVER (PARTITION BY id ORDER BY "offset") AS BIGINT) AS version FROM c)
+SELECT id, version, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS sightings,
+       first(reportBy), first(nThumbsUp), first(country), first(city), first(type), first(subtype), first(street),
+       first(reportRating), first(reliability), first(location), first(timestamp), first(additional_info)
+FROM v GROUP BY id, version
+"""

@@ -6,40 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.functions.geo import grid_cell
+from roadfeed.functions.time import utc_day
 from roadfeed.operators import hotspots, state
-from roadfeed.session import checkpoint_root
+from roadfeed.session import checkpoint_root, work_dir
 from roadfeed.sources.tables import read_table
 
 GRID_DEGREES = 0.01
 
 
-def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    """Connected clusters of dense 0.01-degree cells, with size and volume.
+def _hotspot_sightings(spark: SparkSession, root: str, by_day: bool = False) -> DataFrame:
+    """Sightings per cell and id (and day), for the cells of hotspots, with each hotspot's anchor.
 
     A cell is dense when its sightings reach the nearest-rank 90th percentile
-    over occupied cells. Only cell-level rows take part in the clustering;
-    distinct incidents per cluster come from (cell, id) pairs joined to the
-    cluster labels.
+    over occupied cells; a hotspot is a connected cluster of dense cells. The
+    log is read once, into a staged table of counts.
     """
     checkpoint_root(spark)
     lon, lat = F.col("location.longitude"), F.col("location.latitude")
-    log = state.dedupe_log(read_table(spark, root, "incident_log"), ["offset", "id", "location"],
-                           where=lon.isNotNull() & lat.isNotNull())
-    pts = log.select(
-        grid_cell(lon, GRID_DEGREES).alias("cell_x"), grid_cell(lat, GRID_DEGREES).alias("cell_y"),
-        F.when(state.usable_id("id"), F.col("id")).alias("id"))
-    cells = pts.groupBy("cell_x", "cell_y").agg(F.count("*").alias("sightings")).checkpoint()
-    t = hotspots.nearest_rank_threshold(cells, "sightings", 9, 10)
-    if t is None:
-        return spark.createDataFrame([], "anchor_x bigint, anchor_y bigint, cells bigint, "
-                                         "sightings bigint, incidents bigint")
-    dense = cells.where(F.col("sightings") >= F.lit(t))
-    labels = hotspots.connected_cells(spark, dense)
-    per_cluster = dense.join(labels, ["cell_x", "cell_y"]).groupBy("anchor_x", "anchor_y").agg(
-        F.count("*").alias("cells"), F.sum("sightings").cast("bigint").alias("sightings"))
-    ids = pts.where(F.col("id").isNotNull()).select("cell_x", "cell_y", "id").distinct() \
-        .join(labels, ["cell_x", "cell_y"]).groupBy("anchor_x", "anchor_y") \
-        .agg(F.count_distinct("id").alias("incidents"))
-    out = per_cluster.join(ids, ["anchor_x", "anchor_y"], "left")
-    return out.select("anchor_x", "anchor_y", "cells", "sightings",
-                      F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"))
+    log = state.dedupe_log(read_table(spark, root, "incident_log"), [
+        "offset", "id", "location", *["timestamp"] * by_day], where=lon.isNotNull() & lat.isNotNull())
+    day = [utc_day(F.col("timestamp")).alias("day")] if by_day else []
+    path = work_dir(spark, "incident_hotspots")
+    log.groupBy(grid_cell(lon, GRID_DEGREES).alias("cell_x"), grid_cell(lat, GRID_DEGREES).alias("cell_y"), *day,
+                F.when(state.usable_id("id"), F.col("id")).alias("id")).agg(
+        F.count("*").alias("sightings")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    cells = counts.groupBy("cell_x", "cell_y").agg(F.sum("sightings").alias("sightings"))
+    least = hotspots.nearest_rank_threshold(cells, "sightings", 9, 10)
+    dense = cells.where(F.col("sightings") >= F.lit(least).cast("long"))
+    return counts.join(hotspots.connected_cells(spark, dense), ["cell_x", "cell_y"])
+
+
+def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of dense 0.01-degree cells, with size and volume."""
+    return _hotspot_sightings(spark, root).groupBy("anchor_x", "anchor_y").agg(
+        F.count_distinct("cell_x", "cell_y").alias("cells"), F.sum("sightings").alias("sightings"),
+        F.count_distinct("id").alias("incidents"))
+
+
+def incident_hotspot_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings and distinct incidents per hotspot and UTC day, to see whether hotspots grow or fade."""
+    return _hotspot_sightings(spark, root, by_day=True).where("day IS NOT NULL").groupBy(
+        "anchor_x", "anchor_y", "day").agg(
+        F.sum("sightings").alias("sightings"), F.count_distinct("id").alias("incidents"))

@@ -8,8 +8,9 @@ that batch wrote before instead of adding to it.
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,13 +21,16 @@ BATCH_COLUMNS = ["query_id", "batch"]
 SCHEMA_FILE = "_schema.json"
 
 
-def _stamp(df: DataFrame, query_id: str, batch_id: int) -> DataFrame:
-    return df.withColumn("query_id", F.lit(query_id)).withColumn("batch", F.lit(int(batch_id)))
+def _stamp(df: DataFrame, query_id: str, batch_id: int | Column) -> DataFrame:
+    return df.withColumn("query_id", F.lit(query_id)).withColumn("batch", F.lit(batch_id).cast("long"))
 
 
-def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int,
+def write_batch(df: DataFrame, path: str, query_id: str, batch_id: int | Column,
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch into its own partition; a second write of it replaces the first."""
+    """Write one batch into its own partition; a second write of it replaces the first.
+
+    ``batch_id`` may be a column, which writes several batches at once.
+    """
     stamped = _stamp(df, query_id, batch_id)
     # A batch without rows leaves no file to read the columns from.
     if not fs.exists(df.sparkSession, f"{path}/{SCHEMA_FILE}"):
@@ -48,9 +52,53 @@ def read_stamped(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def append_history(df: DataFrame, path: str, query_id: str, batch_id: int) -> None:
-    """Append every sighting of a batch to a history table."""
-    write_batch(df, path, query_id, batch_id)
+class HistoryTable:
+    """A table of sightings that grows batch by batch and can be compacted.
+
+    :meth:`compact` folds all batches into one new folder and then points the
+    table at it in one step, so an interrupted compaction changes nothing.
+    Later batches go to a folder of their own, whatever their number. Rows
+    must be told apart by their columns (an offset does): of equal rows, which
+    a replay of a compacted batch leaves, one is kept. One writer at a time is
+    assumed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._made: set[str] = set()
+
+    def _folders(self) -> tuple[str | None, str]:
+        """The compacted folder, if any, and that of the batches since."""
+        version = fs.read_text(self.spark, f"{self.path}/_version")
+        return version and f"{self.path}/compacted-{version}", f"{self.path}/batches-{version or 0}"
+
+    def append(self, df: DataFrame, query_id: str, batch_id: int | Column) -> None:
+        """Add a batch; adding it again replaces it."""
+        folder = self._folders()[1]
+        if not fs.exists(self.spark, folder):
+            self._made.add(folder)
+        write_batch(df, folder, query_id, batch_id)
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first batch."""
+        compacted, batches = self._folders()
+        old = self.spark.read.parquet(compacted) if compacted else None
+        new = read_batches(self.spark, batches) if fs.exists(self.spark, batches) else None
+        if old is None or new is None:
+            return new if old is None else old
+        return old.unionByName(new).distinct()
+
+    def compact(self) -> None:
+        """Fold all batches into few files; folders that this object made and that are replaced are removed."""
+        replaced, rows, version = self._folders(), self.read(), uuid.uuid4().hex
+        if rows is None or not fs.exists(self.spark, replaced[1]):
+            return
+        folder = f"{self.path}/compacted-{version}"
+        rows.distinct().write.parquet(folder)
+        fs.write_text(self.spark, f"{self.path}/_version", version)
+        for old in self._made.intersection(replaced):
+            fs.delete(self.spark, old)
+        self._made = {folder}
 
 
 class KeyedTable:
@@ -88,7 +136,14 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, query_id: str, batch_id: int) -> None:
         """Upsert a batch: keep its latest row per usable key, written as one partition."""
-        latest = state.latest_by_key(rows, self.key, self.order_by, self.require_usable_key)
+        self.write_latest(self.latest(rows), query_id, batch_id)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The latest row per usable key."""
+        return state.latest_by_key(rows, self.key, self.order_by, self.require_usable_key)
+
+    def write_latest(self, latest: DataFrame, query_id: str, batch_id: int) -> None:
+        """Write the outcome of :meth:`latest` as one partition."""
         write_batch(latest, self._deltas, query_id, batch_id)
 
     def mark_applied(self, batch_id: int) -> None:
@@ -112,7 +167,7 @@ class KeyedTable:
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
-        return state.latest_by_key(df, self.key, self.order_by, self.require_usable_key)
+        return self.latest(df)
 
     def batches_since_compaction(self) -> int:
         """How many applied batches a read merges beyond the last version."""

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadfeed import schemas
 
 
+# Most that one micro-batch takes from a source unless a reader says otherwise.
+BATCH_BYTES = 64 << 30
+BATCH_OFFSETS = 50_000_000
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named table under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -70,14 +75,15 @@ def read_topics(spark: SparkSession, source: dict, topics: tuple[str, ...] = sch
     broker, or ``{"path": folder}`` for landed message files with the Kafka
     source's columns. Messages start at the earliest retained offset and
     reading carries on past offsets that are gone. Topics are matched
-    exactly; the file form prunes other topics at the scan.
+    exactly; the file form prunes other topics at the scan. ``max_per_trigger``
+    bounds a micro-batch in messages of a broker or in files.
     """
     if "kafka" in source:
         fmt = (spark.readStream if streaming else spark.read).format("kafka")
         fmt = fmt.options(**source["kafka"]).option("subscribe", ",".join(topics))
         fmt = fmt.option("startingOffsets", starting).option("failOnDataLoss", str(fail_on_data_loss).lower())
-        if streaming and max_per_trigger:
-            fmt = fmt.option("maxOffsetsPerTrigger", max_per_trigger)
+        if streaming:
+            fmt = fmt.option("maxOffsetsPerTrigger", max_per_trigger or BATCH_OFFSETS)
         df = fmt.load()
         return df.select("topic", "partition", "offset", "timestamp", "key", "value")
     path = source["path"]
@@ -85,6 +91,8 @@ def read_topics(spark: SparkSession, source: dict, topics: tuple[str, ...] = sch
         reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         df = reader.option("ignoreMissingFiles", "true").parquet(stream_path(path))
     else:
         df = spark.read.schema(schemas.MESSAGE_SCHEMA).option("ignoreMissingFiles", "true").parquet(path)

@@ -18,7 +18,7 @@ from roadfeed import schemas
 from roadfeed.functions import json as J
 from roadfeed.operators import messages as M
 from roadfeed.operators import state
-from roadfeed.sinks import connectors, files, fs
+from roadfeed.sinks import connectors, files
 from roadfeed.sources.tables import read_topics, spread
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
 
@@ -97,9 +97,10 @@ def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch
         cur = f"{kind}_current"
         table = current_table(spark, targets, cur)
         out.append(Sink(hist, topic, decoded, wrap(hist, lambda df, p=targets.path(hist):
-                                                    files.append_history(df, p, query_id, batch_id))))
-        out.append(Sink(cur, topic, decoded, wrap(cur, lambda df, t=table:
-                                                  t.merge(df, query_id, batch_id))))
+                                                    files.HistoryTable(spark, p).append(df, query_id, batch_id))))
+        # Reduced before the write, so that the audit counts the rows written.
+        out.append(Sink(cur, topic, lambda batch, t=table, d=decoded: t.latest(d(batch)), wrap(
+            cur, lambda df, t=table: t.write_latest(df, query_id, batch_id))))
         if targets.search:
             name = f"{kind}_search"
             index = f"{targets.search.get('index_prefix', 'roadfeed')}-{topic}"
@@ -150,18 +151,12 @@ def run_pipeline(spark: SparkSession, source: dict, targets: StoreTargets,
     return q
 
 
-def read_history(spark: SparkSession, targets: StoreTargets, store: str) -> DataFrame:
-    """A history store as written, with the writing batch as ``batch_id``."""
-    df = spark.read.parquet(targets.path(store))
-    return df.withColumnRenamed("batch", "batch_id").drop("query_id")
-
-
 def store_counts(spark: SparkSession, targets: StoreTargets) -> DataFrame:
     """Rows per store: history rows as written, current rows after last-arrival-wins."""
     parts = []
     for store in STORES:
         if store.endswith("history"):
-            df = read_history(spark, targets, store) if fs.exists(spark, targets.path(store)) else None
+            df = files.HistoryTable(spark, targets.path(store)).read()
         else:
             df = current_table(spark, targets, store).read()
         if df is None:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions.geo import number_param, query_param
 from roadfeed.plans import current, jobs, snapshots, spatial
-from roadfeed.sinks.files import KeyedTable
+from roadfeed.sinks.files import HistoryTable, KeyedTable
 from roadfeed.sources.tables import read_table
 
 # Made-up URLs and rows for the tests.
@@ -48,6 +48,34 @@ def test_current_state_reads_only_its_columns(spark, tiny):
         "street" not in plan and "updateMillis" not in plan)
 
 
+def test_compacted_history_keeps_every_row(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path / "h"))
+    rows = lambda *r: spark.createDataFrame(list(r), "id string, offset long")
+    assert table.read() is None
+    table.append(rows(("x", 1), ("x", 2), (None, 3)), "a", 7)
+    table.append(rows(("x", 4)), "a", 8)
+    for _ in range(2):
+        table.compact()
+        assert table.read().count() == 4
+    table.append(rows(("y", 5)), "a", 0)  # numbered below what is compacted
+    table.append(rows(("x", 4)), "a", 8)  # a replay
+    assert table.read().count() == 5
+    table.compact()
+    assert sorted(r.offset for r in table.read().collect()) == [1, 2, 3, 4, 5]
+    assert len([p for p in (tmp_path / "h").iterdir() if p.is_dir()]) == 1
+
+
+def test_hotspot_days_add_up(spark, sf001):
+    days = spatial.incident_hotspot_trends(spark, sf001).groupBy("anchor_x", "anchor_y").agg(
+        F.sum("sightings").alias("dated"), F.max("incidents").alias("most"))
+    whole = spatial.incident_hotspots(spark, sf001)
+    rows = whole.join(days, ["anchor_x", "anchor_y"], "left").collect()
+    assert rows and len(rows) == whole.count()
+    assert all((r.dated or 0) <= r.sightings and (r.most or 0) <= r.incidents for r in rows)
+    undated = read_table(spark, sf001, "incident_log").where("timestamp IS NULL AND location IS NOT NULL").count()
+    assert sum(r.sightings - (r.dated or 0) for r in rows) <= undated
+
+
 def test_updates_after_compaction_win_whoever_writes_them(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"))
     rows = lambda *r: spark.createDataFrame(list(r), "id string, offset long")

@@ -40,7 +40,7 @@ def test_previous_value_and_runs(spark, width):
     assert ok, why
     from pyspark.sql import functions as F
     starts = F.when(F.col("prev").isNull() | (F.col("t") - F.col("prev") > 50), 1).otherwise(0)
-    runs = sequences.run_numbers(prev, "k", "t", starts, width)
+    runs = sequences.running_sum(prev, "k", "t", starts, width, "run")
     ok, why = same_rows(rows_of(runs.select("k", "t", "run")), want_runs)
     assert ok, why
 
