@@ -142,6 +142,26 @@ def lenient_record(text: Column | str, schema: T.StructType,
     return F.from_json(_col(text), schema)
 
 
+def lenient_fields(text: Column | str, schema: T.StructType) -> dict[str, Column]:
+    """The fields of :func:`lenient_record`, where a repeated name has its last value.
+
+    The lenient reader passes over a value of the wrong kind and so keeps an
+    earlier one. It flags such a record, and only flagged records are read
+    again, to see whether the last value has the right kind.
+    """
+    rec = lenient_record(text, schema, flag_column=True)
+    checked = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    last = F.when(rec[CORRUPT_COLUMN].isNotNull(), object_fields(F.try_parse_json(_col(text)), checked))
+
+    def fits(f: T.StructField) -> Column:
+        if isinstance(f.dataType, T.StructType):
+            return object_fields(last[f.name], f.dataType.fieldNames()).isNotNull()
+        return typed(last[f.name], f.dataType).isNotNull()
+
+    return {f.name: F.when(last.isNull() | fits(f), rec[f.name]) if f.name in checked else rec[f.name]
+            for f in schema.fields}
+
+
 def readable_object(text: Column | str) -> Column:
     """True when text is one JSON object under the lenient reader."""
     probe = lenient_record(text, T.StructType([T.StructField("_probe", T.StringType())]),

@@ -43,9 +43,8 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def clean_location(rec: Column) -> Column:
-    """The record's location with NaN and infinite coordinates as null."""
-    loc = rec["location"]
+def clean_location(loc: Column) -> Column:
+    """A location with NaN and infinite coordinates as null."""
     return F.when(loc.isNotNull(), F.struct(_finite(loc["longitude"]).alias("longitude"),
                                             _finite(loc["latitude"]).alias("latitude")))
 
@@ -57,14 +56,8 @@ def parse_once_for(df: DataFrame) -> None:
 
 def decode_record(value_text: Column, schema: T.StructType) -> Column:
     """Decode JSON text into the record struct (never null: bad input gives nulls)."""
-    rec = J.lenient_record(value_text, schema)
-    fields = []
-    for f in schema.fields:
-        if f.name == "location":
-            fields.append(clean_location(rec).alias("location"))
-        else:
-            fields.append(rec[f.name].alias(f.name))
-    return F.struct(*fields)
+    return F.struct(*[(clean_location(value) if name == "location" else value).alias(name)
+                      for name, value in J.lenient_fields(value_text, schema).items()])
 
 
 def decode_incidents(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS) -> DataFrame:
@@ -86,9 +79,8 @@ def decode_jams(messages: DataFrame, keep: list[str] = MESSAGE_KEY_COLUMNS,
     if fractional_speed:
         schema = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name == "speedKMH" else f
                                for f in schema.fields])
-    rec = J.lenient_record(J.binary_text("value"), schema)
-    cols = [(_finite(rec[f.name]) if f.name == "speedKMH" and fractional_speed else rec[f.name]).alias(f.name)
-            for f in schema.fields]
+    cols = [(_finite(value) if name == "speedKMH" and fractional_speed else value).alias(name)
+            for name, value in J.lenient_fields(J.binary_text("value"), schema).items()]
     return evaluate_once(messages.select(*keep, *cols))
 
 

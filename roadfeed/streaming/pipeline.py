@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfeed import schemas
-from roadfeed.functions import json as J
 from roadfeed.operators import messages as M
 from roadfeed.operators import state
 from roadfeed.sinks import connectors, files
@@ -71,11 +70,10 @@ def decode_both(batch: DataFrame) -> DataFrame:
     union = T.StructType(list(schemas.INCIDENT_SCHEMA.fields) + [
         f for f in schemas.JAM_SCHEMA.fields if f.name not in schemas.INCIDENT_SCHEMA.fieldNames()])
     parsed = batch.select("topic", "partition", "offset",
-                          J.lenient_record(J.binary_text("value"), union).alias("rec"))
+                          M.decode_record(F.col("value").cast("string"), union).alias("rec"))
 
     def record(schema: T.StructType):
-        return F.struct(*[(M.clean_location(F.col("rec")) if f.name == "location"
-                           else F.col(f"rec.{f.name}")).alias(f.name) for f in schema.fields])
+        return F.struct(*[F.col(f"rec.{f.name}").alias(f.name) for f in schema.fields])
 
     return parsed.select(
         "topic", "partition", "offset",

@@ -10,6 +10,7 @@ from roadfeed.functions.time import hour_start, utc_day
 from roadfeed.operators import explore, feed, state
 from roadfeed.operators import messages as M
 from roadfeed.sinks.files import ensure_tables
+from roadfeed.streaming.pipeline import decode_both
 from tests.compare import rows_of, same_rows
 
 
@@ -80,6 +81,22 @@ def test_decode_keeps_bad_messages_as_null_rows(spark):
     assert frac[0] == 12.5
 
 
+def test_repeated_names_keep_their_last_value(spark):
+    jams = [b'{"delay":5,"delay":"x","id":"a"}', b'{"delay":"x","delay":7}', b'{"delay":5,"delay":null}',
+            b'{"delay":5,"length":"x"}']
+    incidents = [b'{"location":{"longitude":1,"latitude":2},"location":"x"}',
+                 b'{"location":"x","location":{"longitude":1,"latitude":2}}']
+    df = spark.createDataFrame([(0, i, "jams", v) for i, v in enumerate(jams)]
+                               + [(1, i, "incidents", v) for i, v in enumerate(incidents)],
+                               "partition int, offset long, topic string, value binary")
+    got = {r["offset"]: r for r in M.decode_topic(df, "jams").collect()}
+    assert [got[i]["delay"] for i in range(4)] == [None, 7, None, 5] and got[0]["id"] == "a"
+    places = {r["offset"]: r["location"] for r in M.decode_topic(df, "incidents").collect()}
+    assert places[0] is None and tuple(places[1]) == (1.0, 2.0)
+    both = decode_both(df).where("topic = 'jams'").orderBy("offset").select("jam.delay").collect()
+    assert [r["delay"] for r in both] == [None, 7, None, 5]
+
+
 def test_latest_by_key_takes_whole_rows(spark):
     rows = [("a", 1, 10, "x"), ("a", 3, None, None), ("a", 2, 30, "z"), ("", 9, 1, "e"), (None, 9, 1, "n"),
             ("b", 5, 1, "p"), ("b", 5, 1, "p")]
