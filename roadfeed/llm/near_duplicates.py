@@ -7,6 +7,11 @@ with too many sets branch again, each set following two further minwise
 shingles, so that a pair just similar enough is expected to meet in at least
 one child. In small nodes every pair is compared, and links are confirmed on the full sets.
 
+Sets in nodes that stay large are first compared with the most central sets of
+their node, which connects most copies of one text. What is still apart is joined
+exactly: two sets that are similar enough share one of their rarest shingles, so
+all sets that have such a shingle in common are compared.
+
 A pair of similarity s misses the same root in all of k trees with probability
 (1 - s) ** k, so k is chosen to find a pair that is just similar enough with
 probability ``RECALL``.
@@ -34,12 +39,14 @@ ORDERS = 16  # random orders from which trees take their minwise shingles
 MAX_DEPTH = 5
 NODE_SETS, NODE_SHINGLES = 2000, 2_000_000  # up to here all pairs of a node are compared
 PIVOTS = 200
+RANKED = 1e-6  # share of all shingles from which one is ranked by its count; rarer ones count as equally rare
 BINS = 256
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, 2 * k + 3, 1 << 64)) for k in range(ORDERS)]
 SKETCH = StructType([StructField("n", LongType()), StructField("digest", BinaryType()),
                      StructField("minwise", ArrayType(LongType()))])
+RAREST = StructType([StructField("central", LongType()), StructField("rarest", ArrayType(LongType()))])
 
 
 def shingle_set(text: bytes, size: int = SHINGLE) -> np.ndarray:
@@ -71,8 +78,8 @@ def _choose(tree, depth: int, branch: int):
     return F.pmod(3 * tree + (2 * depth - 1 + branch if depth else 0), F.lit(ORDERS)) + 1
 
 
-def _nodes(sets: DataFrame, trees: int, folder: str) -> DataFrame:
-    """Rows (node, id): the small nodes that hold two sets or more."""
+def _nodes(sets: DataFrame, trees: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (node, id) of the small nodes that hold two sets or more, and the rows of nodes that stay large."""
     spark = sets.sparkSession
     tree = sets.select("id", "n", "minwise", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     level = tree.select("id", "n", "tree", F.xxhash64(
@@ -85,25 +92,91 @@ def _nodes(sets: DataFrame, trees: int, folder: str) -> DataFrame:
         sized = spark.read.parquet(f"{folder}/level={depth}")
         leaves.append(sized.where(small).select("node", "id"))
         large = sized.where(~small)
-        if depth == MAX_DEPTH or large.isEmpty():
+        crowded = not large.isEmpty()
+        if depth == MAX_DEPTH or not crowded:
             break
         # Every set of a large node follows two more of its minwise shingles.
         followed = large.select("node", "tree", "id", "n").join(sets.select("id", "minwise"), "id")
         children = F.array(*(F.xxhash64("node", F.lit(b), F.element_at(
             "minwise", _choose(F.col("tree"), depth + 1, b))) for b in (0, 1)))
         level = followed.select("id", "n", "tree", F.explode(children).alias("node"))
-    # Sets that still share a node agree on many minwise shingles: each is compared with
-    # its block and with pivots that stand in all blocks.
-    blocks = F.ceil(F.greatest(2 * F.col("sets") / NODE_SETS, 2 * F.col("shingles") / NODE_SHINGLES)).cast("int")
-    pivot = F.pmod(F.xxhash64("node", "id"), F.col("sets")) < PIVOTS
-    own = F.pmod(F.xxhash64("id", "node"), F.col("blocks")).cast("int")
-    blocked = large.withColumn("blocks", blocks).select("node", "id", F.explode(F.when(
-        pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))).alias("block"))
-    leaves.append(blocked.select(F.xxhash64("node", "block", F.lit("block")).alias("node"), "id"))
     found = leaves[0]
     for leaf in leaves[1:]:
         found = found.union(leaf)
-    return found
+    return found, large if crowded else None
+
+
+def _blocks():
+    """Parts of a group of ``sets`` with ``shingles`` in all, so that two parts can be compared whole."""
+    return F.least(F.col("sets"), F.ceil(F.greatest(
+        2 * F.col("sets") / NODE_SETS, 2 * F.col("shingles") / NODE_SHINGLES))).cast("int")
+
+
+def _rarest(text: bytes, size: int, percent: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """The rarest shingles, of which similar sets share one, and how central the set is among those like it."""
+    shingles = shingle_set(text, size)
+    n = np.zeros(len(shingles), np.int64)
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
+        n = np.where(keys[at] == shingles, counts[at], 0)
+    # A similar set lacks at most this many, so one more must hold a shared shingle.
+    lacking = len(shingles) - -(-percent * len(shingles) // 100)
+    first = np.lexsort((shingles, n))[:lacking + 1]
+    # Highest for the set with the fewest differences from all others.
+    return {"central": int(2 * n.sum() - n.max(initial=0) * len(n)), "rarest": shingles[first].view(np.int64).tolist()}
+
+
+def _rank(crowded: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """Rows (id, n, central, rarest) of the sets in ``crowded``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.zeros(0, np.uint64), *(shingle_set(text.as_py(), size) for text in batch["text"])]
+            key, n = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+
+    spark = crowded.sparkSession
+    crowded.groupBy("id").agg(F.max("n").alias("n")).join(texts, "id").write.parquet(f"{folder}/crowded")
+    own = spark.read.parquet(f"{folder}/crowded")
+    least = max(2, RANKED * own.agg(F.sum("n")).first()[0])
+    often = own.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= least).toArrow()  # at most 1 / RANKED rows
+    keys = often["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((keys[order], often["n"].to_numpy()[order]))
+    ranked = per_text(RAREST, lambda: lambda raw: _rarest(raw, size, percent, *shared.value))
+    own.select("id", "n", ranked(own["text"]).alias("r")).select("id", "n", "r.*").write.parquet(f"{folder}/ranked")
+    return spark.read.parquet(f"{folder}/ranked")
+
+
+def _around_pivots(crowded: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Rows (node, id): each large node in blocks, with its most central sets in all of them."""
+    part = F.pmod(F.xxhash64("id", "node"), F.lit(PIVOTS))
+    placed = crowded.join(ranked.groupBy("id").agg(F.max("central").alias("central")), "id")
+    pivots = placed.groupBy("node", part.alias("part")).agg(
+        F.max(F.struct("central", "id")).alias("best"), F.first(_blocks()).alias("blocks"))
+    everywhere = pivots.select("node", "best.id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    own = crowded.select("node", "id", F.pmod(F.xxhash64("id", "node"), _blocks()).cast("int").alias("block"))
+    return own.union(everywhere).distinct().select(F.xxhash64("node", "block", F.lit("block")).alias("node"), "id")
+
+
+def _sharing_rarest(ranked: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (node, id) in which every two sets meet that share one of their rarest shingles and may be unconnected."""
+    placed = ranked.join(components, "id", "left").select(
+        "id", "n", F.coalesce("component", "id").alias("component"), F.explode("rarest").alias("shingle"))
+    code = F.xxhash64("id")
+    groups = placed.groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.sum("n").alias("shingles"), F.min("component").alias("low"),
+        F.max("component").alias("high"), F.sum(F.shiftrightunsigned(code, 32)).alias("a"),
+        F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("b")).where("low < high")
+    # Shingles shared by the same sets need one comparison.
+    groups = groups.groupBy("sets", "shingles", "a", "b").agg(F.min("shingle").alias("shingle")).select(
+        "shingle", F.when((F.col("sets") <= NODE_SETS) & (F.col("shingles") <= NODE_SHINGLES), 1).otherwise(
+            _blocks()).alias("blocks"))
+    # In a large group each set meets every block, its own included, in a node for the two.
+    own = F.pmod(F.xxhash64("id", "shingle"), F.col("blocks")).cast("int")
+    met = placed.join(groups, "shingle").select("shingle", "id", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks").where("own <> other OR blocks = 1")
+    return met.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id")
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -213,10 +286,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = MIN_PER
 
     texts = docs.select(F.col("doc_id").alias("id"), docs["text"].cast("binary").alias("text"))
     trees = math.ceil(math.log(1 - RECALL) / math.log(1 - percent / 100))
-    nodes = _nodes(sets, trees, f"{folder}/nodes").join(texts, "id").select("node", "id", "text")
-    links = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(
-        _link_nodes(size, percent), "id long, other long")
-    components = connect(links)
+
+    def link(nodes: DataFrame) -> DataFrame:
+        nodes.join(texts, "id").select("node", "id", "text").repartition("node").sortWithinPartitions(
+            "node").mapInArrow(_link_nodes(size, percent), "id long, other long").write.mode("append").parquet(
+            f"{folder}/links")
+        return connect(spark.read.parquet(f"{folder}/links"))
+
+    nodes, crowded = _nodes(sets, trees, f"{folder}/nodes")
+    if crowded is None:
+        components = link(nodes)
+    else:
+        ranked = _rank(crowded, texts, size, percent, folder)
+        components = link(nodes.union(_around_pivots(crowded, ranked)))
+        components = link(_sharing_rarest(ranked, components))
     found = filled.select("doc_id", "n", "digest").join(sets.select("digest", "id"), "digest", "left").join(
         components, "id", "left").select("doc_id", "n", F.coalesce("component", "id", "doc_id").alias("component"))
     alone = sketches.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component"))

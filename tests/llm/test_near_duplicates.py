@@ -70,6 +70,24 @@ def test_crowded_nodes_branch_and_are_cut_into_blocks(spark, monkeypatch):
     assert np.mean([found[i] == c for i, (_, c) in expected.items()]) > 0.98
 
 
+def test_copies_linked_only_through_their_original_connect(spark, monkeypatch):
+    monkeypatch.setattr(nd, "NODE_SETS", 12)
+    monkeypatch.setattr(nd, "PIVOTS", 2)
+    monkeypatch.setattr(nd, "MAX_DEPTH", 1)
+    base = [f"word{i}" for i in range(300)]
+    texts = [" ".join(base)]
+    for i in range(400):  # made-up copies, each with seven words changed far apart
+        texts.append(" ".join(f"new{i}x{k}" if k % 40 == i % 40 and k < 280 else w for k, w in enumerate(base)))
+    template = " ".join(base[:220])
+    for i in range(200):  # made-up pages of one template, in pairs that differ in one word
+        own = [f"page{i // 2}x{k}" for k in range(80)]
+        texts.append(" ".join([template, *own[:-1], f"end{i}"]))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in nd.near_duplicates(docs).collect()}
+    assert found == {i: c for i, (_, c) in groups(docs.collect(), 3, 85).items()}
+    assert found[400] == 0 and found[402] == 401
+
+
 def test_long_chains_connect(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "id long, other long")
     assert {tuple(r) for r in nd.connect(links).collect()} == {(i, 0) for i in range(41)} | {(100, 90), (90, 90)}
