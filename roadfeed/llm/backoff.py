@@ -1,18 +1,17 @@
 """A Katz back-off language model over whole texts.
 
-Words with a share of ``FREQUENT`` or more of all training tokens have a number of their own (so there are at
-most ``1 / FREQUENT`` of them, which bounds what is broadcast); the others share one class and are told apart
-by their own counts. Pairs of neighbouring numbers are counted over all training texts. Counts up to
-``MAX_DISCOUNTED`` are discounted by Good-Turing, and what that frees in a context goes to the words not seen
-there, in proportion to their own probability, so that each context's probabilities add up to one.
-
-The counts live in Parquet tables: ``words`` (word hash, n) and ``pairs`` (pair, n, log-probability). Frequent
-pairs are looked up where a text is read; the others, and rare words, are joined with the tables.
+All runs of up to ``ORDER`` words are counted, each under a hash of its words. Counts up to ``MAX_DISCOUNTED``
+are discounted by Good-Turing, and what that frees in a context goes to the words not seen there, in proportion
+to their probability in the context without its first word, so that each context's probabilities add up to one.
+Single words have one added to their counts, and so has the class of words never seen.
+
+Runs that only held-out texts have are kept with a count of 0, so each run's probability is worked out once, in
+tables joined by hash. The most frequent answers are also broadcast and looked up where a text is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,49 +23,60 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from roadfeed.llm.words import per_text
 from roadfeed.session import work_dir
 
-FREQUENT = 1e-6
+ORDER = 3
+FREQUENT = 1e-6  # share of all training tokens from which an answer is broadcast, so at most 1 / FREQUENT of a kind
 MAX_DISCOUNTED = 5
-RARE, END = 0, 1  # numbers of the class of rare words and of the end of a text, which also stands before it
-SUMS = StructType([StructField(name, LongType()) for name in ("n_tokens", "n_frequent", "n_asked")]
+SUMS = StructType([StructField(name, LongType()) for name in ("n_tokens", "n_known", "n_asked")]
                   + [StructField(name, DoubleType()) for name in ("log_counts", "log_p")])
-_SHIFT = 31
-_WORD_BIT = np.int64(-1 << 63)  # set in keys of words, clear in keys of pairs
-
-
-def word_keys(text: bytes) -> np.ndarray:
-    """A hash for each word, negative so that it can't be taken for a pair. All Python workers share a hash seed."""
-    words = text.lower().split()
-    return np.fromiter(map(hash, words), np.int64, len(words)) | _WORD_BIT
-
-
-@dataclass
-class Vocabulary:
-    """Frequent words in key order: word ``i`` has number ``i + 2``."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), RARE, np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 2, RARE)
+_CHUNK = 500_000  # tokens counted at once
+_WORD_BIT = np.int64(-1 << 63)  # set in keys of words, clear in keys of longer runs
+_END = _WORD_BIT  # the end of a text, which also stands before it
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pairs_of(numbers: np.ndarray) -> np.ndarray:
-    """A key for each word, and the end, after the one before it."""
-    framed = np.concatenate([[END], numbers, [END]]).astype(np.int64)
-    return framed[:-1] << _SHIFT | framed[1:]
+def runs_of(text: bytes) -> list[np.ndarray]:
+    """Keys of the runs of 1, 2, ... ``ORDER`` words that end at each place of the framed text.
 
-
-def _counts(keys_of: Callable[[bytes], np.ndarray]) -> Callable:
-    """Counts keys in each Arrow batch before anything is shuffled."""
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [keys_of(text.as_py()) for text in batch["text"]]
-            key, n = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
-    return each
+    All Python workers share a hash seed. The first ``ORDER - 1`` places stand before the text.
+    """
+    words = text.lower().split()
+    framed = np.full(len(words) + ORDER, _END)
+    framed[ORDER - 1:-1] = np.fromiter(map(hash, words), np.int64, len(words)) | _WORD_BIT
+    runs = [framed]
+    for _ in range(ORDER - 1):
+        before = np.concatenate([[_END], runs[-1][:-1]]).view(np.uint64)
+        mixed = ((before ^ (before >> np.uint64(29))) * _ODD + framed.view(np.uint64)) * _ODD
+        runs.append(((mixed ^ (mixed >> np.uint64(32))) & ~_WORD_BIT.view(np.uint64)).view(np.int64))
+    return runs
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts runs in chunks before anything is shuffled; ``before`` and ``lower`` lack the last and the first word."""
+    def counted(texts: list[list[np.ndarray]], weights: list[int]) -> Iterator[pa.RecordBatch]:
+        weight = np.repeat(weights, [len(runs[0]) - ORDER + 1 for runs in texts])
+        for k in range(ORDER):
+            key, first, which = np.unique(np.concatenate([runs[k][ORDER - 1:] for runs in texts]),
+                                          return_index=True, return_inverse=True)
+            n = np.bincount(which, weight).astype(np.int64)
+            before = lower = np.zeros(len(key), np.int64)
+            if k:
+                before = np.concatenate([runs[k - 1][ORDER - 2:-1] for runs in texts])[first]
+                lower = np.concatenate([runs[k - 1][ORDER - 1:] for runs in texts])[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(key), k + 1, np.int32)), *map(pa.array, (key, before, lower, n))],
+                ["size", "key", "before", "lower", "n"])
+
+    texts, weights, tokens = [], [], 0
+    for batch in batches:
+        for text, weight in zip(batch["text"], batch["weight"].to_pylist()):
+            texts.append(runs_of(text.as_py()))
+            weights.append(weight)
+            tokens += len(texts[-1][0])
+            if tokens >= _CHUNK:
+                yield from counted(texts, weights)
+                texts, weights, tokens = [], [], 0
+    if texts:
+        yield from counted(texts, weights)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -75,7 +85,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
-    """Good-Turing discounts of the counts 1 to ``MAX_DISCOUNTED``; ``seen[r]`` pairs were counted r times.
+    """Good-Turing discounts of the counts 1 to ``MAX_DISCOUNTED``; ``seen[r]`` n-grams were counted r times.
 
     Where the counts of counts are too thin for the formula, half an observation is taken off.
     """
@@ -90,91 +100,83 @@ def discounts(seen: dict[int, int]) -> list[float]:
 
 @dataclass
 class BackoffModel:
-    """Tables and bounded parts of a trained model."""
+    """Answers for every run in the texts it was made for."""
 
     words: DataFrame  # key, n
-    pairs: DataFrame  # key, n, log_p
-    contexts: DataFrame  # before, log_alpha: the back-off weight of each context seen
-    singles: DataFrame  # number, p
-    vocabulary: Vocabulary
+    runs: DataFrame  # key, n, p: the last word's probability after the others, for runs of ORDER words
     tokens: int
     distinct: int
-    rare_tokens: int
-    rare_distinct: int
 
 
 def train(docs: DataFrame) -> BackoffModel:
-    """Learns from every row of ``docs`` (text); a null text counts as empty. Needs no rows to give a usable model."""
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "backoff_model")
-    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    words = _stored(texts.mapInArrow(_counts(word_keys), "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n")), f"{folder}/words")
-    total = words.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    ends = texts.count()
-    tokens = (total["n"] or 0) + ends
-    own = words.where(F.col("n") >= F.lit(FREQUENT) * tokens).toArrow().sort_by("key")  # at most 1 / FREQUENT rows
-    vocabulary = Vocabulary(own["key"].to_numpy(), own["n"].to_numpy())
-    rare_tokens = tokens - ends - int(vocabulary.counts.sum())
-
-    shared = spark.sparkContext.broadcast(vocabulary)
-    counted = _stored(texts.mapInArrow(
-        _counts(lambda text: pairs_of(shared.value.numbers(word_keys(text)))), "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n")), f"{folder}/pair_counts")
-    few = counted.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("n").count().collect()
-    kept = F.lit(1.0)
-    for r, d in enumerate(discounts({row["n"]: row["count"] for row in few}), 1):
-        kept = F.when(F.col("n") == r, F.lit(d)).otherwise(kept)
-
-    # Own probabilities, with one more observation for words never seen.
-    number = np.arange(len(own) + 2)
-    p = np.concatenate([[rare_tokens + 1, ends], vocabulary.counts]) / (tokens + 1)
-    singles = _stored(spark.createDataFrame(pa.table({"number": number, "p": p})), f"{folder}/singles")
-    before, word = F.shiftright("key", _SHIFT), F.col("key").bitwiseAND((1 << _SHIFT) - 1)
-    placed = counted.select("key", "n", before.alias("before"), word.alias("number"), (kept * F.col("n")).alias("kept"))
-    contexts = _stored(placed.join(F.broadcast(singles), "number").groupBy("before").agg(
-        (F.sum("n") + 1).alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("p")).select(
-        "before", "total", F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(
-            1 - F.col("p"), F.lit(1e-12))).alias("log_alpha")), f"{folder}/contexts")
-    pairs = _stored(placed.join(F.broadcast(contexts), "before").select(
-        "key", "n", F.log10(F.col("kept") / F.col("total")).alias("log_p")), f"{folder}/pairs")
-    return BackoffModel(words, pairs, contexts.select("before", "log_alpha"), singles, vocabulary, tokens,
-                        total["v"] + (ends > 0), rare_tokens, total["v"] - len(own))
+    """Learns from the rows of ``docs`` (text, held_out) not held out, and answers for all of them.
+
+    A null text counts as empty. Needs no rows to give a usable model.
+    """
+    folder = work_dir(docs.sparkSession, "backoff_model")
+    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                        F.when(F.col("held_out"), 0).when(~F.col("held_out"), 1).otherwise(0).alias("weight"))
+    counts = texts.mapInArrow(_count, "size int, key long, before long, lower long, n long").groupBy(
+        "size", "key", "before", "lower").agg(F.sum("n").alias("n"))
+    counts.write.partitionBy("size").parquet(f"{folder}/counts")
+    counts = docs.sparkSession.read.schema("key long, before long, lower long, n long, size int").parquet(
+        f"{folder}/counts")
+    words = counts.where("size = 1").select("key", "n")
+    total = words.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
+    tokens, distinct = total["n"] or 0, total["v"]
+
+    shorter = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("p"))
+    for size in range(2, ORDER + 1):
+        own = counts.where(F.col("size") == size)
+        few = own.where(F.col("n").between(1, MAX_DISCOUNTED + 1)).groupBy("n").count().collect()
+        kept = F.lit(1.0)
+        for r, d in enumerate(discounts({row["n"]: row["count"] for row in few}), 1):
+            kept = F.when(F.col("n") == r, F.lit(d)).otherwise(kept)
+        placed = _stored(own.join(shorter.select(F.col("key").alias("lower"), F.col("p").alias("own")), "lower").select(
+            "key", "before", "n", (kept * F.col("n")).alias("kept"), "own"), f"{folder}/placed={size}")
+        # One more observation in each context leaves something for words not seen there.
+        contexts = placed.groupBy("before").agg(
+            (F.sum("n") + 1).alias("total"), F.sum("kept").alias("sure"),
+            F.sum(F.when(F.col("n") > 0, F.col("own")).otherwise(0.0)).alias("seen")).select(
+            "before", "total", ((1 - F.col("sure") / F.col("total")) / F.greatest(
+                1 - F.col("seen"), F.lit(1e-12))).alias("alpha"))
+        shorter = _stored(placed.join(contexts, "before").select("key", "n", F.when(
+            F.col("n") > 0, F.col("kept") / F.col("total")).otherwise(F.col("alpha") * F.col("own")).alias("p")),
+            f"{folder}/runs={size}")
+    return BackoffModel(words, shorter, tokens, distinct)
 
 
 @dataclass
 class _Frequent:
-    """What is broadcast: frequent words, and frequent pairs in key order with their log-probability."""
-
-    vocabulary: Vocabulary
-    pairs: np.ndarray
-    log_p: np.ndarray
-
-    def look_up(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """Words, their numbers, pairs, each pair's place among the frequent ones, and whether it is one."""
-        words = word_keys(text)
-        numbers = self.vocabulary.numbers(words)
-        pairs = pairs_of(numbers)
-        if not len(self.pairs):
-            return words, numbers, pairs, np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return words, numbers, pairs, at, self.pairs[at] == pairs
+    """What is broadcast: frequent words and runs in key order, with their value in the sums."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A text's words and longest runs, each one's place among the frequent ones, and whether it is one."""
+        runs = runs_of(text)
+        keys = np.concatenate([runs[0][ORDER - 1:], runs[-1][ORDER - 1:]])
+        if not len(self.keys):
+            return keys, np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return keys, at, self.keys[at] == keys
 
     def sums(self, text: bytes) -> dict:
-        """What frequent words and pairs add to a text's scores, and how many keys the tables must answer."""
-        words, numbers, pairs, at, known = self.look_up(text)
-        own = numbers[numbers >= 2] - 2
-        return {"n_tokens": len(pairs), "n_frequent": len(own),
-                "n_asked": len(words) - len(own) + int((~known).sum()),
-                "log_counts": float(np.log10(self.vocabulary.counts[own] + 1.0).sum()),
-                "log_p": float(self.log_p[at[known]].sum())}
+        """What frequent words and runs add to a text's scores, and how many keys the tables must answer."""
+        keys, at, known = self.look_up(text)
+        word = keys < 0
+        return {"n_tokens": len(keys) // 2, "n_known": int((known & word).sum()), "n_asked": int((~known).sum()),
+                "log_counts": float(self.values[at[known & word]].sum()),
+                "log_p": float(self.values[at[known & ~word]].sum())}
 
     def asked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rare words and other pairs of each text, with the times they occur."""
+        """The other words and runs of each text, with the times they occur."""
         for batch in batches:
             rows, keys, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for row, text in zip(batch["row"].to_pylist(), batch["text"]):
-                words, numbers, pairs, _, known = self.look_up(text.as_py())
-                key, n = np.unique(np.concatenate([words[numbers == RARE], pairs[~known]]), return_counts=True)
+                found, _, known = self.look_up(text.as_py())
+                key, n = np.unique(found[~known], return_counts=True)
                 rows.append(np.full(len(key), row))
                 keys.append(key)
                 times.append(n)
@@ -184,56 +186,41 @@ class _Frequent:
 
 
 def score_texts(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text, other columns) with n_tokens, n_known, base_score and score.
+    """Rows of ``docs`` (doc_id, text, other columns), which ``model`` was made for, with their scores.
 
     ``score`` is the log10 probability of the whole text and its end;
     ``base_score`` that of single words with one added to each count. A null text counts as empty.
     """
-    often = model.pairs.where(F.col("n") >= F.lit(FREQUENT) * model.tokens).select("key", "log_p").toArrow().sort_by(
-        "key")  # at most 1 / FREQUENT rows
-    shared = docs.sparkSession.sparkContext.broadcast(
-        _Frequent(model.vocabulary, often["key"].to_numpy(), often["log_p"].to_numpy()))
+    tables = model.words.select("key", "n", F.log10(F.col("n") + 1).alias("value")).union(
+        model.runs.select("key", "n", F.log10("p")))
+    often = tables.where(F.col("n") >= F.lit(max(1.0, FREQUENT * model.tokens))).select("key", "value").toArrow().sort_by(
+        "key")  # at most 2 / FREQUENT rows
+    shared = docs.sparkSession.sparkContext.broadcast(_Frequent(often["key"].to_numpy(), often["value"].to_numpy()))
     row = F.xxhash64("doc_id", "text")
     sure = docs.select("*", row.alias("row"), per_text(SUMS, lambda: shared.value.sums)(docs["text"]).alias("sure"))
     asked = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
         lambda batches: shared.value.asked(batches), "row long, key long, times int")
 
-    tables = model.words.select("key", F.log10(F.col("n") + 1).alias("value")).union(model.pairs.select("key", "log_p"))
     is_word, times = F.col("key") < 0, F.col("times")
-    answered = asked.join(tables, "key", "left").groupBy(
-        "row", F.when(F.col("value").isNull() & ~is_word, F.col("key")).alias("unseen")).agg(
-        F.sum(times).alias("times"), F.sum(F.when(is_word, times).otherwise(0)).alias("n_rare"),
-        F.sum(F.when(is_word & F.col("value").isNotNull(), times).otherwise(0)).alias("n_known"),
-        F.sum(F.when(is_word, times * F.coalesce("value", F.lit(0.0))).otherwise(0.0)).alias("log_rare"),
-        F.sum(F.when(~is_word, times * F.col("value")).otherwise(0.0)).alias("log_seen"))
-    # Pairs never seen fall back to the word's own probability.
-    singles = model.singles.select("number", F.log10("p").alias("own"))
-    backed = answered.withColumn("before", F.shiftright("unseen", _SHIFT)).withColumn(
-        "number", F.col("unseen").bitwiseAND((1 << _SHIFT) - 1)).join(
-        F.broadcast(model.contexts), "before", "left").join(F.broadcast(singles), "number", "left")
-    fallen = F.when(F.col("unseen").isNotNull(), F.col("times") * (F.coalesce("log_alpha", F.lit(0.0)) + F.col("own")))
-    rest = backed.groupBy("row").agg(
-        F.sum("times").alias("found"), F.sum("n_rare").alias("n_rare"), F.sum("n_known").alias("n_known"),
-        F.sum("log_rare").alias("log_rare"),
-        (F.sum("log_seen") + F.sum(F.coalesce(fallen, F.lit(0.0)))).alias("log_pairs"))
+    rest = asked.join(tables, "key").groupBy("row").agg(
+        F.sum(times).alias("found"), F.sum(F.when(is_word & (F.col("n") > 0), times).otherwise(0)).alias("n_known"),
+        F.sum(F.when(is_word, times * F.col("value")).otherwise(0.0)).alias("log_counts"),
+        F.sum(F.when(~is_word, times * F.col("value")).otherwise(0.0)).alias("log_p"))
 
     # Equal rows were answered together, so each takes its share.
-    own = lambda name: F.coalesce(F.col(name) * F.col("sure.n_asked") / F.col("found"), F.lit(0.0))
-    ends = model.tokens - model.rare_tokens - int(model.vocabulary.counts.sum())
-    n_known = F.col("sure.n_frequent") + F.round(own("n_known")).cast("long") + (1 if ends else 0)
-    base = F.col("sure.log_counts") + own("log_rare") + float(np.log10(ends + 1)) - F.col("sure.n_tokens") * float(
+    own = lambda name: F.coalesce(F.col(f"rest.{name}") * F.col("sure.n_asked") / F.col("found"), F.lit(0.0))
+    base = F.col("sure.log_counts") + own("log_counts") - F.col("sure.n_tokens") * float(
         np.log10(model.tokens + model.distinct + 1))
-    score = F.col("sure.log_p") + own("log_pairs") + own("log_rare") - own("n_rare") * float(
-        np.log10(model.rare_tokens + model.rare_distinct + 1))
-    return sure.join(rest, "row", "left").select(
+    return sure.join(rest.alias("rest"), "row", "left").select(
         *(sure[c] for c in docs.columns if c != "text"), F.col("sure.n_tokens").alias("n_tokens"),
-        n_known.alias("n_known"), base.alias("base_score"), score.alias("score"))
+        (F.col("sure.n_known") + F.round(own("n_known")).cast("long")).alias("n_known"),
+        base.alias("base_score"), (F.col("sure.log_p") + own("log_p")).alias("score"))
 
 
 def language_model_report(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) with a model of the rows not ``held_out``."""
     marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model = train(marked.where("NOT held_out"))
+    model = train(marked)
     return score_texts(marked, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

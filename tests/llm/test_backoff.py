@@ -16,45 +16,42 @@ def tokens(text):
     return [*SPACED.findall((text or "").translate(UPPER)), None]
 
 
-def katz(texts, frequent):
+def katz(texts):
     """log10 probability of a text under the same definition, one token at a time."""
     words = Counter(w for t in texts for w in tokens(t))
-    total = sum(words.values())
-    often = {w for w, n in words.items() if w is not None and n >= frequent * total}
-    rare = {w: n for w, n in words.items() if w is not None and w not in often}
-    cls = lambda w: w if w is None or w in often else "RARE"
-    pairs = Counter()
-    for t in texts:
-        line = [None, *map(cls, tokens(t))]
-        pairs.update(zip(line, line[1:]))
-    d = backoff.discounts(Counter(pairs.values()))
-    kept = {p: n * (d[n - 1] if n <= len(d) else 1) for p, n in pairs.items()}
-    own = {w: words[w] / (total + 1) for w in [None, *often]} | {"RARE": (sum(rare.values()) + 1) / (total + 1)}
-
-    after = {}
-    for before, word in pairs:
-        after.setdefault(before, []).append(word)
-    size = {b: sum(pairs[b, x] for x in seen) + 1 for b, seen in after.items()}
-    alpha = {b: (1 - sum(kept[b, x] for x in seen) / size[b]) / max(1e-12, 1 - sum(own[x] for x in seen))
-             for b, seen in after.items()}
+    total, order = sum(words.values()), backoff.ORDER
+    framed = lambda t: [None] * (order - 1) + tokens(t)
+    levels = {}
+    for k in range(2, order + 1):
+        runs = Counter(tuple(line[i - k + 1:i + 1]) for line in map(framed, texts) for i in range(order - 1, len(line)))
+        d = backoff.discounts(Counter(runs.values()))
+        after = {}
+        for run, n in runs.items():
+            after.setdefault(run[:-1], {})[run[-1]] = n * (d[n - 1] if n <= len(d) else 1)
+        size = Counter()
+        for run, n in runs.items():
+            size[run[:-1]] += n
+        levels[k] = after, size
+    alphas = {}
 
     def p(word, before):
-        if (before, word) in pairs:
-            return kept[before, word] / size[before]
-        return alpha.get(before, 1) * own[word]
-
-    for before in [*own][:20]:  # a context's probabilities add up to one unless it has seen all words
-        if len(after.get(before, [])) < len(own):
-            assert sum(p(w, before) for w in own) == pytest.approx(1)
+        if not before:
+            return (words[word] + 1) / (total + len(words) + 1)
+        after, size = levels[len(before) + 1]
+        seen = after.get(before, {})
+        if word in seen:
+            return seen[word] / (size[before] + 1)
+        if before not in alphas:
+            alphas[before] = (1 - sum(seen.values()) / (size[before] + 1)) / max(
+                1e-12, 1 - sum(p(w, before[1:]) for w in seen))
+        return alphas[before] * p(word, before[1:])
+
+    for before in [*levels[order][0]][:20]:  # a context's probabilities add up to one, with a word never seen
+        assert sum(p(w, before) for w in [*words, "never seen"]) == pytest.approx(1)
 
     def score(text):
-        result, before = 0.0, None
-        for w in tokens(text):
-            result += math.log10(p(cls(w), before))
-            if cls(w) == "RARE":
-                result += math.log10((rare.get(w, 0) + 1) / (sum(rare.values()) + len(rare) + 1))
-            before = cls(w)
-        return result
+        line = framed(text)
+        return sum(math.log10(p(line[i], tuple(line[i - order + 1:i]))) for i in range(order - 1, len(line)))
     return words, total, score
 
 
@@ -65,7 +62,7 @@ def test_scores(spark, tiny, odd_docs, monkeypatch, frequent):
         spark.read.parquet(f"{tiny}/documents.parquet").selectExpr("doc_id + 1000 AS doc_id", "text").where(
             "doc_id < 1040"))
     rows = docs.collect()
-    words, total, score = katz([r.text for r in rows if r.doc_id % 7 != 2], frequent)
+    words, total, score = katz([r.text for r in rows if r.doc_id % 7 != 2])
     expected = {r.doc_id: r.text for r in rows}
     report = backoff.language_model_report(docs, docs.doc_id % 7 == 2).collect()
     assert len(report) == len(rows)
@@ -83,6 +80,15 @@ def test_held_out_texts_are_less_surprising_than_to_single_words(spark, sf001):
     assert better
 
 
+def test_rare_words_keep_their_contexts(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "FREQUENT", 0.2)
+    lines = ["amber heron sings", "cobalt otter swims", "amber heron sings", "cobalt otter swims"]
+    asked = ["amber heron sings", "amber heron swims"]
+    docs = spark.createDataFrame([*enumerate(lines + asked)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in backoff.language_model_report(docs, docs.doc_id >= 4).collect()}
+    assert score[4] > score[5] + 0.3
+
+
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert backoff.language_model_report(no_docs, no_docs.doc_id > 0).collect() == []
     report = backoff.language_model_report(odd_docs, odd_docs.doc_id >= 0).collect()
