@@ -24,6 +24,29 @@ This software is provided by the copyright holders and contributors "as is" and
 warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
 particular purpose are disclaimed."""
 
+_BSD_CLAUSES = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution."""
+
+_BSD_NAMES = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+
+
+def _gnu(name: str, version: str) -> str:
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"General Public License as published by the Free Software Foundation, either version {version} of the "
+            "License, or (at your option) any later version.")
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
 NOTICES = {
     "mit": [
         "Released under the MIT License.",
@@ -55,21 +78,16 @@ NOTICES = {
         "General Public License as published by the Free Software Foundation; either version 2 of the "
         "License, or (at your option) any later version.",
     ],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "cc-by": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met: Redistributions of source code must retain the "
-        "above copyright notice, this list of conditions and the following disclaimer. Redistributions in "
-        "binary form must reproduce the above copyright notice, this list of conditions and the following "
-        "disclaimer in the documentation and/or other materials provided with the distribution."
-        + _BSD_DISCLAIMER,
-    ],
+    "lgpl-3": [_gnu("Lesser", "3")],
+    "lgpl-2.1": [_gnu("Lesser", "2.1")],
+    "agpl-3": [_gnu("Affero", "3")],
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-sa": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "bsd": [_BSD_CLAUSES + _BSD_DISCLAIMER, _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "

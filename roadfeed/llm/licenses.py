@@ -4,7 +4,8 @@ One automaton holds every word sequence of every notice. A text is streamed
 through it once, which gives at each word the longest run ending there that
 some notice contains (the matching statistics). Runs that cannot be extended
 are placed back on their notices, runs that keep the notice's order are
-chained into spans, and a span covering enough of a notice labels the text.
+chained into spans, and a span covering enough of a notice labels the text,
+unless another notice accounts for more of the same words.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ class LicenseAutomaton:
     """A generalised suffix automaton of notices and phrases, in words.
 
     ``min_run`` is the shortest run of words kept as evidence, ``min_coverage``
-    the share of a notice's words that a span must cover to label a text, and
-    ``max_gap`` the number of foreign words allowed between two runs of a span.
+    the share of a notice's words that a span must cover to label a text. Between
+    two runs of a span, ``max_gap`` foreign words are allowed, or as many as the
+    notice has if that is more, so that an added clause does not break it.
     """
 
     def __init__(self, notices: dict[str, list[str]], phrases: dict[str, str],
@@ -134,36 +136,55 @@ class LicenseAutomaton:
             runs.append((len(words) - length, length, state))
         return runs, said
 
-    def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains runs that follow each other in a text and in a notice: (label, start, stop, coverage)."""
+    def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, float, list[tuple[int, int]]]]:
+        """Chains runs that follow each other in a text and in a notice: (label, coverage, covered word ranges)."""
         found = []
-        open_chains: dict[int, list[int]] = {}  # notice -> start, stop, words covered, place in the notice
+        open_chains: dict[int, tuple[int, list[tuple[int, int]], int]] = {}  # words covered, ranges, place in the notice
         for start, length, state in runs:
             for notice, end in self.states[state].ends.items():
                 at, chain = end + 1 - length, open_chains.get(notice)
                 if chain:
-                    over = max(chain[1] - start, chain[3] - at, 0)
-                    if over < length and at + length > chain[3] and start - chain[1] <= self.max_gap:
-                        chain[1:] = [start + length, chain[2] + length - over, at + length]
+                    covered, ranges, place = chain
+                    stop = ranges[-1][1]
+                    over = max(stop - start, place - at, 0)
+                    # A chain that would cost the run more words than it has is better left.
+                    if over < length and over <= covered and at + length > place and start - stop <= max(
+                            self.max_gap, len(self.notices[notice][1])):
+                        ranges.append((max(start, stop), start + length))
+                        open_chains[notice] = covered + length - over, ranges, at + length
                         continue
-                    found.append((notice, *chain[:3]))
-                open_chains[notice] = [start, start + length, length, at + length]
-        found += [(notice, *chain[:3]) for notice, chain in open_chains.items()]
-        return sorted((self.notices[n][0], start, stop, min(1.0, covered / len(self.notices[n][1])))
-                      for n, start, stop, covered in found)
+                    found.append((notice, *chain[:2]))
+                open_chains[notice] = length, [(start, start + length)], at + length
+        found += [(notice, *chain[:2]) for notice, chain in open_chains.items()]
+        return [(self.notices[n][0], min(1.0, covered / len(self.notices[n][1])), ranges)
+                for n, covered, ranges in found]
+
+    def best(self, spans: list[tuple[str, float, list[tuple[int, int]]]]) -> list[tuple[str, int, int, float]]:
+        """Spans that cover enough of a notice, as (label, start, stop, coverage).
+
+        Notices share wording, so a span goes if most of its words belong to one that covers more.
+        """
+        kept, taken = [], set()
+        enough = [(label, coverage, ranges, {i for r in ranges for i in range(*r)})
+                  for label, coverage, ranges in spans if coverage >= self.min_coverage]
+        for label, coverage, ranges, words in sorted(enough, key=lambda s: (-len(s[3]), -s[1], s[0], s[2])):
+            if 2 * len(words & taken) <= len(words):
+                kept.append((label, ranges[0][0], ranges[-1][1], coverage))
+                taken |= words
+        return sorted(kept)
 
     def scan(self, text: bytes) -> dict:
         """What the text says about licences, as one record of ``FOUND``."""
         words = alnum_words(text)
         runs, said = self.runs(words)
         spans = self.spans(runs) if runs else []
-        kept = [s for s in spans if s[3] >= self.min_coverage]
+        kept = self.best(spans)
         by_phrase = sorted({label for _, label in said})
         starts = [start for start, _ in said]
         return {"n_words": len(words), "n_phrases": len(said),
                 "first_word": min(starts, default=None), "last_word": max(starts, default=None),
                 "phrase_labels": by_phrase, "labels": sorted({*by_phrase, *(s[0] for s in kept)}),
-                "score": 1.0 if said else max((s[3] for s in spans), default=0.0),
+                "score": 1.0 if said else max((s[1] for s in spans), default=0.0),
                 "spans": [dict(zip(("label", "start", "stop", "coverage"), s)) for s in kept]}
 
 

@@ -59,6 +59,22 @@ def test_license_notices_are_found_and_plain_text_is_not():
     assert automaton.scan(b"You may use the software for any purpose and tell others.")["labels"] == []
 
 
+def test_license_variants_get_their_own_label_only():
+    automaton = licenses.default_automaton()
+    for label, texts in NOTICES.items():
+        for text in texts:
+            assert {s["label"] for s in automaton.scan(text.encode())["spans"]} == {label}
+    share_alike = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    assert automaton.scan(share_alike.encode())["labels"] == ["cc-by-sa"]
+    # The clause on names, and one made up for the test that no notice has.
+    for clause in ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                   "promote products derived from this software without specific prior written permission. ",
+                   " ".join(f"clause{i}" for i in range(40)) + " "):
+        at = NOTICES["bsd"][0].index("This software is provided")
+        text = NOTICES["bsd"][0][:at] + clause + NOTICES["bsd"][0][at:]
+        assert automaton.scan(text.encode())["labels"] == ["bsd"]
+
+
 def test_matching_statistics_are_the_longest_runs():
     notices = {"x": ["a b c d a b e", "b c d f"], "y": ["c d a b c"]}
     automaton = licenses.LicenseAutomaton(notices, {"c d": "p"}, min_run=1)
