@@ -4,6 +4,8 @@
 rules, near-duplicate removal and decontamination against ``benchmark``; what
 is left is encoded. Every stage is written as Parquet under the folder named
 by ``spark.checkpoint.dir`` and read again, so a lost executor costs at most one stage.
+The first stage gives each row a ``row_id``, by which later ones drop rows: a ``doc_id`` can
+be missing or repeated.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter and those whose language stays open."""
     found = detect_language(docs, docs["text"], train(docs))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    known = docs.where((found["lang"] != UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    return known.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +37,26 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(passes(docs["text"], order_rules(docs)))
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row's own id in place of the document's."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not in ``rejected``, which comes from ``_by_row``."""
+    return docs.join(rejected.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicates(docs, size=5, percent=80).where("NOT kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+    copies = near_duplicates(_by_row(docs), size=5, percent=80).where("NOT kept")
+    return _without(docs, copies)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that share a twentieth of their words or more with benchmark windows."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = contamination(docs, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("leaked"))
-    return docs.join(leaks, docs["doc_id"] == F.col("leaked"), "left_anti")
+    return _without(docs, contamination(_by_row(docs), benchmark).where(is_contaminated()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
