@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from roadfeed.llm.backoff import language_model_report
 from roadfeed.llm.bpe import encoding_report
 from roadfeed.llm.decontaminate import contamination_report
+from roadfeed.llm.infilling import infilling_report
 from roadfeed.llm.language import language_report
 from roadfeed.llm.licenses import license_report
+from roadfeed.llm.line_quality import line_quality_report
 from roadfeed.llm.near_duplicates import near_duplicates
 from roadfeed.llm.prefix_counts import token_count_report
 from roadfeed.llm.quality import quality_report
+from roadfeed.llm.resampling import resampling_report
 from roadfeed.llm.sharding import shard_report
 
 
@@ -22,9 +25,9 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def _fold(of: int) -> Column:
+def _fold(of: int, rest: int = 2) -> Column:
     """Documents set aside from learning: one in ``of``, by a checksum of the id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == 2
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == rest
 
 
 def find_document_licenses(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +74,18 @@ def judge_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes."""
     return shard_report(_documents(spark, root))
+
+
+def rate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from 0 to 1, learned from four fifths of the labels."""
+    return line_quality_report(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"), _fold(5, 0))
+
+
+def make_infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, restored from its output."""
+    return infilling_report(_documents(spark, root))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling_report(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
