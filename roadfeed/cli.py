@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadfeed.plans import approx, current, history, jobs, messages, snapshots, spatial, streams
+from roadfeed.plans import approx, current, events, history, jobs, messages, snapshots, spatial, streams, summaries
 
 JOBS = {
     "congestion_by_city": current.congestion_by_city,
@@ -49,6 +49,15 @@ JOBS = {
     "approx_delay_quantiles_by_city": approx.approx_delay_quantiles_by_city,
     "approx_frequent_cities": approx.approx_frequent_cities,
     "incident_hotspots": spatial.incident_hotspots,
+    "merge_duplicate_reports": events.merge_duplicate_reports,
+    "jams_after_incidents": events.jams_after_incidents,
+    "incident_state_at_jam": events.incident_state_at_jam,
+    "streets_jammed_together": events.streets_jammed_together,
+    "jam_spread_order": events.jam_spread_order,
+    "delay_by_any_period": summaries.delay_by_any_period,
+    "unusual_congestion_hours": summaries.unusual_congestion_hours,
+    "incident_totals_all_levels": summaries.incident_totals_all_levels,
+    "jammed_road_map": spatial.jammed_road_map,
     "region_catalog": snapshots.region_catalog,
     "tag_region": snapshots.tag_region,
     "snapshot_rejects": snapshots.snapshot_rejects,
@@ -86,6 +95,7 @@ JOBS = {
     "streaming_incident_counts_by_type": streams.streaming_incident_counts_by_type,
     "streaming_dedup_messages": streams.streaming_dedup_messages,
     "streaming_last_fetch_per_region": streams.streaming_last_fetch_per_region,
+    "streaming_cleared_jams": streams.streaming_cleared_jams,
 }
 
 

@@ -42,13 +42,19 @@ def previous_value(df: DataFrame, key: str, order: str, width: int, name: str =
 
 def running_sum(df: DataFrame, key: str, order: str, value: Column, width: int, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` up to and including each row, per key in ``order``."""
-    b = _bucketed(df, key, order, width).withColumn("_value", value.cast("long"))
+    return running_sums(df, key, order, {name: value}, width)
+
+
+def running_sums(df: DataFrame, key: str, order: str, values: dict[str, Column], width: int) -> DataFrame:
+    """Add, per entry of ``values``, its sum up to and including each row, per key in ``order``."""
+    b = _bucketed(df, key, order, width).select("*", *(v.cast("long").alias(f"_value_{n}") for n, v in values.items()))
     inner = Window.partitionBy(key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    base = b.groupBy(key, _B).agg(F.sum("_value").alias("_all")) \
-        .withColumn("_base", F.coalesce(F.sum("_all").over(before), F.lit(0))).drop("_all")
-    out = b.withColumn("_in", F.sum("_value").over(inner)).join(base, [key, _B])
-    return out.withColumn(name, F.col("_base") + F.col("_in")).drop("_value", "_in", "_base", _B)
+    base = b.groupBy(key, _B).agg(*(F.sum(f"_value_{n}").alias(f"_all_{n}") for n in values)).select(
+        key, _B, *(F.coalesce(F.sum(f"_all_{n}").over(before), F.lit(0)).alias(f"_base_{n}") for n in values))
+    out = b.select("*", *(F.sum(f"_value_{n}").over(inner).alias(f"_in_{n}") for n in values)).join(base, [key, _B])
+    return out.select(*(df[c] for c in df.columns if c not in values), *(
+        (F.col(f"_base_{n}") + F.col(f"_in_{n}")).alias(n) for n in values))
 
 
 def max_before(df: DataFrame, key: str, order: list[str], bucket_of: str, value: str, width: int,

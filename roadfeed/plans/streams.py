@@ -14,6 +14,7 @@ from roadfeed.sinks import audit
 from roadfeed.sources import catalog
 from roadfeed.sources.tables import read_table, read_topics, table_path, read_snapshots
 from roadfeed.streaming import aggregates, ingest, pipeline
+from roadfeed.streaming.cleared import ClearedJams
 from roadfeed.streaming.microbatch import await_all
 
 
@@ -106,3 +107,10 @@ def streaming_last_fetch_per_region(spark: SparkSession, root: str) -> DataFrame
                             "roadfeed_last_fetch_per_region", available_now=True)
     return aggregates.read_latest(spark, f"{out}/result").select(
         "url", "region", "snapshots", "last_fetch")
+
+
+def streaming_cleared_jams(spark: SparkSession, root: str) -> DataFrame:
+    """Jams that no message has arrived about for ten minutes, reported as the topic is consumed."""
+    cleared = ClearedJams(spark, work_dir(spark, "streaming_cleared_jams"))
+    cleared.run(_message_stream(spark, root, ("jams",)), available_now=True)
+    return cleared.read()

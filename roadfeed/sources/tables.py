@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadfeed import schemas
 
@@ -66,6 +67,17 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False,
     return reader.parquet(stream_path(path))
 
 
+def read_body_files(spark: SparkSession, path: str) -> DataFrame:
+    """Feed responses saved as one file each: ``body``, the file's whole text, and its ``folder`` and ``file`` name.
+
+    Small files are read together, many to a task.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    return text.select(F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file"),
+                       F.col("value").alias("body"))
+
+
 def read_topics(spark: SparkSession, source: dict, topics: tuple[str, ...] = schemas.RECORD_TOPICS,
                 streaming: bool = True, starting: str = "earliest",
                 fail_on_data_loss: bool = False, max_per_trigger: int | None = None) -> DataFrame:
