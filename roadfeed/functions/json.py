@@ -142,24 +142,55 @@ def lenient_record(text: Column | str, schema: T.StructType,
     return F.from_json(_col(text), schema)
 
 
+def _last_values(text: Column, flagged: Column, names: list[str]) -> Column:
+    """The last value of each named field as a variant, read leniently; null unless ``flagged``."""
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    return F.when(flagged, F.from_json(text, schema))
+
+
+def _checked(schema: T.StructType) -> list[str]:
+    """Fields that not every value fits."""
+    return [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+
+
 def lenient_fields(text: Column | str, schema: T.StructType) -> dict[str, Column]:
     """The fields of :func:`lenient_record`, where a repeated name has its last value.
 
     The lenient reader passes over a value of the wrong kind and so keeps an
     earlier one. It flags such a record, and only flagged records are read
-    again, to see whether the last value has the right kind.
+    again, for the last value of each field.
     """
     rec = lenient_record(text, schema, flag_column=True)
-    checked = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
-    last = F.when(rec[CORRUPT_COLUMN].isNotNull(), object_fields(F.try_parse_json(_col(text)), checked))
-
-    def fits(f: T.StructField) -> Column:
-        if isinstance(f.dataType, T.StructType):
-            return object_fields(last[f.name], f.dataType.fieldNames()).isNotNull()
-        return typed(last[f.name], f.dataType).isNotNull()
-
-    return {f.name: F.when(last.isNull() | fits(f), rec[f.name]) if f.name in checked else rec[f.name]
-            for f in schema.fields}
+    last = _last_values(_col(text), rec[CORRUPT_COLUMN].isNotNull(), _checked(schema))
+
+    def read(value: Column, dtype: T.DataType) -> Column:
+        if not isinstance(dtype, T.StructType):
+            return typed(value, dtype)
+        inner = object_fields(value, dtype.fieldNames())
+        return F.when(inner.isNotNull(), F.struct(*(read(inner[f.name], f.dataType).alias(f.name) for f in dtype.fields)))
+
+    return {f.name: F.when(last.isNull(), rec[f.name]).otherwise(read(last[f.name], f.dataType))
+            if f.name in _checked(schema) else rec[f.name] for f in schema.fields}
+
+
+def has_misfit(text: Column | str, flagged: Column, schema: T.StructType) -> Column:
+    """True when the last value of some field is neither null nor of the field's kind, in a ``flagged`` record."""
+    last = _last_values(_col(text), flagged, _checked(schema))
+
+    def misfit(value: Column, dtype: T.DataType) -> Column:
+        if isinstance(dtype, T.StructType):
+            inner = object_fields(value, dtype.fieldNames())
+            found = inner.isNull()
+            for f in dtype.fields:
+                found = found | misfit(inner[f.name], f.dataType)
+        else:
+            found = typed(value, dtype).isNull()
+        return ~is_json_null(value) & found
+
+    found = F.lit(False)
+    for name in _checked(schema):
+        found = found | misfit(last[name], schema[name].dataType)
+    return F.coalesce(last.isNotNull() & found, F.lit(False))
 
 
 def readable_object(text: Column | str) -> Column:

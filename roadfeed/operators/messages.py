@@ -32,12 +32,6 @@ def route_by_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic))
 
 
-def message_text(messages: DataFrame) -> DataFrame:
-    """The value as UTF-8 text beside the topic and the arrival position."""
-    return messages.select("topic", "partition", "offset",
-                           J.binary_text("value").alias("value"))
-
-
 def _finite(c: Column) -> Column:
     """Null out NaN and infinities, which no JSON number produces."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
@@ -92,11 +86,6 @@ def decode_topic(messages: DataFrame, topic: str, keep: list[str] = MESSAGE_KEY_
     return decode_jams(routed, keep)
 
 
-def record_id(value_text: Column) -> Column:
-    """The ``id`` field of a leniently read value as text (numbers give digits)."""
-    return J.lenient_record(value_text, T.StructType([T.StructField("id", T.StringType())]))["id"]
-
-
 def with_id_probe(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_readable`` (one JSON object under the lenient reader) and
     ``_rid`` (its ``id`` as text) from a single parse of each value."""
@@ -113,8 +102,8 @@ def with_failure_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``: why a record message cannot be fully decoded, or null.
 
     ``no_value`` for a null or empty value, ``not_object`` when it is not one
-    JSON object under the lenient reader, ``bad_field`` when a known field
-    holds a non-null value of the wrong kind. Each value is parsed once with
+    JSON object under the lenient reader, ``bad_field`` when the last value
+    of a known field is neither null nor of the right kind. Each value is parsed once with
     its topic's schema. Only when that parse is flagged and left every field
     null (an unreadable value, or an object whose only known fields are all
     bad) does a second, one-field parse decide whether it was an object.
@@ -146,8 +135,10 @@ def with_failure_reason(messages: DataFrame) -> DataFrame:
     loc = F.col("_inc.location")
     non_finite = F.isnan(loc["longitude"]) | F.isnan(loc["latitude"]) | \
         (F.abs(loc["longitude"]) == float("inf")) | (F.abs(loc["latitude"]) == float("inf"))
+    misfit = F.when(is_inc, J.has_misfit(text, corrupt, schemas.INCIDENT_SCHEMA)).otherwise(
+        J.has_misfit(text, corrupt, schemas.JAM_SCHEMA))
     no_value = F.col("value").isNull() | (F.octet_length("value") == 0)
     reason = (F.when(no_value, F.lit("no_value"))
               .when(~readable, F.lit("not_object"))
-              .when(corrupt | F.coalesce(is_inc & non_finite, F.lit(False)), F.lit("bad_field")))
+              .when(corrupt & misfit | F.coalesce(is_inc & non_finite, F.lit(False)), F.lit("bad_field")))
     return parsed.withColumn("reason", reason).drop("_inc", "_jam")

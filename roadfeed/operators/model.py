@@ -45,13 +45,18 @@ def delay_pipeline(reg_param: float = 0.0) -> Pipeline:
 
 def fit_and_predict(current: DataFrame, held_out) -> DataFrame:
     """Train on current jams that are not held out and have a known delay,
-    then predict a non-negative delay for every current jam with all features."""
+    then predict a non-negative delay for every current jam with all features.
+
+    With no jam to learn from, every delay is estimated as 0.
+    """
     # Fitting passes over the rows several times (indexing, the solver);
     # a checkpoint under the shared folder computes current state once.
     checkpoint_root(current.sparkSession)
     feats = with_features(current).checkpoint()
     train = feats.where(~held_out & F.col("delay").isNotNull() & (F.col("delay") >= 0)) \
         .withColumn("label", F.col("delay").cast("double"))
+    if train.isEmpty():
+        return feats.select("id", F.lit(0.0).alias("predicted_delay"))
     model = delay_pipeline().fit(train)
     scored = model.transform(feats)
     return scored.select("id", F.greatest(F.coalesce(F.col("prediction"), F.lit(0.0)),

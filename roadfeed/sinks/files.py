@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,53 +53,97 @@ def read_stamped(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def _remove_own(spark: SparkSession, made: set[str], replaced: list[str]) -> None:
+    """Delete those of the ``replaced`` folders that are among ``made``, the caller's own of this run."""
+    for folder in made.intersection(replaced):
+        fs.delete(spark, folder)
+        made.remove(folder)
+
+
 class HistoryTable:
     """A table of sightings that grows batch by batch and can be compacted.
 
-    :meth:`compact` folds all batches into one new folder and then points the
-    table at it in one step, so an interrupted compaction changes nothing.
-    Later batches go to a folder of their own, whatever their number. Rows
-    must be told apart by their columns (an offset does): of equal rows, which
-    a replay of a compacted batch leaves, one is kept. One writer at a time is
-    assumed.
+    :meth:`compact` folds the batches since the last time into one new part. When
+    ``PARTS`` parts of one size have gathered they are folded too, so a row is
+    rewritten a few times at most and the number of folders stays small. The table then
+    points at its new parts in one step, under names never used before: an interrupted
+    compaction changes nothing and is in nobody's way. A batch that is run again after it was
+    compacted adds nothing. Rows must be told apart by their columns (an offset does):
+    of equal rows, compaction keeps one. One writer at a time is assumed.
     """
 
+    PARTS = 8
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self._made: set[str] = set()
 
-    def _folders(self) -> tuple[str | None, str]:
-        """The compacted folder, if any, and that of the batches since."""
-        version = fs.read_text(self.spark, f"{self.path}/_version")
-        return version and f"{self.path}/compacted-{version}", f"{self.path}/batches-{version or 0}"
+    def _state(self) -> dict:
+        """Parts with their size class, the folder of later batches, and the ranges of batches folded, per query."""
+        text = fs.read_text(self.spark, f"{self.path}/_parts.json")
+        return json.loads(text) if text else {"parts": [], "batches": "batches-0", "folded": {}}
 
     def append(self, df: DataFrame, query_id: str, batch_id: int | Column) -> None:
         """Add a batch; adding it again replaces it."""
-        folder = self._folders()[1]
+        folder = f"{self.path}/{self._state()['batches']}"
         if not fs.exists(self.spark, folder):
             self._made.add(folder)
         write_batch(df, folder, query_id, batch_id)
 
+    def _later(self, state: dict) -> DataFrame | None:
+        """Batches not folded yet, with their query and number."""
+        folder = f"{self.path}/{state['batches']}"
+        if not fs.exists(self.spark, folder):
+            return None
+        df = read_stamped(self.spark, folder)
+        for query, ranges in state["folded"].items():
+            for low, high in ranges:
+                df = df.where((F.col("query_id") != query) | ~F.col("batch").between(low, high))
+        return df
+
+    def _union(self, folders: list[str], later: DataFrame | None) -> DataFrame | None:
+        frames = [self.spark.read.parquet(f"{self.path}/{f}") for f in folders]
+        frames += [] if later is None else [later.drop(*BATCH_COLUMNS)]
+        return reduce(DataFrame.unionByName, frames) if frames else None
+
     def read(self) -> DataFrame | None:
         """All rows, or None before the first batch."""
-        compacted, batches = self._folders()
-        old = self.spark.read.parquet(compacted) if compacted else None
-        new = read_batches(self.spark, batches) if fs.exists(self.spark, batches) else None
-        if old is None or new is None:
-            return new if old is None else old
-        return old.unionByName(new).distinct()
+        state = self._state()
+        return self._union([f for _, f in state["parts"]], self._later(state))
+
+    def batches_since_compaction(self) -> int:
+        return fs.count(self.spark, f"{self.path}/{self._state()['batches']}/query_id=*/batch=*")
 
     def compact(self) -> None:
-        """Fold all batches into few files; folders that this object made and that are replaced are removed."""
-        replaced, rows, version = self._folders(), self.read(), uuid.uuid4().hex
-        if rows is None or not fs.exists(self.spark, replaced[1]):
+        """Fold all later batches into a part; replaced folders that this object made are removed."""
+        state = self._state()
+        later = self._later(state)
+        if later is None:
             return
-        folder = f"{self.path}/compacted-{version}"
-        rows.distinct().write.parquet(folder)
-        fs.write_text(self.spark, f"{self.path}/_version", version)
-        for old in self._made.intersection(replaced):
-            fs.delete(self.spark, old)
-        self._made = {folder}
+        size, replaced = 0, []
+        while len(same := [f for s, f in state["parts"] if s == size]) >= self.PARTS - 1:
+            replaced, size = replaced + same, size + 1
+        name = uuid.uuid4().hex
+        self._union(replaced, later).distinct().write.parquet(f"{self.path}/part-{name}")
+        folded = {q: [tuple(r) for r in ranges] for q, ranges in state["folded"].items()}
+        for row in later.select(*BATCH_COLUMNS).distinct().collect():  # one row per batch since the last time
+            folded.setdefault(row["query_id"], []).append((row["batch"], row["batch"]))
+        parts = [[s, f] for s, f in state["parts"] if f not in replaced] + [[size, f"part-{name}"]]
+        fs.write_text(self.spark, f"{self.path}/_parts.json", json.dumps({
+            "parts": parts, "batches": f"batches-{name}", "folded": {q: _joined(r) for q, r in folded.items()}}))
+        _remove_own(self.spark, self._made, [f"{self.path}/{f}" for f in (*replaced, state["batches"])])
+        self._made.add(f"{self.path}/part-{name}")
+
+
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same whole numbers in as few ranges as possible."""
+    out: list[tuple[int, int]] = []
+    for low, high in sorted(ranges):
+        if out and low <= out[-1][1] + 1:
+            out[-1] = (out[-1][0], max(high, out[-1][1]))
+        else:
+            out.append((low, high))
+    return out
 
 
 class KeyedTable:
@@ -109,14 +154,16 @@ class KeyedTable:
     Because that merge is order-free, writing a batch twice, or batches in
     any grouping, gives the same table, and a late batch never rolls a key
     back. :meth:`compact` folds the partitions into a new version folder, after
-    which batches of any writer go to a new folder of their own; a version in
-    use is never overwritten.
+    which batches of any writer go to a new folder of their own. Versions have
+    names never used before, so one in use is never overwritten and an
+    interrupted compaction is in nobody's way.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id",
                  order_by: tuple = ("offset",), require_usable_key: bool = True):
         self.spark, self.path, self.key, self.order_by = spark, path.rstrip("/"), key, order_by
         self.require_usable_key = require_usable_key
+        self._made: set[str] = set()
 
     @property
     def _deltas(self) -> str:
@@ -144,7 +191,10 @@ class KeyedTable:
 
     def write_latest(self, latest: DataFrame, query_id: str, batch_id: int) -> None:
         """Write the outcome of :meth:`latest` as one partition."""
-        write_batch(latest, self._deltas, query_id, batch_id)
+        folder = self._deltas
+        if not fs.exists(self.spark, folder):
+            self._made.add(folder)
+        write_batch(latest, folder, query_id, batch_id)
 
     def mark_applied(self, batch_id: int) -> None:
         """Record that every batch up to ``batch_id`` has been applied."""
@@ -174,15 +224,16 @@ class KeyedTable:
         return int(self.progress().get("pending", 0))
 
     def compact(self) -> None:
-        """Fold everything applied so far into a new version folder."""
-        progress = self.progress()
-        current = self.read()
+        """Fold everything applied so far into a new version; replaced folders that this object made are removed."""
+        progress, current = self.progress(), self.read()
         if current is None:
             return
-        version = (progress.get("version") or 0) + 1
-        current.write.mode("errorifexists").parquet(f"{self.path}/v{version}")
+        replaced, version = [self._deltas, f"{self.path}/v{progress.get('version')}"], uuid.uuid4().hex
+        current.write.parquet(f"{self.path}/v{version}")
         progress.update(version=version, pending=0)
         self._save_progress(progress)
+        _remove_own(self.spark, self._made, replaced)
+        self._made.add(f"{self.path}/v{version}")
 
 
 def ensure_tables(spark: SparkSession, namespace: str, location: str) -> list[str]:

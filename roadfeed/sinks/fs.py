@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders a path with wildcards names."""
+    fs, p = _fs(spark, pattern)
+    return len(fs.globStatus(p) or ())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The whole text of a small file, or None when it does not exist."""
     fs, p = _fs(spark, path)

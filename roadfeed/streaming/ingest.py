@@ -19,7 +19,7 @@ from roadfeed import schemas
 from roadfeed.operators import feed, joins
 from roadfeed.sinks import connectors, files
 from roadfeed.sources.tables import read_snapshots
-from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
+from roadfeed.streaming.microbatch import Sink, await_all, fan_out, make_up, run_microbatches
 
 KEEP = ["url", "fetched_at", "region"]
 
@@ -47,13 +47,6 @@ class IngestTargets:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def messages_and_rejects(snapshots: DataFrame, primary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keyed messages and rejects from a batch of snapshots."""
-    tagged = joins.tag_region(snapshots, primary, schemas.UNKNOWN_REGION)
-    outcomes = feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP)
-    return feed.encode_messages(outcomes, KEEP), feed.rejects(outcomes, KEEP)
-
-
 def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTargets,
                    query_id: str, on_error: str = "raise"):
     """The ``foreachBatch`` callback: messages and rejects in one write, audited.
@@ -61,24 +54,27 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
     Both land in one folder partitioned by batch, outcome (``kind``) and
     topic, so each body of the batch is parsed once.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def outcomes(b: DataFrame) -> DataFrame:
-            tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION, checked=True)
-            return feed.crawl_outputs(feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP), KEEP)
+    def outcomes(b: DataFrame) -> DataFrame:
+        tagged = joins.tag_region(b, primary, schemas.UNKNOWN_REGION, checked=True)
+        return feed.crawl_outputs(feed.snapshot_outcomes(feed.parse_snapshots(tagged), KEEP), KEEP)
+
+    def sinks_of(batch_id: int) -> list[Sink]:
+        def land(df: DataFrame) -> None:
+            files.write_batch(df, targets.outputs, query_id, batch_id, partition_by=("kind", "topic"))
 
         if targets.kafka:
-            sinks = [
+            return [
                 Sink("kafka", "*", lambda b: outcomes(b).where(F.col("kind") == "message"),
                      lambda df: connectors.kafka_writer(df, targets.kafka["servers"]).save()),
-                Sink("rejects", "*", lambda b: outcomes(b).where(F.col("kind") == "reject"),
-                     lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
-                                                  partition_by=("kind", "topic"))),
+                Sink("rejects", "*", lambda b: outcomes(b).where(F.col("kind") == "reject"), land),
             ]
-        else:
-            sinks = [Sink("messages+rejects", "*", outcomes,
-                          lambda df: files.write_batch(df, targets.outputs, query_id, batch_id,
-                                                       partition_by=("kind", "topic")))]
-        fan_out(spark, batch, query_id, batch_id, sinks, targets.audit, on_error)
+        return [Sink("messages+rejects", "*", outcomes, land)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        make_up(spark, query_id, sinks_of, targets.audit)
+        fan_out(spark, batch, query_id, batch_id, sinks_of(batch_id), targets.audit, on_error)
+
+    make_up(spark, query_id, sinks_of, targets.audit)
     return handle
 
 

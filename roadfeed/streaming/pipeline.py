@@ -19,7 +19,7 @@ from roadfeed.operators import messages as M
 from roadfeed.operators import state
 from roadfeed.sinks import connectors, files
 from roadfeed.sources.tables import read_topics, spread
-from roadfeed.streaming.microbatch import Sink, await_all, fan_out, run_microbatches
+from roadfeed.streaming.microbatch import Sink, await_all, fan_out, make_up, run_microbatches
 
 STORES = ("incident_history", "jam_history", "incident_current", "jam_current")
 ARRIVAL = ("offset", "partition")
@@ -81,9 +81,15 @@ def decode_both(batch: DataFrame) -> DataFrame:
         F.when(F.col("topic") == schemas.JAM_TOPIC, record(schemas.JAM_SCHEMA)).alias("jam"))
 
 
-def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch_id: int,
-                wrap=None) -> list[Sink]:
-    """The four writes of one batch, over the output of :func:`decode_both`.
+def store_tables(spark: SparkSession, targets: StoreTargets) -> dict[str, files.HistoryTable | files.KeyedTable]:
+    """The four stores by name."""
+    return {store: files.HistoryTable(spark, targets.path(store)) if store.endswith("history")
+            else current_table(spark, targets, store) for store in STORES}
+
+
+def store_sinks(tables: dict[str, files.HistoryTable | files.KeyedTable], targets: StoreTargets, query_id: str,
+                batch_id: int, wrap=None) -> list[Sink]:
+    """The writes of one batch to ``tables`` and other stores, over the output of :func:`decode_both`.
     ``wrap`` may decorate each write function."""
     wrap = wrap or (lambda name, fn: fn)
     out = []
@@ -93,9 +99,8 @@ def store_sinks(spark: SparkSession, targets: StoreTargets, query_id: str, batch
 
         hist = f"{kind}_history"
         cur = f"{kind}_current"
-        table = current_table(spark, targets, cur)
-        out.append(Sink(hist, topic, decoded, wrap(hist, lambda df, p=targets.path(hist):
-                                                    files.HistoryTable(spark, p).append(df, query_id, batch_id))))
+        table = tables[cur]
+        out.append(Sink(hist, topic, decoded, wrap(hist, lambda df, t=tables[hist]: t.append(df, query_id, batch_id))))
         # Reduced before the write, so that the audit counts the rows written.
         out.append(Sink(cur, topic, lambda batch, t=table, d=decoded: t.latest(d(batch)), wrap(
             cur, lambda df, t=table: t.write_latest(df, query_id, batch_id))))
@@ -118,23 +123,31 @@ def topics_to_stores_handler(spark: SparkSession, targets: StoreTargets, query_i
     """The ``foreachBatch`` callback of the topics-to-stores stream.
 
     The batch is spread over the cores, decoded once and kept in memory;
-    the four sinks read that copy, so the source is read once per batch.
+    the four sinks read that copy, so the source is read once per batch. Each store is
+    compacted whenever ``compact_every`` batches have gathered in it.
     """
+    tables = store_tables(spark, targets)
+
+    def sinks_of(batch_id: int) -> list[Sink]:
+        return store_sinks(tables, targets, query_id, batch_id, wrap)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks = store_sinks(spark, targets, query_id, batch_id, wrap)
-        fan_out(spark, decode_both(spread(batch)), query_id, batch_id, sinks, targets.audit, on_error)
-        for store in ("incident_current", "jam_current"):
-            table = current_table(spark, targets, store)
-            table.mark_applied(batch_id)
+        make_up(spark, query_id, sinks_of, targets.audit)
+        fan_out(spark, decode_both(spread(batch)), query_id, batch_id, sinks_of(batch_id), targets.audit, on_error)
+        for table in tables.values():
+            if isinstance(table, files.KeyedTable):
+                table.mark_applied(batch_id)
             if compact_every and table.batches_since_compaction() >= compact_every:
                 table.compact()
+
+    make_up(spark, query_id, sinks_of, targets.audit)
     return handle
 
 
 def run_pipeline(spark: SparkSession, source: dict, targets: StoreTargets,
                  name: str = "roadfeed_topics_to_stores", available_now: bool = False,
                  max_per_trigger: int | None = None, on_error: str = "raise", wrap=None,
-                 wait: bool = True) -> StreamingQuery:
+                 wait: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Run the incident and jam flows from earliest offsets into the four stores.
 
     The query is named and its checkpoint sits at a fixed place under the
@@ -142,7 +155,7 @@ def run_pipeline(spark: SparkSession, source: dict, targets: StoreTargets,
     that failed is replayed, and its writes replace their earlier attempt.
     """
     stream = read_topics(spark, source, streaming=True, max_per_trigger=max_per_trigger)
-    handler = topics_to_stores_handler(spark, targets, name, on_error, wrap)
+    handler = topics_to_stores_handler(spark, targets, name, on_error, wrap, compact_every)
     q = run_microbatches(stream, handler, targets.checkpoint, name, available_now=available_now)
     if wait:
         await_all(spark, [q])
@@ -152,11 +165,8 @@ def run_pipeline(spark: SparkSession, source: dict, targets: StoreTargets,
 def store_counts(spark: SparkSession, targets: StoreTargets) -> DataFrame:
     """Rows per store: history rows as written, current rows after last-arrival-wins."""
     parts = []
-    for store in STORES:
-        if store.endswith("history"):
-            df = files.HistoryTable(spark, targets.path(store)).read()
-        else:
-            df = current_table(spark, targets, store).read()
+    for store, table in store_tables(spark, targets).items():
+        df = table.read()
         if df is None:
             parts.append(spark.createDataFrame([(store, 0)], "store string, rows bigint"))
             continue

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from roadfeed.functions import json as J
 from roadfeed.operators import messages as M
+from roadfeed.schemas import MESSAGE_SCHEMA
 from tests import feed_model as fm
 
 ints = st.integers(min_value=-(1 << 70), max_value=1 << 70)
@@ -67,3 +68,21 @@ def test_message_decode_matches_python(spark, cases):
     for i, (v, _s) in enumerate(cases):
         bad = v is not None and fm.as_long(v) is None
         assert reasons[i] == ("bad_field" if bad else None), payloads[i]
+
+
+def test_last_value_of_a_repeated_name_counts(spark):
+    # Made-up messages that repeat a name, with single quotes, inside location, and with other kinds of values.
+    jams = {"{'delay':5,'delay':'x'}": (None, "bad_field"), '{"delay":"x","delay":7}': (7, None),
+            '{"delay":5,"delay":null,"length":"q","length":3}': (None, None), '{"delay":5,"length":1.5} x': (5, "bad_field")}
+    places = {'{"location":{"longitude":1,"longitude":"x","latitude":2}}': ((None, 2.0), "bad_field"),
+              '{"location":{"longitude":1},"location":5}': (None, "bad_field"),
+              "{'location':{'longitude':'a','longitude':3}}": ((3.0, None), None)}
+    rows = [(topic, 0, i, None, None, bytearray(text, "utf-8")) for topic, texts in (("jams", jams), ("incidents", places))
+            for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    found = {r.offset: r.delay for r in M.decode_topic(df, "jams").collect()}
+    assert [found[i] for i in range(len(jams))] == [v for v, _ in jams.values()]
+    found = {r.offset: r.location and tuple(r.location) for r in M.decode_topic(df, "incidents").collect()}
+    assert [found[i] for i in range(len(places))] == [v for v, _ in places.values()]
+    reasons = {(r.topic, r.offset): r.reason for r in M.with_failure_reason(df).collect()}
+    assert [reasons[r[0], r[2]] for r in rows] == [why for _, why in (*jams.values(), *places.values())]

@@ -1,9 +1,12 @@
 """Odd catalogue URLs, sightings past a pole, silent batches, and writers that start again after compaction."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadfeed.cli import JOBS
 from roadfeed.functions.geo import number_param, query_param
-from roadfeed.plans import current, jobs, snapshots, spatial
+from roadfeed.plans import current, snapshots, spatial
+from roadfeed.sinks import fs
 from roadfeed.sinks.files import HistoryTable, KeyedTable
 from roadfeed.sources.tables import read_table
 
@@ -35,11 +38,27 @@ def test_box_beyond_the_pole(spark, tiny, tmp_path):
     assert [r.latitude for r in snapshots.incidents_in_region_boxes(spark, root).collect()] == [92.0]
 
 
-def test_empty_tables(spark, tiny, tmp_path):
-    root = _tables(spark, tiny, tmp_path)
-    for job in (jobs.crawl_snapshots_to_topics, spatial.incident_hotspots, current.worst_current_jams,
-                current.active_jams_at_end, jobs.current_jams_table):
-        assert job(spark, root).collect() == []
+# Jobs that say something about tables without rows.
+NEVER_EMPTY = {"incident_totals_all_levels", "region_coverage", "region_feed_volume_by_hour", "stream_topics_to_stores",
+               "backfill_snapshots_to_stores", "delivery_audit"}
+
+
+@pytest.fixture(scope="module")
+def empty_root(spark, tiny, tmp_path_factory):
+    return _tables(spark, tiny, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_empty_tables(spark, empty_root, job):
+    rows = JOBS[job](spark, empty_root).collect()
+    assert rows == [] or job in NEVER_EMPTY
+
+
+def test_delay_estimate_without_known_delays(spark, tiny, tmp_path):
+    jams = read_table(spark, tiny, "jam_log").withColumn("delay", F.lit(None).cast("long"))
+    root = _tables(spark, tiny, tmp_path, jam_log=jams, messages=read_table(spark, tiny, "messages").where("topic = 'x'"))
+    rows = current.jam_delay_estimate(spark, root).collect()
+    assert rows and all(r.predicted_delay == 0 for r in rows)
 
 
 def test_current_state_reads_only_its_columns(spark, tiny):
@@ -62,7 +81,32 @@ def test_compacted_history_keeps_every_row(spark, tmp_path):
     assert table.read().count() == 5
     table.compact()
     assert sorted(r.offset for r in table.read().collect()) == [1, 2, 3, 4, 5]
-    assert len([p for p in (tmp_path / "h").iterdir() if p.is_dir()]) == 1
+    for n in range(6, 30):
+        table.append(rows(("z", n)), "a", n + 10)
+        table.compact()
+    assert sorted(r.offset for r in table.read().collect()) == list(range(1, 30))
+    assert len([p for p in (tmp_path / "h").iterdir() if p.is_dir()]) <= 2 * HistoryTable.PARTS
+
+
+@pytest.mark.parametrize("kind", [HistoryTable, KeyedTable])
+def test_interrupted_compaction_blocks_nothing(spark, tmp_path, kind, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(list(r), "id string, offset long")
+    table = kind(spark, str(tmp_path / "t"))
+    add = table.append if kind is HistoryTable else table.merge
+    add(rows(("x", 1), ("y", 2)), "a", 0)
+
+    def stop(*_):
+        raise IOError("stopped after the rows were written")
+
+    for _ in range(2):
+        with monkeypatch.context() as m:
+            m.setattr(fs, "write_text", stop)
+            with pytest.raises(IOError):
+                table.compact()
+        assert sorted(r.offset for r in table.read().collect()) == [1, 2]
+    add(rows(("z", 3)), "a", 1)
+    table.compact()
+    assert sorted(r.offset for r in kind(spark, str(tmp_path / "t")).read().collect()) == [1, 2, 3]
 
 
 def test_hotspot_days_add_up(spark, sf001):

@@ -4,17 +4,21 @@ Inputs are the project tables re-landed by Spark as several files, so the
 file source sees several micro-batches.
 """
 
+import glob
+import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadfeed.operators import explore
-from roadfeed.plans import jobs, messages, snapshots
+from roadfeed.plans import jobs, messages, snapshots, streams
 from roadfeed.sinks import audit, files
 from roadfeed.sources import catalog
 from roadfeed.sources.tables import read_snapshots, read_table
 from roadfeed.streaming import aggregates, ingest, pipeline
+from tests import feed_model as fm
 from tests.compare import rows_of, same_rows
 
 
@@ -102,21 +106,64 @@ def test_failed_sink_is_audited_and_retried(spark, sf001, landed):
     assert counts(spark, targets) == batch_counts(spark, sf001)
 
 
-def test_continue_mode_only_audits_failures(spark, landed):
-    targets = pipeline.StoreTargets(scratch())
+def test_missed_writes_follow_once_the_store_is_back(spark, sf001, landed):
+    targets, down = pipeline.StoreTargets(scratch()), {"incident_history", "jam_current"}
 
     def wrap(name, fn):
         def write(df):
-            if name == "incident_history":
-                raise IOError("history store down")
+            if name in down:
+                raise IOError(f"{name} down")
             return fn(df)
         return write
 
-    pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True,
-                          wrap=wrap, on_error="continue")
+    def run():
+        pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True, max_per_trigger=3,
+                              wrap=wrap, on_error="later")
+
+    run()
     log = audit.read_audit(spark, targets.audit)
     assert {r["status"] for r in log.where("sink = 'incident_history'").collect()} == {"failed"}
     assert counts(spark, targets)["incident_history"] == 0
+    down.clear()
+    run()  # nothing new has landed
+    assert counts(spark, targets) == batch_counts(spark, sf001)
+    before = audit.read_audit(spark, targets.audit).count()
+    run()  # nothing is left to make up for
+    assert audit.read_audit(spark, targets.audit).count() == before
+
+
+def test_stores_compact_themselves_while_the_stream_runs(spark, sf001, landed):
+    root = scratch()
+    targets = pipeline.StoreTargets(root)
+    pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True, max_per_trigger=1,
+                          compact_every=2)
+    assert counts(spark, targets) == batch_counts(spark, sf001)
+    for store in pipeline.STORES:
+        folders = [f for f in os.listdir(f"{root}/{store}") if os.path.isdir(f"{root}/{store}/{f}")]
+        assert any(f.startswith(("part-", "v")) for f in folders)
+        batches = glob.glob(f"{root}/{store}/*/query_id=*/batch=*")
+        assert len(batches) <= 2 and len(folders) <= 4
+
+
+def test_audit_counts_the_rows_in_the_stores(spark, sf001, landed):
+    targets = pipeline.StoreTargets(scratch())
+    pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True)
+    written = {r["sink"]: r["rows"] for r in audit.read_audit(spark, targets.audit).groupBy("sink").agg(
+        F.sum("rows").alias("rows")).collect()}
+    assert written == batch_counts(spark, sf001)
+
+
+def test_jam_counts_per_minute(spark, sf001):
+    expected = Counter()
+    for m in fm.load(sf001, "messages"):
+        if m["topic"] == "jams":
+            record = fm.lenient_object(m["value"])
+            minute = m["timestamp"].replace(second=0, microsecond=0)
+            expected[minute, bool(record and fm.as_text(record.get("id")))] += 1
+    minutes = {minute for minute, _ in expected}
+    want = [(m, expected[m, True] + expected[m, False], expected[m, True]) for m in minutes]
+    ok, why = same_rows(rows_of(streams.streaming_jam_counts_per_minute(spark, sf001)), want)
+    assert ok, why
 
 
 def test_snapshot_stream_matches_crawl(spark, sf001, landed):
@@ -214,7 +261,7 @@ def test_external_stores_are_audited_when_unreachable(spark, sf001, landed):
     targets = pipeline.StoreTargets(scratch(), search={"nodes": "localhost", "port": 1},
                                     keyed={"keyspace": "roadfeed"})
     pipeline.run_pipeline(spark, {"path": landed["messages"]}, targets, available_now=True,
-                          on_error="continue")
+                          on_error="later")
     log = audit.read_audit(spark, targets.audit)
     failed = {r["sink"] for r in log.where("status = 'failed'").collect()}
     assert failed == {"incident_search", "jam_search", "incident_keyed", "jam_keyed"}
@@ -225,14 +272,13 @@ def test_snapshot_stream_to_broker_is_audited_when_unreachable(spark, sf001, lan
     targets = ingest.IngestTargets(scratch(), kafka={"servers": "localhost:1"})
     primary = catalog.primary_regions(read_table(spark, sf001, "region_urls"))
     ingest.ingest_snapshots(spark, landed["snapshots"], primary, targets, available_now=True,
-                            on_error="continue")
+                            on_error="later")
     log = audit.read_audit(spark, targets.audit)
     assert {r["sink"]: r["status"] for r in log.collect()} == {"kafka": "failed", "rejects": "ok"}
     assert ingest.read_rejects(spark, targets).count() == snapshots.snapshot_rejects(spark, sf001).count()
 
 
 def test_replayed_stream_equals_batch_read(spark, sf001):
-    from roadfeed.plans import streams
     ok, why = same_rows(rows_of(streams.replay_topics_stream(spark, sf001)),
                         rows_of(messages.replay_topics_from_earliest(spark, sf001)))
     assert ok, why
