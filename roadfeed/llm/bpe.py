@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,8 @@ NO_MERGE = 1 << 40  # above every rank
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Where white space meets white space or the end, a text can't be cut at its spaces.
 _RUNS = re.compile(r"[\s\x1c-\x1f\x85](?:[\s\x1c-\x1f\x85]|\Z)")
-CACHED_WORDS = 1_000_000  # per Python worker: about 150 MB
+CACHED_WORDS = 200_000  # words, and as many pieces, per Python worker: about 60 MB
+SHORT_WORD = 200  # bytes up to which scanning for the lowest rank is fastest
 
 ENCODED = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
                       StructField("decoded_sha256", StringType())])
@@ -50,6 +52,8 @@ class Merges:
         What a merge makes never ranks before the merge itself, so all places
         of the lowest rank merge in one sweep from the left.
         """
+        if len(parts) > SHORT_WORD:
+            return self._apply_long(parts)
         rank_of, merged = self.ranks.get, self.merged
         ranks = [rank_of(a << 20 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NO_MERGE:
@@ -66,6 +70,26 @@ class Merges:
                 i = ranks.index(lowest)
         return parts
 
+    def _apply_long(self, parts: list[int | None]) -> list[int]:
+        """The same for a long run of parts: ranks wait in a heap, and parts know their neighbours."""
+        rank_of, n = self.ranks.get, len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        ranks = [(rank_of(a << 20 | b, NO_MERGE), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        heap = [r for r in ranks if r[0] < NO_MERGE]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            if parts[i] is None or j == n or rank_of(parts[i] << 20 | parts[j]) != rank:
+                continue  # one of the two has merged since
+            parts[i], parts[j], after[i] = self.merged[rank], None, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] < n and (new := rank_of(parts[k] << 20 | parts[after[k]])) is not None:
+                    heappush(heap, (new, k))
+        return [p for p in parts if p is not None]
+
 
 def _byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabulary files write for each byte."""

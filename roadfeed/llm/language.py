@@ -2,8 +2,8 @@
 
 Training counts the n-grams of all labelled texts in the tasks that read them
 and sums one number per language and bucket. The matrix of log-probabilities
-(``BUCKETS`` rows, one column per language) is broadcast, and each text is
-scored by adding up the rows of its n-grams.
+(``BUCKETS`` rows, one column per language) is broadcast. Each text becomes a sparse
+row of counts per bucket, which is multiplied with the matrix.
 """
 
 from __future__ import annotations
@@ -22,19 +22,26 @@ from roadfeed.llm.words import per_text
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _PIECE = 1 << 20  # characters turned into n-grams at once
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 PREDICTED = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
 
-def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Buckets of the text's 1-, 2- and 3-character n-grams, in pieces of bounded size."""
+def ngram_counts(text: str) -> np.ndarray:
+    """How many of the text's 1-, 2- and 3-character n-grams fall into each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
     for start in range(0, len(text), _PIECE):
-        piece = text[max(0, start - 2):start + _PIECE].lower()
+        before = text[max(0, start - 2):start].lower()  # begins n-grams that end in this piece
+        piece = before + text[start:start + _PIECE].lower()
         codes = np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-        grams = [codes * np.uint64(0x9E3779B97F4A7C15)]
-        for n in (1, 2):
-            if len(codes) > n:
-                grams.append((grams[-1][:-1] + codes[n:] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15))
-        yield (np.concatenate(grams) >> np.uint64(49)).astype(np.int64)
+        grams = codes * _ODD
+        for n in range(3):
+            if n:
+                grams = (grams[:-1] + codes[n:] + np.uint64(n)) * _ODD
+            new = grams[max(0, len(before) - n):]
+            counts += np.bincount((new >> np.uint64(49)).astype(np.int64), minlength=BUCKETS)
+            if len(grams) < 2:
+                break
+    return counts
 
 
 @dataclass
@@ -49,9 +56,9 @@ class LanguageModel:
         """The most probable language and its share of the probability."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        total = self.log_prior.copy()
-        for buckets in ngram_buckets(text):
-            total += self.log_probability.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
+        counts = ngram_counts(text)
+        filled = counts.nonzero()[0]
+        total = self.log_prior + counts[filled] @ self.log_probability[filled].astype(np.float64)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -62,8 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch["lang"], batch["text"]):
             own = counts.setdefault(lang.as_py(), np.zeros(BUCKETS + 1, np.int64))
             own[BUCKETS] += 1  # the last place counts texts
-            for buckets in ngram_buckets(text.as_py()):
-                own[:BUCKETS] += np.bincount(buckets, minlength=BUCKETS)
+            own[:BUCKETS] += ngram_counts(text.as_py())
     for lang, own in counts.items():
         at = own.nonzero()[0]
         yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(at), pa.string()),

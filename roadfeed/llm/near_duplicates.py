@@ -39,6 +39,7 @@ ORDERS = 16  # random orders from which trees take their minwise shingles
 MAX_DEPTH = 5
 NODE_SETS, NODE_SHINGLES = 2000, 2_000_000  # up to here all pairs of a node are compared
 PIVOTS = 200
+ALL_TRIED = 50  # sets of a node up to which every pair is counted
 RANKED = 1e-6  # share of all shingles from which one is ranked by its count; rarer ones count as equally rare
 BINS = 256
 
@@ -182,8 +183,8 @@ def _sharing_rarest(ranked: DataFrame, components: DataFrame) -> DataFrame:
 def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set, the first set it is connected with by links of ``percent`` similarity or more.
 
-    A link is tried if the sets' sizes and the agreement of their bin minima
-    (four standard deviations allowed) let it be, and confirmed by counting shared shingles.
+    A link is tried if the sets' sizes let it be and, among more than ``ALL_TRIED`` sets, the
+    agreement of their bin minima (seven standard deviations allowed), and confirmed by counting shared shingles.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     minima = np.zeros((len(sets), BINS), np.uint32)
@@ -193,17 +194,15 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     filled = minima > 0
     sizes = np.array([len(sets[i]) for i in order])
     least, parent = percent / 100, list(range(len(sets)))
-    whole: dict[int, set[int]] = {}
 
     def root(i: int) -> int:
         while parent[i] != i:
             parent[i] = i = parent[parent[i]]
         return i
 
-    def members(row: int) -> set[int]:
-        if row not in whole:
-            whole[row] = set(sets[order[row]].tolist())
-        return whole[row]
+    def shared_by(row: int, other: int) -> int:
+        few, many = sets[order[row]], sets[order[other]]
+        return int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
 
     for row in range(len(order) - 1):
         stop = np.searchsorted(sizes, sizes[row] / least + 1e-6, "right")
@@ -211,11 +210,11 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
             continue
         agree = ((minima[row + 1:stop] == minima[row]) & filled[row]).sum(axis=1)
         either = (filled[row + 1:stop] | filled[row]).sum(axis=1)
-        slack = 4 * np.sqrt(least * (1 - least) / either)
+        slack = 7 * np.sqrt(least * (1 - least) / either) if len(sets) > ALL_TRIED else 1.0
         for other in (agree >= (least - slack) * either).nonzero()[0] + row + 1:
             a, b = root(order[row]), root(order[other])
             if a != b:
-                shared = len(members(row) & members(other))
+                shared = shared_by(row, other)
                 if 100 * shared >= percent * (sizes[row] + sizes[other] - shared):
                     parent[max(a, b)] = min(a, b)
     return [root(i) for i in range(len(sets))]

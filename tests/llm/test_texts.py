@@ -248,3 +248,43 @@ def test_no_rows(no_docs, vocabularies):
                    bpe.encoding_report(no_docs, os.path.join(vocabularies, "byte_bpe_50k.json")),
                    prefix_counts.token_count_report(no_docs, os.path.join(vocabularies, "piece_bpe_32k.model"))):
         assert report.collect() == []
+
+
+def test_very_long_words_encode_as_the_library_does(vocabularies):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    codec, library = bpe.ByteCodec(open(path, "rb").read()), tokenizers.Tokenizer.from_file(path)
+    # Made-up words without a space, from repeated letters to a million of mixed ones.
+    for word in ("a" * 5000, "abcab" * 3001, "thequickbrown" * 400, "é" * 999 + "ß" * 500):
+        assert codec.encode(word).tolist() == library.encode(word, add_special_tokens=False).ids
+    mixed = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(1_000_000))
+    ids = codec.encode(mixed)
+    assert codec.decode(ids) == mixed and len(ids) < 700_000
+
+
+def test_language_counts_cover_long_texts_once():
+    text = "Ab cİd é" * 40_000
+    counts = language.ngram_counts(text)
+    whole, language._PIECE, kept = None, 1000, language._PIECE
+    try:
+        whole = language.ngram_counts(text)
+    finally:
+        language._PIECE = kept
+    assert (counts == whole).all()
+    n = len(text.lower())
+    assert counts.sum() == 3 * n - 3
+
+
+def test_language_matches_a_dense_count(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.train(docs.where("doc_id % 4 <> 2"))
+    rows = {r.doc_id: r for r in docs.collect()}
+    report = language.language_report(docs, docs.doc_id % 4 == 2).collect()
+    for r in report[:60]:
+        text = rows[r.doc_id].text
+        if text and any(map(str.isalpha, text)):
+            total = model.log_prior + language.ngram_counts(text) @ model.log_probability.astype(float)
+            assert r.lang_pred == model.languages[int(total.argmax())]
+        else:
+            assert (r.lang_pred, r.score) == ("und", 0)
+    known = [r for r in report if r.held_out and rows[r.doc_id].lang and r.lang_pred != "und"]
+    assert sum(r.lang_pred == rows[r.doc_id].lang for r in known) > 0.97 * len(known)
