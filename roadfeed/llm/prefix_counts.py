@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadfeed.llm.bpe import CACHED_WORDS, Merges
+from roadfeed.llm.bpe import Merges
 from roadfeed.llm.words import per_text
 
+CACHED_WORDS = 1_000_000  # per Python worker: about 150 MB
 SPACE = "▁"
 # No piece reaches over the end of a word: it holds spaces only at its start, and no line feed.
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
