@@ -65,27 +65,27 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_congestion_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Per-city congestion over current jams, maintained as jam messages arrive."""
-    out = work_dir(spark, "streaming_congestion_by_city")
-    aggregates.run_congestion(spark, _message_stream(spark, root, ("jams",)), out, available_now=True)
-    return aggregates.read_latest(spark, f"{out}/summary")
+    congestion = aggregates.CityCongestion(spark, work_dir(spark, "streaming_congestion_by_city"))
+    congestion.run(_message_stream(spark, root, ("jams",)), available_now=True)
+    return congestion.read()
 
 
 def streaming_jam_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Jam messages per arrival minute, kept current as the topic is consumed."""
     out = work_dir(spark, "streaming_jam_counts_per_minute")
     agg = aggregates.jam_counts_per_minute(_message_stream(spark, root, ("jams",)))
-    aggregates.run_complete(agg, f"{out}/result", f"{out}/_checkpoint",
-                            "roadfeed_jam_counts_per_minute", available_now=True)
-    return aggregates.read_latest(spark, f"{out}/result")
+    aggregates.run_totals(agg, ["minute_start"], f"{out}/result", f"{out}/_checkpoint",
+                          "roadfeed_jam_counts_per_minute", available_now=True)
+    return aggregates.read_totals(spark, f"{out}/result")
 
 
 def streaming_incident_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Running count of incident sightings per type."""
     out = work_dir(spark, "streaming_incident_counts_by_type")
     agg = aggregates.incident_counts_by_type(_message_stream(spark, root, ("incidents",)))
-    aggregates.run_complete(agg, f"{out}/result", f"{out}/_checkpoint",
-                            "roadfeed_incident_counts_by_type", available_now=True)
-    return aggregates.read_latest(spark, f"{out}/result")
+    aggregates.run_totals(agg, ["type"], f"{out}/result", f"{out}/_checkpoint",
+                          "roadfeed_incident_counts_by_type", available_now=True)
+    return aggregates.read_totals(spark, f"{out}/result")
 
 
 def streaming_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +103,9 @@ def streaming_last_fetch_per_region(spark: SparkSession, root: str) -> DataFrame
     snaps = read_snapshots(spark, table_path(root, "snapshots"), streaming=True,
                            max_files_per_trigger=1)
     agg = aggregates.last_fetch_per_url(snaps, primary)
-    aggregates.run_complete(agg, f"{out}/result", f"{out}/_checkpoint",
-                            "roadfeed_last_fetch_per_region", available_now=True)
-    return aggregates.read_latest(spark, f"{out}/result").select(
+    aggregates.run_totals(agg, ["url", "region"], f"{out}/result", f"{out}/_checkpoint",
+                          "roadfeed_last_fetch_per_region", available_now=True)
+    return aggregates.read_totals(spark, f"{out}/result").select(
         "url", "region", "snapshots", "last_fetch")
 
 

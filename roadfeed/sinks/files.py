@@ -204,25 +204,35 @@ class KeyedTable:
         progress["last_batch"] = batch_id
         self._save_progress(progress)
 
-    def read(self) -> DataFrame:
-        """The table now: one row per key, greatest ``order_by`` winning."""
+    def read(self, keys: DataFrame | None = None, without: tuple[str, int] | None = None) -> DataFrame | None:
+        """The table now: one row per key, greatest ``order_by`` winning; None before the first batch.
+
+        With ``keys`` (a column named as the table's key, without nulls), only the rows of those keys.
+        ``without`` leaves out one (query, batch) that is not compacted yet: the table as that batch found it.
+        """
         parts = []
         progress = self.progress()
         if progress.get("version") is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/v{progress['version']}"))
         if fs.exists(self.spark, self._deltas):
-            parts.append(read_batches(self.spark, self._deltas))
+            deltas = read_stamped(self.spark, self._deltas)
+            if without is not None:
+                deltas = deltas.where((F.col("query_id") != without[0]) | (F.col("batch") != without[1]))
+            parts.append(deltas.drop(*BATCH_COLUMNS))
         if not parts:
             return None
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        return self.latest(df)
+        df = reduce(DataFrame.unionByName, parts)
+        return self.latest(df if keys is None else df.join(keys, self.key, "left_semi"))
 
     def batches_since_compaction(self) -> int:
         """How many applied batches a read merges beyond the last version."""
         return int(self.progress().get("pending", 0))
 
+    def compact_after(self, batches: int) -> None:
+        """Compact if at least so many batches have been applied since the last time; 0 never compacts."""
+        if batches and self.batches_since_compaction() >= batches:
+            self.compact()
+
     def compact(self) -> None:
         """Fold everything applied so far into a new version; replaced folders that this object made are removed."""
         progress, current = self.progress(), self.read()

@@ -1,11 +1,11 @@
 """Continuously maintained summaries over the message and snapshot streams.
 
-Counting summaries are Structured Streaming aggregations in complete mode:
+Counting summaries are Structured Streaming aggregations in update mode:
 Spark keeps one state row per group, and no watermark is set, because a
-late message must still count. Summaries over *current* records (the last
-arrival per id) cannot be folded incrementally, since a record can move
-between groups; they keep a keyed current-state table per micro-batch and
-refresh the summary from it.
+late message must still count. Each batch writes only the groups it changed.
+In summaries over *current* records (the last arrival per id) a record can
+move between groups, so each batch takes its records' earlier rows out of
+the totals and adds the new ones.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadfeed import schemas
 from roadfeed.functions import json as J
 from roadfeed.functions.time import minute_start
-from roadfeed.operators import explore, joins, state
+from roadfeed.operators import joins, state
 from roadfeed.operators import messages as M
 from roadfeed.sinks import files
 from roadfeed.streaming.microbatch import await_all, run_microbatches
@@ -50,13 +50,23 @@ def last_fetch_per_url(snapshots: DataFrame, primary: DataFrame) -> DataFrame:
         F.count("*").alias("snapshots"), F.max("fetched_at").alias("last_fetch"))
 
 
-def run_complete(aggregated: DataFrame, out: str, checkpoint: str, name: str,
-                 available_now: bool = False, wait: bool = True) -> StreamingQuery:
-    """Keep a complete-mode aggregation; each batch's full result is one version."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        files.write_batch(df, out, name, batch_id)
+def _totals(spark: SparkSession, path: str) -> files.KeyedTable:
+    """A table of totals per ``_group``, in which the latest ``_batch`` holds."""
+    return files.KeyedTable(spark, path, "_group", ("_batch",), require_usable_key=False)
 
-    w = aggregated.writeStream.queryName(name).outputMode("complete").foreachBatch(write) \
+
+def run_totals(aggregated: DataFrame, by: list[str], out: str, checkpoint: str, name: str,
+               available_now: bool = False, wait: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Keep a streaming aggregation, grouped by the columns ``by``, as a table that follows each batch."""
+    table = _totals(aggregated.sparkSession, out)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        stamped = changed.withColumn("_group", F.struct(*by)).withColumn("_batch", F.lit(batch_id).cast("long"))
+        table.write_latest(stamped, name, batch_id)  # a batch holds each group once
+        table.mark_applied(batch_id)
+        table.compact_after(compact_every)
+
+    w = aggregated.writeStream.queryName(name).outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
@@ -66,61 +76,106 @@ def run_complete(aggregated: DataFrame, out: str, checkpoint: str, name: str,
     return q
 
 
-def read_latest(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete result written by :func:`run_complete`."""
-    df = files.read_stamped(spark, out)
-    last = df.agg(F.max("batch")).first()[0]
-    return df.where(F.col("batch") == last).drop(*files.BATCH_COLUMNS)
+def read_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current result kept by :func:`run_totals`."""
+    return _totals(spark, out).read().drop("_group", "_batch")
 
 
-def congestion_handler(spark: SparkSession, state_path: str, summary_path: str, query_id: str,
-                       compact_every: int = 50):
-    """Per batch: upsert the latest jam per id, then refresh the city summary."""
-    table = files.KeyedTable(spark, state_path, "id", ("offset", "partition"))
+class CityCongestion:
+    """Per-city congestion over current jams, under ``root``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        jams = M.decode_topic(batch, schemas.JAM_TOPIC, keep=["partition", "offset"])
-        table.merge(jams, query_id, batch_id)
-        table.mark_applied(batch_id)
-        if compact_every and table.batches_since_compaction() >= compact_every:
-            table.compact()
-        current = table.read()
-        if current is not None:
-            files.write_batch(explore.congestion_by_city(current), summary_path, query_id, batch_id)
-    return handle
-
-
-def run_congestion(spark: SparkSession, messages_stream: DataFrame, root: str,
-                   name: str = "roadfeed_congestion_by_city", available_now: bool = False,
-                   wait: bool = True) -> StreamingQuery:
-    """Maintain per-city congestion over current jams as jam messages arrive."""
-    handler = congestion_handler(spark, f"{root}/jam_current", f"{root}/summary", name)
-    q = run_microbatches(messages_stream, handler, f"{root}/_checkpoint", name,
-                         available_now=available_now)
-    if wait:
-        await_all(spark, [q])
-    return q
+    Two tables are kept: what counts of each current jam, and totals per city and severity.
+    A batch looks up the earlier rows of its own jams only, and changes only the totals these touch.
+    A batch that failed half-way is worked out again from the tables as it found them.
+    """
 
+    SUMS = ["jams", "with_speed", "with_length", "with_delay", "length", "delay"]
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "roadfeed_congestion_by_city",
+                 compact_every: int = 50):
+        self.spark, self.root, self.name, self.compact_every = spark, root.rstrip("/"), name, compact_every
+        self.jams = files.KeyedTable(spark, f"{self.root}/jam_current", "id", ("offset", "partition"))
+        self.totals = _totals(spark, f"{self.root}/totals")
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_group").agg(*(F.sum(c).alias(c) for c in self.SUMS))
+
+    def _counted(self, jams: DataFrame, sign: int) -> DataFrame:
+        """Each jam's share in the totals, added or taken out."""
+        has = lambda c: F.col(c).isNotNull().cast("long")
+        shares = [F.lit(1).cast("long"), has("speedKMH"), has("length"), has("delay"),
+                  *(F.coalesce(c, F.lit(0).cast("long")) for c in ("length", "delay"))]
+        return jams.select(F.struct("city", "severity").alias("_group"),
+                           *((sign * share).alias(c) for share, c in zip(shares, self.SUMS)))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` callback."""
+        done = self.jams.progress()["last_batch"]
+        if done is not None and done >= batch_id:
+            return
+        this = (self.name, batch_id)
+        decoded = M.decode_topic(batch, schemas.JAM_TOPIC, keep=["partition", "offset"])
+        arrived = self.jams.latest(decoded.select(
+            "id", "partition", "offset", "city", "severity", "speedKMH", "length", "delay")).persist()
+        try:
+            before = self.jams.read(arrived.select("id"), this)
+            after, change = arrived, self._counted(arrived, 1)
+            if before is not None:
+                after = self.jams.latest(arrived.unionByName(before))
+                change = self._counted(after, 1).union(self._counted(before, -1))
+            change, known = self._sums(change), self.totals.read(without=this)
+            if known is not None:
+                # A null city or severity is a group of its own, so groups are matched null-safe.
+                touched = change.select(F.col("_group").alias("_touched"))
+                known = known.join(touched, F.col("_group").eqNullSafe(F.col("_touched")), "left_semi")
+                change = self._sums(change.unionByName(known.select("_group", *self.SUMS)))
+            self.totals.write_latest(change.withColumn("_batch", F.lit(batch_id).cast("long")), *this)
+            self.jams.write_latest(arrived, *this)
+        finally:
+            arrived.unpersist()
+        for table in (self.totals, self.jams):
+            table.mark_applied(batch_id)
+        for table in (self.totals, self.jams):
+            table.compact_after(self.compact_every)
+
+    def run(self, messages: DataFrame, available_now: bool = False, wait: bool = True) -> StreamingQuery:
+        """Follow a stream of messages; a restart carries on after the last finished batch."""
+        q = run_microbatches(messages, self.handle, f"{self.root}/_checkpoint", self.name, available_now=available_now)
+        if wait:
+            await_all(self.spark, [q])
+        return q
+
+    def read(self) -> DataFrame:
+        """One row per city, as :func:`roadfeed.operators.explore.congestion_by_city` states it."""
+        known = lambda c: F.when(F.sum(f"with_{c}") > 0, F.sum(c)).alias(f"total_{c}")
+        return self.totals.read().where("jams > 0").groupBy(F.col("_group.city").alias("city")).agg(
+            F.sum("jams").alias("jams"), F.sum("with_speed").alias("jams_with_speed"), known("length"), known("delay"),
+            F.max("_group.severity").alias("max_severity"))
+
+
+def _first_copies(spark: SparkSession, root: str) -> files.KeyedTable:
+    """The first arrival (least offset, then partition) of each distinct message, keyed by ``_copy``."""
+    return files.KeyedTable(spark, f"{root}/first_copies", "_copy",
+                            (-F.col("offset"), -F.col("partition")), require_usable_key=False)
 
-def dedup_handler(spark: SparkSession, state_path: str, query_id: str):
-    """Per batch: keep the first arrival (least offset, then partition) of each
-    distinct (topic, key, value); merging is order-free, so batch boundaries
-    and replays do not change the result."""
-    table = files.KeyedTable(spark, state_path, "_copy",
-                             (-F.col("offset"), -F.col("partition")), require_usable_key=False)
+
+def run_dedup(spark: SparkSession, messages_stream: DataFrame, root: str,
+              name: str = "roadfeed_dedup_messages", available_now: bool = False,
+              wait: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Keep the first arrival of each distinct (topic, key, value).
+
+    Copies are told by digests of key and value. Merging is order-free, so batch
+    boundaries and replays do not change the result.
+    """
+    table = _first_copies(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_copy", F.struct("topic", "key", "value"))
-        table.merge(keyed, query_id, batch_id)
+        copy = F.struct("topic", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"))
+        table.merge(batch.withColumn("_copy", copy), name, batch_id)
         table.mark_applied(batch_id)
-    return handle, table
-
+        table.compact_after(compact_every)
 
-def run_dedup(spark: SparkSession, messages_stream: DataFrame, root: str,
-              name: str = "roadfeed_dedup_messages", available_now: bool = False,
-              wait: bool = True) -> StreamingQuery:
-    handler, _ = dedup_handler(spark, f"{root}/first_copies", name)
-    q = run_microbatches(messages_stream, handler, f"{root}/_checkpoint", name,
+    q = run_microbatches(messages_stream, handle, f"{root}/_checkpoint", name,
                          available_now=available_now)
     if wait:
         await_all(spark, [q])
@@ -128,6 +183,5 @@ def run_dedup(spark: SparkSession, messages_stream: DataFrame, root: str,
 
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
-    table = files.KeyedTable(spark, f"{root}/first_copies", "_copy",
-                             (-F.col("offset"), -F.col("partition")), require_usable_key=False)
-    return table.read().drop("_copy")
+    """The messages kept by :func:`run_dedup`."""
+    return _first_copies(spark, root).read().drop("_copy")

@@ -12,7 +12,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from roadfeed.operators import explore
+from roadfeed.operators import explore, state
+from roadfeed.operators.messages import decode_topic
 from roadfeed.plans import jobs, messages, snapshots, streams
 from roadfeed.sinks import audit, files
 from roadfeed.sources import catalog
@@ -181,28 +182,64 @@ def test_snapshot_stream_matches_crawl(spark, sf001, landed):
     assert rejects.count() == snapshots.snapshot_rejects(spark, sf001).count()
 
 
-def test_streaming_congestion_matches_batch(spark, sf001, landed):
-    out = scratch()
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_streaming_congestion_matches_batch(spark, sf001, landed, compact_every):
     stream = spark.readStream.schema(read_table(spark, sf001, "messages").schema) \
         .option("maxFilesPerTrigger", 1).parquet(landed["messages"]).where("topic = 'jams'")
-    aggregates.run_congestion(spark, stream, out, available_now=True)
+    congestion = aggregates.CityCongestion(spark, scratch(), compact_every=compact_every)
+    congestion.run(stream, available_now=True)
     want = explore.congestion_by_city(messages.current_jams(spark, sf001))
-    ok, why = same_rows(rows_of(aggregates.read_latest(spark, f"{out}/summary")), rows_of(want))
+    ok, why = same_rows(rows_of(congestion.read()), rows_of(want))
     assert ok, why
 
 
+# Jam messages made up for the tests: (offset, value).
+MADE_UP_JAMS = [
+    [(0, '{"id":"a","city":"X","severity":5,"delay":-1,"length":10}'), (1, '{"id":"b","city":"X","severity":2}'),
+     (2, '{"id":"c","severity":1,"delay":3}')],
+    [(4, '{"id":"a","city":"Y","severity":1,"speedKMH":7}'), (5, '{"id":"c","severity":1,"delay":4}')],
+    [(3, '{"id":"a","city":"X","severity":9,"delay":100}'), (6, '{"id":"d","city":"Y","length":2}'), (7, "not json")],
+    [(8, '{"id":"b","city":null,"severity":2}')],
+]
+
+
+def made_up_batch(spark, rows):
+    return spark.createDataFrame(rows, "offset long, value string").selectExpr(
+        "'jams' AS topic", "0 AS partition", "offset", "timestamp_seconds(offset) AS timestamp",
+        "CAST(NULL AS binary) AS key", "CAST(value AS binary) AS value")
+
+
+def test_jams_that_move_leave_their_old_city(spark, monkeypatch):
+    congestion = aggregates.CityCongestion(spark, scratch(), compact_every=3)
+    for n, rows in enumerate(MADE_UP_JAMS):
+        batch = made_up_batch(spark, rows)
+        if n in (1, 2):  # the batch fails after the totals, or after both tables, were written
+            broken = (congestion.jams, "write_latest") if n == 1 else (congestion.totals, "mark_applied")
+            with monkeypatch.context() as m, pytest.raises(OSError):
+                def fail(*_):
+                    raise OSError("made up for the test")
+                m.setattr(*broken, fail)
+                congestion.handle(batch, n)
+        congestion.handle(batch, n)
+        congestion.handle(batch, n)  # a batch that is run again changes nothing
+        seen = made_up_batch(spark, [r for batch in MADE_UP_JAMS[:n + 1] for r in batch])
+        current = state.latest_by_key(decode_topic(seen, "jams", keep=["offset"]))
+        ok, why = same_rows(rows_of(congestion.read()), rows_of(explore.congestion_by_city(current)))
+        assert ok, (n, why)
+
+
 def test_streaming_counts_and_dedup_match_batch(spark, sf001, landed):
     schema = read_table(spark, sf001, "messages").schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed["messages"])
     out = scratch()
-    aggregates.run_complete(aggregates.incident_counts_by_type(stream), f"{out}/r", f"{out}/c",
-                            "t_counts", available_now=True)
+    aggregates.run_totals(aggregates.incident_counts_by_type(stream), ["type"], f"{out}/r", f"{out}/c",
+                            "t_counts", available_now=True, compact_every=2)
     want = messages.decode_incidents(spark, sf001).groupBy("type").count()
-    ok, why = same_rows(rows_of(aggregates.read_latest(spark, f"{out}/r")), rows_of(want))
+    ok, why = same_rows(rows_of(aggregates.read_totals(spark, f"{out}/r")), rows_of(want))
     assert ok, why
 
     out = scratch()
-    aggregates.run_dedup(spark, stream, out, available_now=True)
+    aggregates.run_dedup(spark, stream, out, available_now=True, compact_every=2)
     msgs = read_table(spark, sf001, "messages")
     firsts = msgs.groupBy("topic", "key", "value").agg(
         F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("offset", "partition")).alias("m")) \
@@ -216,11 +253,11 @@ def test_last_fetch_per_url_stream(spark, sf001, landed):
     out = scratch()
     primary = catalog.primary_regions(read_table(spark, sf001, "region_urls"))
     snaps = read_snapshots(spark, landed["snapshots"], streaming=True, max_files_per_trigger=1)
-    aggregates.run_complete(aggregates.last_fetch_per_url(snaps, primary), f"{out}/r", f"{out}/c",
+    aggregates.run_totals(aggregates.last_fetch_per_url(snaps, primary), ["url", "region"], f"{out}/r", f"{out}/c",
                             "t_fetch", available_now=True)
     tagged = snapshots.tag_region(spark, sf001)
     want = tagged.groupBy("url", "region").agg(F.count("*"), F.max("fetched_at"))
-    ok, why = same_rows(rows_of(aggregates.read_latest(spark, f"{out}/r")), rows_of(want))
+    ok, why = same_rows(rows_of(aggregates.read_totals(spark, f"{out}/r")), rows_of(want))
     assert ok, why
 
 
