@@ -4,7 +4,8 @@ Each benchmark item is cut into windows of ``WINDOW`` words (an item that is
 shorter is one window), and each window is a set of placed shingles. All of a
 window's shingles must stand in a document for the window to occur there, so
 one shingle, the rarest over all documents, is enough to find every candidate.
-A candidate is kept if the window's words stand there one by one.
+From each of its places the words that a window would cover are cut out, and
+kept if they are a window, word by word.
 
 Documents are read once. Only places of shingles that the benchmark also has
 leave that pass, with the words around them.
@@ -59,12 +60,12 @@ def _placed_shingles(windows: DataFrame) -> DataFrame:
 
 
 def _places(docs: DataFrame, keys: DataFrame, sizes: list[int]) -> DataFrame:
-    """Places in documents of shingles in ``keys``: row, doc_id, at, key, first, around.
+    """Places in ``docs`` (row, doc_id, text) of shingles in ``keys``: row, doc_id, at, key, first, around.
 
     ``around`` holds the words from place ``first`` on that a window with this
     shingle can cover. Every document also has a place just after its last word.
     """
-    words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+    words = docs.select("row", "doc_id",
                         F.concat(words_of(F.col("text")), F.array(F.lit(_END))).alias("w"))
     at = words.select("row", "doc_id", "w", F.posexplode("w").alias("at", "word"))
     probes = F.array(*(_key(F.col("w"), F.col("at"), n) for n in sizes))
@@ -75,6 +76,13 @@ def _places(docs: DataFrame, keys: DataFrame, sizes: list[int]) -> DataFrame:
         F.slice("w", first + 1, F.lit(2 * WINDOW - 1)).alias("around"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Written and reread, so that it is worked out once and its size is known to later joins."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def find_places(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Writes and rereads the places of benchmark shingles in ``docs``, one pass for each block of keys."""
     spark = docs.sparkSession
@@ -83,6 +91,9 @@ def find_places(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     sizes = sorted(counted["sizes"]) or [1]
     blocks = max(1, math.ceil(1.1 * counted["n"] / MAX_BROADCAST_KEYS))
     folder = work_dir(spark, "benchmark_places")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if blocks > 1:  # numbered anew in each pass, rows could change places
+        docs = _stored(docs, "numbered_documents")
     end = spark.range(1).select(F.xxhash64(F.lit(_END)).alias("key"))
     for block in range(blocks):
         own = keys.where(F.pmod("key", F.lit(blocks)) == block) if blocks > 1 else keys
@@ -97,7 +108,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items with occurring windows as sorted text. A null or empty text has no
     words; rows that share a doc_id are judged one by one.
     """
-    windows = benchmark_windows(benchmark)
+    windows = _stored(benchmark_windows(benchmark), "benchmark_windows")
     shingles = _placed_shingles(windows)
     places = find_places(docs, shingles)
     is_end = F.col("around")[F.col("at") - F.col("first")] == _END
@@ -107,27 +118,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rarity = hits.groupBy("key").count()
     rarest = shingles.join(rarity, "key", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "key", "offset")).alias("r"))
-    prefixes = rarest.where("r.n > 0").groupBy(F.col("r.key").alias("key")).agg(
-        F.collect_list(F.struct(F.col("r.offset").alias("offset"), "window")).alias("candidates"))
-
-    def occurs(c: Column) -> Column:
-        start = F.col("at") - c["offset"] - F.col("first")  # in ``around``
-        fits = (start >= 0) & (start + F.size(c["window"]) <= F.size("around"))
-        return fits & (F.slice("around", F.greatest(start, F.lit(0)) + 1, F.size(c["window"])) == c["window"])
-
-    # All windows found from one place contain it, so together they cover one stretch of words.
-    found = hits.join(prefixes, "key").select(
-        "row", "at", F.filter("candidates", occurs).alias("c")).where("size(c) > 0")
-    stretch = F.struct(
-        F.array_min(F.transform("c", lambda c: F.col("at") - c["offset"])).alias("start"),
-        F.array_max(F.transform("c", lambda c: F.col("at") - c["offset"] + F.size(c["window"]))).alias("stop"))
+    # However many windows share their rarest shingle, it has few offsets in them.
+    prefixes = _stored(rarest.where("r.n > 0").groupBy(F.col("r.key").alias("key")).agg(
+        F.collect_set(F.struct(F.col("r.offset").alias("offset"), F.size("window").alias("size"))).alias("spans")),
+        "benchmark_prefixes")
+
+    start = F.col("at") - F.col("span.offset")
+    skipped = start - F.col("first")  # words of ``around`` before the span
+    found = hits.join(prefixes, "key").select("row", "at", "first", "around", F.explode("spans").alias("span")).where(
+        (skipped >= 0) & (skipped + F.col("span.size") <= F.size("around"))).select(
+        "row", start.alias("start"), (start + F.col("span.size")).alias("stop"),
+        F.slice("around", skipped + 1, F.col("span.size")).alias("window")).join(
+        windows.select("window"), "window", "left_semi")
+    stretch = F.struct("start", "stop")
     covered = found.groupBy("row").agg(F.sort_array(F.collect_set(stretch)).alias("s")).select(
         "row", F.aggregate("s", F.struct(F.lit(0).alias("n"), F.lit(0).alias("stop")),
                            lambda a, s: F.struct(
                                (a["n"] + F.greatest(s["stop"] - F.greatest(s["start"], a["stop"]), F.lit(0))).alias("n"),
                                F.greatest(a["stop"], s["stop"]).alias("stop")),
                            lambda a: a["n"].cast("long")).alias("n_hit"))
-    items = found.select("row", F.explode("c.window").alias("window")).distinct().join(windows, "window").groupBy(
+    items = found.select("row", "window").distinct().join(windows, "window").groupBy(
         "row").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     return ends.join(covered, "row", "left").join(items, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

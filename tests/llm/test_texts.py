@@ -7,6 +7,7 @@ from collections import Counter
 
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from roadfeed.llm import bpe, decontaminate, language, licenses, prefix_counts, quality, sharding
 from roadfeed.llm.license_texts import NOTICES, PHRASES
@@ -212,6 +213,16 @@ def test_benchmark_leaks_in_blocks(spark, odd_docs, monkeypatch):
     assert rows_of(decontaminate.contamination_report(odd_docs, items)) == whole
 
 
+def test_benchmark_leaks_in_blocks_of_rows_without_a_fixed_order(spark, odd_docs, monkeypatch):
+    items = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog"), (2, "one two three")],
+                                  "item_id long, text string")
+    whole = rows_of(decontaminate.contamination_report(odd_docs, items))
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_KEYS", 3)
+    chance = F.udf(lambda: int.from_bytes(os.urandom(4)), "long").asNondeterministic()
+    shuffled = odd_docs.withColumn("place", chance()).orderBy("place").drop("place")
+    assert rows_of(decontaminate.contamination_report(shuffled, items)) == whole
+
+
 def test_shards(spark, tiny, odd_docs):
     docs = documents(spark, tiny, odd_docs)
     rows = sharding.shard_report(docs).collect()
