@@ -67,7 +67,8 @@ def _places(docs: DataFrame, keys: DataFrame, sizes: list[int]) -> DataFrame:
     """
     words = docs.select("row", "doc_id",
                         F.concat(words_of(F.col("text")), F.array(F.lit(_END))).alias("w"))
-    at = words.select("row", "doc_id", "w", F.posexplode("w").alias("at", "word"))
+    # No list is empty; the outer form keeps Spark from splitting each text once more to test that.
+    at = words.select("row", "doc_id", "w", F.posexplode_outer("w").alias("at", "word"))
     probes = F.array(*(_key(F.col("w"), F.col("at"), n) for n in sizes))
     probed = at.withColumn("key", F.explode(probes) if len(sizes) > 1 else probes[0])
     first = F.greatest(F.col("at") - WINDOW + 1, F.lit(0))
