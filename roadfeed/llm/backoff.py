@@ -1,87 +1,85 @@
 """A Katz back-off language model over whole texts.
 
-All runs of up to ``ORDER`` words are counted, each under a hash of its words. Counts up to ``MAX_DISCOUNTED``
-are discounted by Good-Turing, and what that frees in a context goes to the words not seen there, in proportion
-to their probability in the context without its first word, so that each context's probabilities add up to one.
-Single words have one added to their counts, and so has the class of words never seen.
-
-Runs that only held-out texts have are kept with a count of 0, so each run's probability is worked out once, in
-tables joined by hash. The most frequent answers are also broadcast and looked up where a text is read.
+Counts of runs of two and three words up to ``MAX_DISCOUNTED`` are discounted by Good-Turing, and what that frees
+in a context goes to the words not seen there, in proportion to their probability in the context without its
+first word, so that each context's probabilities add up to one. Single words have one added to their counts, and
+so has the class of words never seen.
+
+Nearly all runs of three words are rare, so counting them costs far more than the texts themselves if each travels as
+a row of keys. Here every place of a text, with the two words before it, goes once to the group of the word in the
+middle. All runs of three and two words that bear on each other meet there, and the group returns
+sums per text. Words are told apart by a hash; frequent ones travel as a short code.
+A word too busy for one group is split by the word before it, and its counts of pairs are sent to each part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from roadfeed.llm.words import per_text
 from roadfeed.session import work_dir
 
 ORDER = 3
-FREQUENT = 1e-6  # share of all training tokens from which an answer is broadcast, so at most 1 / FREQUENT of a kind
+FREQUENT = 1e-6  # share of all training tokens from which a word has a short code, so at most 1 / FREQUENT words
+GROUP = 2_000_000  # places that are worked on together; a word with a quarter of that is split
 MAX_DISCOUNTED = 5
-SUMS = StructType([StructField(name, LongType()) for name in ("n_tokens", "n_known", "n_asked")]
-                  + [StructField(name, DoubleType()) for name in ("log_counts", "log_p")])
-_CHUNK = 500_000  # tokens counted at once
-_WORD_BIT = np.int64(-1 << 63)  # set in keys of words, clear in keys of longer runs
+_CHUNK = 1_000_000  # tokens sent out at once
+_WORD_BIT = np.int64(-1 << 63)  # set in hashes of words, clear in codes
 _END = _WORD_BIT  # the end of a text, which also stands before it
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SENT = "part long, kind string, chunk long, body binary"
+_FOUND = "kind string, a long, b long, row long, tokens long, n long, x double, y double"
 
 
-def runs_of(text: bytes) -> list[np.ndarray]:
-    """Keys of the runs of 1, 2, ... ``ORDER`` words that end at each place of the framed text.
+def words_of(text: bytes) -> np.ndarray:
+    """Hashes of the words of a text, with its end once behind and twice before them.
 
-    All Python workers share a hash seed. The first ``ORDER - 1`` places stand before the text.
+    All Python workers share a hash seed.
     """
     words = text.lower().split()
     framed = np.full(len(words) + ORDER, _END)
     framed[ORDER - 1:-1] = np.fromiter(map(hash, words), np.int64, len(words)) | _WORD_BIT
-    runs = [framed]
-    for _ in range(ORDER - 1):
-        before = np.concatenate([[_END], runs[-1][:-1]]).view(np.uint64)
-        mixed = ((before ^ (before >> np.uint64(29))) * _ODD + framed.view(np.uint64)) * _ODD
-        runs.append(((mixed ^ (mixed >> np.uint64(32))) & ~_WORD_BIT.view(np.uint64)).view(np.int64))
-    return runs
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts runs in chunks before anything is shuffled; ``before`` and ``lower`` lack the last and the first word."""
-    def counted(texts: list[list[np.ndarray]], weights: list[int]) -> Iterator[pa.RecordBatch]:
-        weight = np.repeat(weights, [len(runs[0]) - ORDER + 1 for runs in texts])
-        for k in range(ORDER):
-            key, first, which = np.unique(np.concatenate([runs[k][ORDER - 1:] for runs in texts]),
-                                          return_index=True, return_inverse=True)
-            n = np.bincount(which, weight).astype(np.int64)
-            before = lower = np.zeros(len(key), np.int64)
-            if k:
-                before = np.concatenate([runs[k - 1][ORDER - 2:-1] for runs in texts])[first]
-                lower = np.concatenate([runs[k - 1][ORDER - 1:] for runs in texts])[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(key), k + 1, np.int32)), *map(pa.array, (key, before, lower, n))],
-                ["size", "key", "before", "lower", "n"])
-
-    texts, weights, tokens = [], [], 0
-    for batch in batches:
-        for text, weight in zip(batch["text"], batch["weight"].to_pylist()):
-            texts.append(runs_of(text.as_py()))
-            weights.append(weight)
-            tokens += len(texts[-1][0])
-            if tokens >= _CHUNK:
-                yield from counted(texts, weights)
-                texts, weights, tokens = [], [], 0
-    if texts:
-        yield from counted(texts, weights)
+    return framed
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for each pair of keys."""
+    first, second = first.view(np.uint64), second.view(np.uint64)
+    mixed = ((first ^ (first >> np.uint64(29))) * _ODD + second) * _ODD
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+def dealt(keys: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
+    return (((keys.view(np.uint64) * _ODD) >> np.uint64(20)) % np.asarray(parts, np.uint64)).astype(np.int64)
+
+
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Whole numbers as compressed bytes; those from 0 to 16 million take three bytes before compression."""
+    packed = []
+    for c in columns:
+        short = (c >= 0) & (c < 0xFFFFFF)
+        code = np.where(short, c + 1, 0).astype("<u4").view(np.uint8).reshape(-1, 4)
+        packed.append((np.ascontiguousarray(code[:, :3].T), c[~short]))
+    return zstandard.compress(pickle.dumps(packed), 1)
+
+
+def unpack(body: bytes) -> list[np.ndarray]:
+    columns = []
+    for code, rest in pickle.loads(zstandard.decompress(body)):
+        wide = np.zeros((code.shape[1], 4), np.uint8)
+        wide[:, :3] = code.T
+        column = wide.view("<u4").ravel().astype(np.int64) - 1
+        column[column < 0] = rest
+        columns.append(column)
+    return columns
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -99,128 +97,338 @@ def discounts(seen: dict[int, int]) -> list[float]:
 
 
 @dataclass
-class BackoffModel:
-    """Answers for every run in the texts it was made for."""
+class Vocabulary:
+    """Frequent words, and how many tokens and distinct words were learned from."""
 
-    words: DataFrame  # key, n
-    runs: DataFrame  # key, n, p: the last word's probability after the others, for runs of ORDER words
+    keys: np.ndarray  # hashes in order
+    codes: np.ndarray  # the code of each hash: its place by falling count
+    counts: np.ndarray  # by code
     tokens: int
     distinct: int
+    group: int
 
+    def __post_init__(self) -> None:
+        self.parts = max(1, -(-self.tokens // self.group))
+        self.splits = np.minimum(1 + self.counts // max(1, self.group // 4), self.parts)
+
+    def ids(self, keys: np.ndarray) -> np.ndarray:
+        """Codes of frequent words, hashes of others."""
+        if not len(self.keys):
+            return keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.codes[at], keys)
 
-def train(docs: DataFrame) -> BackoffModel:
-    """Learns from the rows of ``docs`` (text, held_out) not held out, and answers for all of them.
+    def of(self, ids: np.ndarray, values: np.ndarray, other: float) -> np.ndarray:
+        """``values`` by code, and ``other`` for words without a code."""
+        return np.where(ids >= 0, values[np.maximum(ids, 0)], other) if len(values) else np.full(len(ids), other)
 
-    A null text counts as empty. Needs no rows to give a usable model.
+    def p(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities of single words."""
+        return (counts + 1) / (self.tokens + self.distinct + 1)
+
+    def part(self, middle: np.ndarray, before: np.ndarray) -> np.ndarray:
+        return (dealt(middle, self.parts) + dealt(before, self.of(middle, self.splits, 1))) % self.parts
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Number, texts, rows and weights of the texts that are sent out together."""
+    chunk, texts, rows, weights, tokens = TaskContext.get().partitionId() << 32, [], [], [], 0
+    for batch in batches:
+        for row, text, weight in zip(batch["row"].to_pylist(), batch["text"], batch["weight"].to_pylist()):
+            texts.append(words_of(text.as_py()))
+            rows.append(row)
+            weights.append(weight)
+            tokens += len(texts[-1])
+            if tokens >= _CHUNK:
+                yield chunk, texts, np.array(rows), np.array(weights)
+                chunk, texts, rows, weights, tokens = chunk + 1, [], [], [], 0
+    if texts:
+        yield chunk, texts, np.array(rows), np.array(weights)
+
+
+def _send(kind: str, chunk: int, part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``columns``, packed by part and ordered by the first column, which makes them small."""
+    order = np.lexsort((columns[0], part))
+    part, columns = part[order], [c[order] for c in columns]
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield pa.RecordBatch.from_pylist([{
+                "part": int(part[start]), "kind": kind, "chunk": chunk, "body": pack([c[start:end] for c in columns])}],
+                pa.schema([("part", pa.int64()), ("kind", pa.string()), ("chunk", pa.int64()), ("body", pa.binary())]))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts, _, weights in _chunks(batches):
+        learned = [t[ORDER - 1:] for t, weight in zip(texts, weights) if weight]
+        if learned:
+            key, n = np.unique(np.concatenate(learned), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
+
+def _places(texts: list[np.ndarray], weights: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, ...]:
+    """For each place of the texts: the word two before, the one before, the word, and its text's number and weight."""
+    sizes = [len(t) - ORDER + 1 for t in texts]
+    ids = words.ids(np.concatenate(texts))
+    text = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(text)) + text * (ORDER - 1)
+    return ids[at], ids[at + 1], ids[at + 2], text * 2 + np.repeat(weights, sizes)
+
+
+def _send_to_learn(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """What single words add to a text; places of rare words; runs to count; counts of pairs after split words."""
+    logs = np.log10(words.counts + 1.0)
+    for chunk, texts, rows, weights in _chunks(batches):
+        before, middle, word, text = _places(texts, weights, words)
+        sums = np.bincount(text >> 1, words.of(word, logs, 0.0), len(texts))
+        known = np.bincount(text >> 1, word >= 0, len(texts)).astype(np.int64)
+        yield from _send("text", chunk, np.full(len(rows), chunk % words.parts), [
+            np.arange(len(rows)), rows, np.bincount(text >> 1, minlength=len(texts)), known, sums.view(np.int64)])
+        rare = word < 0
+        yield from _send("rare", chunk, dealt(word[rare], -(-words.parts // 4)), [word[rare], middle[rare], text[rare]])
+        learned = (text & 1).astype(bool)
+        before, middle, word = before[learned], middle[learned], word[learned]
+        yield from _send("run", chunk, words.part(middle, before), [middle, before, word])
+        split = words.of(middle, words.splits, 1) > 1
+        pair, first, n = np.unique(joined(middle[split], word[split]), return_index=True, return_counts=True)
+        yield from _send("pair", chunk, dealt(pair, words.parts), [middle[split][first], word[split][first], n])
+
+
+def _send_to_score(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for chunk, texts, rows, weights in _chunks(batches):
+        before, middle, word, text = _places(texts, weights, words)
+        yield from _send("text", chunk, np.full(len(rows), -1 - chunk % words.parts), [np.arange(len(rows)), rows])
+        yield from _send("run", chunk, words.part(middle, before), [middle, before, word, text])
+
+
+def _send_learned(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs (a, b) and the weight of rare words after a word a, to each part of that word."""
+    for batch in batches:
+        a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
+        times = words.of(a, words.splits, 1)
+        which = np.repeat(np.arange(len(a)), times)
+        turn = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
+        part = (dealt(a, words.parts)[which] + turn) % words.parts
+        if len(a):
+            x = batch["x"].to_numpy().view(np.int64)
+            for kind, own in (("pair", n[which] > 0), ("rare", n[which] == 0)):
+                yield from _send(kind, 0, part[own], [c[which][own] for c in (a, b, n, x)])
+
+
+def _bodies(table: pa.Table, kind: str, columns: int) -> tuple[list[np.ndarray], list[int], np.ndarray]:
+    """The unpacked columns of one kind, and the chunk and length of each body."""
+    chunks, found = [], []
+    for k, chunk, body in zip(table["kind"].to_pylist(), table["chunk"].to_pylist(), table["body"]):
+        if k == kind:
+            chunks.append(chunk)
+            found.append(unpack(body.as_py()))
+    if not found:
+        return [np.zeros(0, np.int64)] * columns, [], np.zeros(0, np.int64)
+    return [np.concatenate(c) for c in zip(*found)], chunks, np.array([len(f[0]) for f in found])
+
+
+def _numbered(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the texts of all chunks together, and where each chunk's begin."""
+    if not len(lengths):
+        return text, np.zeros(1, np.int64)
+    most = np.maximum.reduceat(text, np.cumsum(lengths) - lengths) + 1
+    begin = np.concatenate([[0], np.cumsum(most)])
+    return text + np.repeat(begin[:-1], lengths), begin
+
+
+def _found(kind: str, **columns: np.ndarray) -> pa.Table:
+    size = len(next(iter(columns.values())))
+    whole = {name: columns.get(name, np.zeros(size, np.int64)) for name in ("a", "b", "row", "tokens", "n")}
+    real = {name: columns.get(name, np.zeros(size)) for name in ("x", "y")}
+    return pa.table({"kind": pa.array([kind] * size, pa.string()), **{k: pa.array(v, pa.int64()) for k, v in whole.items()},
+                     **{k: pa.array(v, pa.float64()) for k, v in real.items()}})
+
+
+def _text_sums(chunks: list[int], begin: np.ndarray, text: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """Sums of ``values`` per text, for the texts that occur."""
+    some = np.flatnonzero(np.bincount(text, minlength=begin[-1]))
+    chunk = np.searchsorted(begin, some, "right") - 1
+    sums = {name: np.bincount(text, v, begin[-1])[some] for name, v in values.items()}
+    return _found("text", a=np.array(chunks, np.int64)[chunk], b=some - begin[chunk], **{
+        name: v.astype(np.int64) if name == "n" else v for name, v in sums.items()})
+
+
+def _counts_seen(size: int, counts: np.ndarray) -> pa.Table:
+    few = np.bincount(counts[counts <= MAX_DISCOUNTED + 1], minlength=1)
+    r = np.flatnonzero(few)
+    return _found("seen", a=np.full(len(r), size), b=r, n=few[r])
+
+
+def _texts(table: pa.Table) -> pa.Table:
+    """Each text's row, with what is known of it so far."""
+    columns, chunks, lengths = _bodies(table, "text", 2)
+    more = dict(zip(("tokens", "n", "x"), columns[2:]))
+    if more:
+        more["x"] = more["x"].view(np.float64)
+    return _found("text", a=np.repeat(np.array(chunks, np.int64), lengths), b=columns[0], row=columns[1], **more)
+
+
+def _learn(table: pa.Table, words: Vocabulary) -> pa.Table:
+    """Sums and counts of one group, which holds one kind of rows."""
+    kind = table["kind"][0].as_py()
+    if kind == "text":
+        return _texts(table)
+    (first, second, third), chunks, lengths = _bodies(table, kind, 3)
+    if kind == "pair":
+        pair, at, which = np.unique(joined(first, second), return_index=True, return_inverse=True)
+        n = np.bincount(which, third).astype(np.int64)
+        return pa.concat_tables([_counts_seen(2, n), _found("pair", a=first[at], b=second[at], n=n)])
+    if kind == "run":
+        pair = joined(first, third)
+        whole = words.of(first, words.splits, 1) == 1
+        return pa.concat_tables([_counts_seen(2, np.unique(pair[whole], return_counts=True)[1]),
+                                 _counts_seen(3, np.unique(joined(second, pair), return_counts=True)[1])])
+    # Rare words: all their places are here, so their counts are, alone and after each word.
+    word, before, weight = first, second, third & 1
+    text, begin = _numbered(third >> 1, lengths)
+    _, which = np.unique(word, return_inverse=True)
+    n = np.bincount(which, weight)[which]
+    _, at, pair = np.unique(joined(before, word), return_index=True, return_inverse=True)
+    seen = np.bincount(pair, weight) > 0
+    p = words.p(n)
+    after, place = np.unique(before[at[seen]], return_inverse=True)
+    return pa.concat_tables([
+        _text_sums(chunks, begin, text, n=n > 0, x=np.log10(n + 1), y=np.where(seen[pair], 0.0, np.log10(p))),
+        _found("rare", a=after, x=np.bincount(place, p[at[seen]], len(after)))])
+
+
+def _contexts(context: np.ndarray, n: np.ndarray, kept: np.ndarray, shorter: np.ndarray, size: int,
+              more: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Total of each context, and the factor for words not seen there.
+
+    One more observation in each context leaves something for these words.
     """
-    folder = work_dir(docs.sparkSession, "backoff_model")
-    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                        F.when(F.col("held_out"), 0).when(~F.col("held_out"), 1).otherwise(0).alias("weight"))
-    counts = texts.mapInArrow(_count, "size int, key long, before long, lower long, n long").groupBy(
-        "size", "key", "before", "lower").agg(F.sum("n").alias("n"))
-    counts.write.partitionBy("size").parquet(f"{folder}/counts")
-    counts = docs.sparkSession.read.schema("key long, before long, lower long, n long, size int").parquet(
-        f"{folder}/counts")
-    words = counts.where("size = 1").select("key", "n")
-    total = words.where("n > 0").agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    tokens, distinct = total["n"] or 0, total["v"]
-
-    shorter = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("p"))
-    for size in range(2, ORDER + 1):
-        own = counts.where(F.col("size") == size)
-        few = own.where(F.col("n").between(1, MAX_DISCOUNTED + 1)).groupBy("n").count().collect()
-        kept = F.lit(1.0)
-        for r, d in enumerate(discounts({row["n"]: row["count"] for row in few}), 1):
-            kept = F.when(F.col("n") == r, F.lit(d)).otherwise(kept)
-        placed = _stored(own.join(shorter.select(F.col("key").alias("lower"), F.col("p").alias("own")), "lower").select(
-            "key", "before", "n", (kept * F.col("n")).alias("kept"), "own"), f"{folder}/placed={size}")
-        # One more observation in each context leaves something for words not seen there.
-        contexts = placed.groupBy("before").agg(
-            (F.sum("n") + 1).alias("total"), F.sum("kept").alias("sure"),
-            F.sum(F.when(F.col("n") > 0, F.col("own")).otherwise(0.0)).alias("seen")).select(
-            "before", "total", ((1 - F.col("sure") / F.col("total")) / F.greatest(
-                1 - F.col("seen"), F.lit(1e-12))).alias("alpha"))
-        shorter = _stored(placed.join(contexts, "before").select("key", "n", F.when(
-            F.col("n") > 0, F.col("kept") / F.col("total")).otherwise(F.col("alpha") * F.col("own")).alias("p")),
-            f"{folder}/runs={size}")
-    return BackoffModel(words, shorter, tokens, distinct)
+    total = np.bincount(context, n, size) + 1
+    seen = np.bincount(context, np.where(n > 0, shorter, 0.0), size) + more
+    return total, (1 - np.bincount(context, kept, size) / total) / np.maximum(1 - seen, 1e-12)
 
 
-@dataclass
-class _Frequent:
-    """What is broadcast: frequent words and runs in key order, with their value in the sums."""
+def _score(table: pa.Table, words: Vocabulary, cuts: list[list[float]]) -> pa.Table:
+    """Log-probability that one group's places add to each text.
 
-    keys: np.ndarray
-    values: np.ndarray
+    The probability of a rare word by itself has been added before, where the word is not seen after the one before it.
+    """
+    if table["part"][0].as_py() < 0:
+        return _texts(table)
+
+    def kept(n: np.ndarray, size: int) -> np.ndarray:
+        factor = np.array([0.0, *cuts[size - 2], 1.0])
+        return n * factor[np.minimum(n, MAX_DISCOUNTED + 1).astype(np.int64)]
+
+    (middle, before, word, text), chunks, lengths = _bodies(table, "run", 4)
+    weight = text & 1
+    text, begin = _numbered(text >> 1, lengths)
+
+    key, at, pair = np.unique(joined(middle, word), return_index=True, return_inverse=True)
+    n, after, last = np.bincount(pair, weight, len(key)), middle[at], word[at]
+    # Pairs that start with a split word were counted over all its parts.
+    (sent_after, sent_last, sent_n, _), _, _ = _bodies(table, "pair", 4)
+    split = words.of(after, words.splits, 1) > 1
+    sent_key = joined(sent_after, sent_last)
+    order = np.argsort(sent_key)
+    if len(order):
+        place = np.minimum(np.searchsorted(sent_key, key, sorter=order), len(order) - 1)
+        n = np.where(split, np.where(sent_key[order][place] == key, sent_n[order][place], 0), n)
+    all_after = np.concatenate([after[~split], sent_after])
+    all_last, all_n = np.concatenate([last[~split], sent_last]), np.concatenate([n[~split], sent_n])
+    contexts, context = np.unique(np.concatenate([all_after, after]), return_inverse=True)
+    (rare_after, _, _, rare), _, _ = _bodies(table, "rare", 4)
+    more = np.zeros(len(contexts))
+    if len(contexts) and len(rare_after):
+        place = np.minimum(np.searchsorted(contexts, rare_after), len(contexts) - 1)
+        hit = contexts[place] == rare_after
+        more[place[hit]] = rare.view(np.float64)[hit]
+    single = words.p(words.counts)
+    total, spare = _contexts(context[:len(all_after)], all_n, kept(all_n, 2), words.of(all_last, single, 0.0),
+                             len(contexts), more)
+    context = context[len(all_after):]
+    p = np.where(n > 0, kept(n, 2) / total[context], spare[context] * words.of(last, single, 1.0))
+
+    _, at, run = np.unique(joined(before, key[pair]), return_index=True, return_inverse=True)
+    n, shorter = np.bincount(run, weight, len(at)), p[pair[at]]
+    contexts, context = np.unique(joined(before[at], middle[at]), return_inverse=True)
+    total, spare = _contexts(context, n, kept(n, 3), shorter, len(contexts))
+    p = np.where(n > 0, kept(n, 3) / total[context], spare[context] * shorter)
+    return _text_sums(chunks, begin, text, y=np.log10(p)[run])
 
-    def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text's words and longest runs, each one's place among the frequent ones, and whether it is one."""
-        runs = runs_of(text)
-        keys = np.concatenate([runs[0][ORDER - 1:], runs[-1][ORDER - 1:]])
-        if not len(self.keys):
-            return keys, np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return keys, at, self.keys[at] == keys
-
-    def sums(self, text: bytes) -> dict:
-        """What frequent words and runs add to a text's scores, and how many keys the tables must answer."""
-        keys, at, known = self.look_up(text)
-        word = keys < 0
-        return {"n_tokens": len(keys) // 2, "n_known": int((known & word).sum()), "n_asked": int((~known).sum()),
-                "log_counts": float(self.values[at[known & word]].sum()),
-                "log_p": float(self.values[at[known & ~word]].sum())}
-
-    def asked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The other words and runs of each text, with the times they occur."""
-        for batch in batches:
-            rows, keys, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for row, text in zip(batch["row"].to_pylist(), batch["text"]):
-                found, _, known = self.look_up(text.as_py())
-                key, n = np.unique(found[~known], return_counts=True)
-                rows.append(np.full(len(key), row))
-                keys.append(key)
-                times.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c), t) for c, t in (
-                    (rows, pa.int64()), (keys, pa.int64()), (times, pa.int32()))], ["row", "key", "times"])
-
-
-def score_texts(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text, other columns), which ``model`` was made for, with their scores.
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes a table and frees the disk that its shuffles took, which matters more here than a second use of them."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
+    counts = _stored(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")), f"{folder}/words")
+    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
+    tokens = total["n"] or 0
+    often = counts.where(F.col("n") >= F.lit(max(1.0, FREQUENT * tokens))).toArrow()  # at most 1 / FREQUENT rows
+    keys, n = often["key"].to_numpy(), often["n"].to_numpy()
+    by_count, by_key = np.lexsort((keys, -n)), np.argsort(keys)
+    codes = np.empty(len(keys), np.int64)
+    codes[by_count] = np.arange(len(keys))
+    return Vocabulary(keys[by_key], codes[by_key], n[by_count], tokens, total["v"], GROUP)
+
+
+def score_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Scores of the rows of ``docs`` (doc_id, text, held_out), learned from those not held out; and the tokens learned from.
 
     ``score`` is the log10 probability of the whole text and its end;
-    ``base_score`` that of single words with one added to each count. A null text counts as empty.
+    ``base_score`` that of single words with one added to each count. A null text counts as empty, and a row
+    whose ``held_out`` is null is not learned from. Needs no rows to learn from.
     """
-    tables = model.words.select("key", "n", F.log10(F.col("n") + 1).alias("value")).union(
-        model.runs.select("key", "n", F.log10("p")))
-    often = tables.where(F.col("n") >= F.lit(max(1.0, FREQUENT * model.tokens))).select("key", "value").toArrow().sort_by(
-        "key")  # at most 2 / FREQUENT rows
-    shared = docs.sparkSession.sparkContext.broadcast(_Frequent(often["key"].to_numpy(), often["value"].to_numpy()))
-    row = F.xxhash64("doc_id", "text")
-    sure = docs.select("*", row.alias("row"), per_text(SUMS, lambda: shared.value.sums)(docs["text"]).alias("sure"))
-    asked = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
-        lambda batches: shared.value.asked(batches), "row long, key long, times int")
-
-    is_word, times = F.col("key") < 0, F.col("times")
-    rest = asked.join(tables, "key").groupBy("row").agg(
-        F.sum(times).alias("found"), F.sum(F.when(is_word & (F.col("n") > 0), times).otherwise(0)).alias("n_known"),
-        F.sum(F.when(is_word, times * F.col("value")).otherwise(0.0)).alias("log_counts"),
-        F.sum(F.when(~is_word, times * F.col("value")).otherwise(0.0)).alias("log_p"))
-
-    # Equal rows were answered together, so each takes its share.
-    own = lambda name: F.coalesce(F.col(f"rest.{name}") * F.col("sure.n_asked") / F.col("found"), F.lit(0.0))
-    base = F.col("sure.log_counts") + own("log_counts") - F.col("sure.n_tokens") * float(
-        np.log10(model.tokens + model.distinct + 1))
-    return sure.join(rest.alias("rest"), "row", "left").select(
-        *(sure[c] for c in docs.columns if c != "text"), F.col("sure.n_tokens").alias("n_tokens"),
-        (F.col("sure.n_known") + F.round(own("n_known")).cast("long")).alias("n_known"),
-        base.alias("base_score"), (F.col("sure.log_p") + own("log_p")).alias("score"))
+    spark = docs.sparkSession
+    folder = work_dir(spark, "backoff_model")
+    row = F.xxhash64("doc_id", "text", "held_out")
+    texts = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                        F.when(~F.col("held_out"), 1).otherwise(0).alias("weight"))
+    words = _vocabulary(texts, folder)
+    shared = spark.sparkContext.broadcast(words)
+
+    def sent(df: DataFrame, send: Callable) -> DataFrame:
+        return df.mapInArrow(lambda batches: send(batches, shared.value), _SENT)
+
+    learned = _stored(sent(texts, _send_to_learn).groupBy("kind", "part").applyInArrow(
+        lambda table: _learn(table, shared.value), _FOUND), f"{folder}/learned")
+    seen: dict[int, dict[int, int]] = {2: {}, 3: {}}
+    for r in learned.where("kind = 'seen'").groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
+        seen[r["a"]][r["b"]] = r["n"]
+    cuts = [discounts(seen[2]), discounts(seen[3])]
+    rare = learned.where("kind = 'rare'").groupBy("a").agg(F.sum("x").alias("x")).selectExpr(
+        "a", "0L AS b", "0L AS n", "x")
+    pairs = learned.where("kind = 'pair'").select("a", "b", "n", "x")
+    scored = sent(texts, _send_to_score).union(sent(rare.union(pairs), _send_learned)).groupBy("part").applyInArrow(
+        lambda table: _score(table, shared.value, cuts), _FOUND)
+
+    def by_row(found: DataFrame, *sums: str) -> DataFrame:
+        """Equal rows were worked on together, so each takes its share."""
+        by_text = found.where("kind = 'text'").groupBy("a", "b").agg(
+            F.max(F.when(F.col("row") != 0, F.col("row"))).alias("row"), *(F.sum(c).alias(c) for c in sums))
+        return by_text.groupBy("row").agg(*(F.avg(c).alias(c) for c in sums))
+
+    single = by_row(learned, "tokens", "n", "x", "y").withColumnRenamed("y", "rare")
+    base = F.col("x") - F.col("tokens") * float(np.log10(words.tokens + words.distinct + 1))
+    found = single.join(by_row(scored, "y"), "row").select(
+        F.col("row").alias("_row"), F.col("tokens").cast("long").alias("n_tokens"), F.col("n").cast("long").alias("n_known"),
+        base.alias("base_score"), (F.col("rare") + F.col("y")).alias("score"))
+    own = docs.select(*(c for c in docs.columns if c != "text"), row.alias("_row"))
+    return own.join(found, "_row").drop("_row"), words.tokens
 
 
 def language_model_report(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) with a model of the rows not ``held_out``."""
-    marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model = train(marked)
-    return score_texts(marked, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    scored, tokens = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")

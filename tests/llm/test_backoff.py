@@ -55,9 +55,10 @@ def katz(texts):
     return words, total, score
 
 
-@pytest.mark.parametrize("frequent", [1e-6, 0.004, 0.5])
-def test_scores(spark, tiny, odd_docs, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, group", [(1e-6, 2_000_000), (0.004, 700), (0.5, 700)])
+def test_scores(spark, tiny, odd_docs, monkeypatch, frequent, group):
     monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    monkeypatch.setattr(backoff, "GROUP", group)
     docs = odd_docs.select("doc_id", "text").unionByName(
         spark.read.parquet(f"{tiny}/documents.parquet").selectExpr("doc_id + 1000 AS doc_id", "text").where(
             "doc_id < 1040"))
