@@ -36,7 +36,7 @@ _WORD_BIT = np.int64(-1 << 63)  # set in hashes of words, clear in codes
 _END = _WORD_BIT  # the end of a text, which also stands before it
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SENT = "part long, kind string, chunk long, body binary"
-_FOUND = "kind string, a long, b long, row long, tokens long, n long, x double, y double"
+_FOUND = "kind string, a long, b long, n long, x double, body binary"
 
 
 def words_of(text: bytes) -> np.ndarray:
@@ -61,6 +61,17 @@ def dealt(keys: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
     return (((keys.view(np.uint64) * _ODD) >> np.uint64(20)) % np.asarray(parts, np.uint64)).astype(np.int64)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and for each place the number of its key."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], which
+
+
 def pack(columns: list[np.ndarray]) -> bytes:
     """Whole numbers as compressed bytes; those from 0 to 16 million take three bytes before compression."""
     packed = []
@@ -147,8 +158,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.nd
 
 
 def _send(kind: str, chunk: int, part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``columns``, packed by part and ordered by the first column, which makes them small."""
-    order = np.lexsort((columns[0], part))
+    """The rows of ``columns``, packed by part; equal values of the first column lie together, which makes them small."""
+    order = np.argsort((part << 40) + dealt(columns[0], 1 << 40))
     part, columns = part[order], [c[order] for c in columns]
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
     for start, end in zip(cuts, cuts[1:]):
@@ -236,21 +247,36 @@ def _numbered(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return text + np.repeat(begin[:-1], lengths), begin
 
 
-def _found(kind: str, **columns: np.ndarray) -> pa.Table:
+def _found(kind: str, **columns: np.ndarray | list[bytes]) -> pa.Table:
     size = len(next(iter(columns.values())))
-    whole = {name: columns.get(name, np.zeros(size, np.int64)) for name in ("a", "b", "row", "tokens", "n")}
-    real = {name: columns.get(name, np.zeros(size)) for name in ("x", "y")}
-    return pa.table({"kind": pa.array([kind] * size, pa.string()), **{k: pa.array(v, pa.int64()) for k, v in whole.items()},
-                     **{k: pa.array(v, pa.float64()) for k, v in real.items()}})
+    kinds = {"a": pa.int64(), "b": pa.int64(), "n": pa.int64(), "x": pa.float64(), "body": pa.binary()}
+    return pa.table({"kind": pa.array([kind] * size, pa.string()), **{
+        name: pa.array(columns[name], of) if name in columns else pa.array([0] * size, of) if name != "body"
+        else pa.nulls(size, of) for name, of in kinds.items()}})
 
 
-def _text_sums(chunks: list[int], begin: np.ndarray, text: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """Sums of ``values`` per text, for the texts that occur."""
+def _text_sums(chunks: list[int], begin: np.ndarray, text: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Sums of ``values`` per text, for the texts of each chunk that occur."""
     some = np.flatnonzero(np.bincount(text, minlength=begin[-1]))
-    chunk = np.searchsorted(begin, some, "right") - 1
-    sums = {name: np.bincount(text, v, begin[-1])[some] for name, v in values.items()}
-    return _found("text", a=np.array(chunks, np.int64)[chunk], b=some - begin[chunk], **{
-        name: v.astype(np.int64) if name == "n" else v for name, v in sums.items()})
+    sums = [np.bincount(text, v, begin[-1])[some].view(np.int64) for v in values]
+    cuts = np.searchsorted(some, begin)
+    return _found("sum", a=np.array(chunks, np.int64), body=[
+        pack([c[i:j] for c in (some - start, *sums)]) for start, i, j in zip(begin, cuts, cuts[1:])])
+
+
+def _sum_texts(table: pa.Table) -> pa.Table:
+    """What all groups found about the texts of one chunk: its rows, and the sum of each value."""
+    texts = {kind: [unpack(b.as_py()) for k, b in zip(table["kind"].to_pylist(), table["body"]) if k == kind]
+             for kind in ("text", "sum")}
+    (number, rows, *facts), = texts["text"]
+    totals = np.zeros((3, len(rows)))
+    for text, *values in texts["sum"]:
+        for total, value in zip(totals, values):
+            total[text] += value.view(np.float64)
+    totals = totals[:, number]
+    tokens, known, logs = facts or [np.zeros(len(rows), np.int64)] * 3
+    return pa.table({"row": rows, "tokens": tokens, "p": totals[0], "n": totals[1] + known,
+                     "x": totals[2] + logs.view(np.float64)})
 
 
 def _counts_seen(size: int, counts: np.ndarray) -> pa.Table:
@@ -260,12 +286,7 @@ def _counts_seen(size: int, counts: np.ndarray) -> pa.Table:
 
 
 def _texts(table: pa.Table) -> pa.Table:
-    """Each text's row, with what is known of it so far."""
-    columns, chunks, lengths = _bodies(table, "text", 2)
-    more = dict(zip(("tokens", "n", "x"), columns[2:]))
-    if more:
-        more["x"] = more["x"].view(np.float64)
-    return _found("text", a=np.repeat(np.array(chunks, np.int64), lengths), b=columns[0], row=columns[1], **more)
+    return _found("text", a=table["chunk"].to_numpy(), body=table["body"].to_pylist())
 
 
 def _learn(table: pa.Table, words: Vocabulary) -> pa.Table:
@@ -275,7 +296,7 @@ def _learn(table: pa.Table, words: Vocabulary) -> pa.Table:
         return _texts(table)
     (first, second, third), chunks, lengths = _bodies(table, kind, 3)
     if kind == "pair":
-        pair, at, which = np.unique(joined(first, second), return_index=True, return_inverse=True)
+        pair, at, which = distinct(joined(first, second))
         n = np.bincount(which, third).astype(np.int64)
         return pa.concat_tables([_counts_seen(2, n), _found("pair", a=first[at], b=second[at], n=n)])
     if kind == "run":
@@ -286,14 +307,14 @@ def _learn(table: pa.Table, words: Vocabulary) -> pa.Table:
     # Rare words: all their places are here, so their counts are, alone and after each word.
     word, before, weight = first, second, third & 1
     text, begin = _numbered(third >> 1, lengths)
-    _, which = np.unique(word, return_inverse=True)
+    _, _, which = distinct(word)
     n = np.bincount(which, weight)[which]
-    _, at, pair = np.unique(joined(before, word), return_index=True, return_inverse=True)
+    _, at, pair = distinct(joined(before, word))
     seen = np.bincount(pair, weight) > 0
     p = words.p(n)
-    after, place = np.unique(before[at[seen]], return_inverse=True)
+    after, _, place = distinct(before[at[seen]])
     return pa.concat_tables([
-        _text_sums(chunks, begin, text, n=n > 0, x=np.log10(n + 1), y=np.where(seen[pair], 0.0, np.log10(p))),
+        _text_sums(chunks, begin, text, np.where(seen[pair], 0.0, np.log10(p)), n > 0, np.log10(n + 1)),
         _found("rare", a=after, x=np.bincount(place, p[at[seen]], len(after)))])
 
 
@@ -324,7 +345,7 @@ def _score(table: pa.Table, words: Vocabulary, cuts: list[list[float]]) -> pa.Ta
     weight = text & 1
     text, begin = _numbered(text >> 1, lengths)
 
-    key, at, pair = np.unique(joined(middle, word), return_index=True, return_inverse=True)
+    key, at, pair = distinct(joined(middle, word))
     n, after, last = np.bincount(pair, weight, len(key)), middle[at], word[at]
     # Pairs that start with a split word were counted over all its parts.
     (sent_after, sent_last, sent_n, _), _, _ = _bodies(table, "pair", 4)
@@ -336,7 +357,7 @@ def _score(table: pa.Table, words: Vocabulary, cuts: list[list[float]]) -> pa.Ta
         n = np.where(split, np.where(sent_key[order][place] == key, sent_n[order][place], 0), n)
     all_after = np.concatenate([after[~split], sent_after])
     all_last, all_n = np.concatenate([last[~split], sent_last]), np.concatenate([n[~split], sent_n])
-    contexts, context = np.unique(np.concatenate([all_after, after]), return_inverse=True)
+    contexts, _, context = distinct(np.concatenate([all_after, after]))
     (rare_after, _, _, rare), _, _ = _bodies(table, "rare", 4)
     more = np.zeros(len(contexts))
     if len(contexts) and len(rare_after):
@@ -349,12 +370,12 @@ def _score(table: pa.Table, words: Vocabulary, cuts: list[list[float]]) -> pa.Ta
     context = context[len(all_after):]
     p = np.where(n > 0, kept(n, 2) / total[context], spare[context] * words.of(last, single, 1.0))
 
-    _, at, run = np.unique(joined(before, key[pair]), return_index=True, return_inverse=True)
+    _, at, run = distinct(joined(before, key[pair]))
     n, shorter = np.bincount(run, weight, len(at)), p[pair[at]]
-    contexts, context = np.unique(joined(before[at], middle[at]), return_inverse=True)
+    contexts, _, context = distinct(joined(before[at], middle[at]))
     total, spare = _contexts(context, n, kept(n, 3), shorter, len(contexts))
     p = np.where(n > 0, kept(n, 3) / total[context], spare[context] * shorter)
-    return _text_sums(chunks, begin, text, y=np.log10(p)[run])
+    return _text_sums(chunks, begin, text, np.log10(p)[run])
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -412,17 +433,16 @@ def score_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     scored = sent(texts, _send_to_score).union(sent(rare.union(pairs), _send_learned)).groupBy("part").applyInArrow(
         lambda table: _score(table, shared.value, cuts), _FOUND)
 
-    def by_row(found: DataFrame, *sums: str) -> DataFrame:
-        """Equal rows were worked on together, so each takes its share."""
-        by_text = found.where("kind = 'text'").groupBy("a", "b").agg(
-            F.max(F.when(F.col("row") != 0, F.col("row"))).alias("row"), *(F.sum(c).alias(c) for c in sums))
-        return by_text.groupBy("row").agg(*(F.avg(c).alias(c) for c in sums))
+    def by_row(found: DataFrame) -> DataFrame:
+        """Equal rows have equal sums."""
+        return found.where("kind IN ('text', 'sum')").groupBy("a").applyInArrow(
+            _sum_texts, "row long, tokens long, p double, n double, x double").groupBy("row").agg(
+            *(F.first(c).alias(c) for c in ("tokens", "p", "n", "x")))
 
-    single = by_row(learned, "tokens", "n", "x", "y").withColumnRenamed("y", "rare")
     base = F.col("x") - F.col("tokens") * float(np.log10(words.tokens + words.distinct + 1))
-    found = single.join(by_row(scored, "y"), "row").select(
-        F.col("row").alias("_row"), F.col("tokens").cast("long").alias("n_tokens"), F.col("n").cast("long").alias("n_known"),
-        base.alias("base_score"), (F.col("rare") + F.col("y")).alias("score"))
+    found = by_row(learned).join(by_row(scored).select("row", F.col("p").alias("more")), "row").select(
+        F.col("row").alias("_row"), F.col("tokens").alias("n_tokens"), F.col("n").cast("long").alias("n_known"),
+        base.alias("base_score"), (F.col("p") + F.col("more")).alias("score"))
     own = docs.select(*(c for c in docs.columns if c != "text"), row.alias("_row"))
     return own.join(found, "_row").drop("_row"), words.tokens
 
