@@ -29,7 +29,7 @@ from roadfeed.session import work_dir
 
 ORDER = 3
 FREQUENT = 1e-6  # share of all training tokens from which a word has a short code, so at most 1 / FREQUENT words
-GROUP = 2_000_000  # places that are worked on together; a word with a quarter of that is split
+GROUP = 1_000_000  # places that are worked on together; a word with a quarter of that is split
 MAX_DISCOUNTED = 5
 _CHUNK = 1_000_000  # tokens sent out at once
 _WORD_BIT = np.int64(-1 << 63)  # set in hashes of words, clear in codes
