@@ -292,6 +292,18 @@ def test_backfill_is_idempotent(spark, sf001):
     assert first["jam_current"] == ids.select("id").distinct().count()
 
 
+def test_backfill_keeps_every_value(spark, sf001):
+    out = scratch()
+    jobs.backfill_snapshots_to_stores(spark, sf001, out=out)
+    for store, want in (("jam", snapshots.jams_from_snapshots(spark, sf001)),
+                        ("incident", snapshots.incidents_from_snapshots(spark, sf001).withColumn(
+                            "location", F.struct("longitude", "latitude")).drop("longitude", "latitude"))):
+        got = spark.read.parquet(f"{out}/{store}_history")
+        assert got.columns == want.columns
+        ok, why = same_rows(rows_of(got), rows_of(want))
+        assert ok, why
+
+
 def test_external_stores_are_audited_when_unreachable(spark, sf001, landed):
     # No search or keyed-store connector is installed here, so those writes fail;
     # the file stores are still complete and every failure is in the audit.
