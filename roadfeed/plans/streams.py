@@ -100,8 +100,8 @@ def streaming_last_fetch_per_region(spark: SparkSession, root: str) -> DataFrame
     """Feed freshness per polled URL: region, snapshots landed, latest fetch."""
     out = work_dir(spark, "streaming_last_fetch_per_region")
     primary = catalog.primary_regions(read_table(spark, root, "region_urls"))
-    snaps = read_snapshots(spark, table_path(root, "snapshots"), streaming=True,
-                           max_files_per_trigger=1)
+    # Each batch costs the catalogue and a task per state partition, so batches follow volume, not files.
+    snaps = read_snapshots(spark, table_path(root, "snapshots"), streaming=True)
     agg = aggregates.last_fetch_per_url(snaps, primary)
     aggregates.run_totals(agg, ["url", "region"], f"{out}/result", f"{out}/_checkpoint",
                           "roadfeed_last_fetch_per_region", available_now=True)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from roadfeed.operators import explore, state
 from roadfeed.operators.messages import decode_topic
 from roadfeed.plans import jobs, messages, snapshots, streams
-from roadfeed.sinks import audit, files
+from roadfeed.session import work_dir
+from roadfeed.sinks import audit, files, fs
 from roadfeed.sources import catalog
 from roadfeed.sources.tables import read_snapshots, read_table
 from roadfeed.streaming import aggregates, ingest, pipeline
@@ -261,6 +262,27 @@ def test_last_fetch_per_url_stream(spark, sf001, landed):
     assert ok, why
 
 
+def batches_of(spark, job, root):
+    """How many micro-batches a streaming job takes over the tables under ``root``."""
+    done = f"{work_dir(spark, job.__name__, '*')}/_checkpoint/commits/[0-9]*"
+    before = fs.count(spark, done)
+    job(spark, root)
+    return fs.count(spark, done) - before
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf001):
+    """Tables whose snapshots landed as several files."""
+    root = scratch()
+    read_table(spark, sf001, "region_urls").write.parquet(f"{root}/region_urls.parquet")
+    land(spark, sf001, "snapshots", f"{root}/snapshots.parquet", 4, "fetched_at")
+    return root
+
+
+def test_last_fetch_takes_many_files_at_once(spark, many_files):
+    assert batches_of(spark, streams.streaming_last_fetch_per_region, many_files) == 1
+
+
 def test_upsert_batches_laws(spark, sf001):
     want = rows_of(jobs.compact_jam_log(spark, sf001))
     one = jobs.upsert_jam_batches(spark, sf001, runs=1, out=scratch())
