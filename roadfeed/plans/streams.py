@@ -44,8 +44,7 @@ def ingest_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landed snapshot files to keyed messages, one bounded batch per trigger."""
     targets = ingest.IngestTargets(work_dir(spark, "ingest_snapshot_stream"))
     primary = catalog.primary_regions(read_table(spark, root, "region_urls"))
-    ingest.ingest_snapshots(spark, table_path(root, "snapshots"), primary, targets,
-                            max_files_per_trigger=1, available_now=True)
+    ingest.ingest_snapshots(spark, table_path(root, "snapshots"), primary, targets, available_now=True)
     return ingest.read_messages(spark, targets)
 
 

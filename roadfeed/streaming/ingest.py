@@ -3,8 +3,9 @@
 Each micro-batch of landed snapshot files is tagged with its region, parsed,
 and turned into keyed incident and jam messages, landed in a folder
 partitioned by topic beside their arrival order (fetch time, URL, position).
-Bad bodies and elements go to a quarantine with a reason. Nothing here
-shuffles: the catalogue is broadcast and every step is per row.
+Bad bodies and elements go to a quarantine with a reason. The catalogue is
+broadcast and every step is per row; only a batch of few files is spread over
+the cores before it is parsed.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roadfeed import schemas
 from roadfeed.operators import feed, joins
 from roadfeed.sinks import connectors, files
-from roadfeed.sources.tables import read_snapshots
+from roadfeed.sources.tables import read_snapshots, spread
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, make_up, run_microbatches
 
 KEEP = ["url", "fetched_at", "region"]
+# Most files that one micro-batch takes unless a caller says otherwise.
+BATCH_FILES = 100
 
 
 @dataclass
@@ -72,7 +75,7 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         make_up(spark, query_id, sinks_of, targets.audit)
-        fan_out(spark, batch, query_id, batch_id, sinks_of(batch_id), targets.audit, on_error)
+        fan_out(spark, spread(batch), query_id, batch_id, sinks_of(batch_id), targets.audit, on_error)
 
     make_up(spark, query_id, sinks_of, targets.audit)
     return handle
@@ -80,7 +83,7 @@ def ingest_handler(spark: SparkSession, primary: DataFrame, targets: IngestTarge
 
 def ingest_snapshots(spark: SparkSession, snapshot_path: str, primary: DataFrame,
                      targets: IngestTargets, name: str = "roadfeed_ingest_snapshots",
-                     max_files_per_trigger: int | None = 1, available_now: bool = False,
+                     max_files_per_trigger: int | None = BATCH_FILES, available_now: bool = False,
                      wait: bool = True, on_error: str = "raise") -> StreamingQuery:
     """Process landed snapshot files continuously into messages.
 

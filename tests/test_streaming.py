@@ -283,6 +283,10 @@ def test_last_fetch_takes_many_files_at_once(spark, many_files):
     assert batches_of(spark, streams.streaming_last_fetch_per_region, many_files) == 1
 
 
+def test_ingest_takes_many_files_at_once(spark, many_files):
+    assert batches_of(spark, streams.ingest_snapshot_stream, many_files) == 1
+
+
 def test_upsert_batches_laws(spark, sf001):
     want = rows_of(jobs.compact_jam_log(spark, sf001))
     one = jobs.upsert_jam_batches(spark, sf001, runs=1, out=scratch())
