@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadfeed import schemas
 from roadfeed.operators import messages as M
 from roadfeed.operators import state
+from roadfeed.operators.stages import evaluate_once
 from roadfeed.sinks import connectors, files
 from roadfeed.sources.tables import read_topics, spread
 from roadfeed.streaming.microbatch import Sink, await_all, fan_out, make_up, run_microbatches
@@ -66,19 +67,18 @@ def decode_both(batch: DataFrame) -> DataFrame:
     own, so a bad field never affects another); the two record structs are
     then cut from it by name.
     """
-    M.parse_once_for(batch)
     union = T.StructType(list(schemas.INCIDENT_SCHEMA.fields) + [
         f for f in schemas.JAM_SCHEMA.fields if f.name not in schemas.INCIDENT_SCHEMA.fieldNames()])
-    parsed = batch.select("topic", "partition", "offset",
-                          M.decode_record(F.col("value").cast("string"), union).alias("rec"))
+    parsed, fields = M.read_records(batch, union, ["topic", "partition", "offset"])
 
-    def record(schema: T.StructType):
-        return F.struct(*[F.col(f"rec.{f.name}").alias(f.name) for f in schema.fields])
+    def record(topic: str, schema: T.StructType) -> Column:
+        return F.when(F.col("topic") == topic, F.struct(*[fields[f.name].alias(f.name) for f in schema.fields]))
 
-    return parsed.select(
+    # Compiled in one piece with the parse, the two records exceed what the JVM optimises.
+    return evaluate_once(parsed).select(
         "topic", "partition", "offset",
-        F.when(F.col("topic") == schemas.INCIDENT_TOPIC, record(schemas.INCIDENT_SCHEMA)).alias("incident"),
-        F.when(F.col("topic") == schemas.JAM_TOPIC, record(schemas.JAM_SCHEMA)).alias("jam"))
+        record(schemas.INCIDENT_TOPIC, schemas.INCIDENT_SCHEMA).alias("incident"),
+        record(schemas.JAM_TOPIC, schemas.JAM_SCHEMA).alias("jam"))
 
 
 def store_tables(spark: SparkSession, targets: StoreTargets) -> dict[str, files.HistoryTable | files.KeyedTable]:

@@ -1,6 +1,7 @@
 """Operators on small hand-made rows, odd ones included."""
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -97,6 +98,26 @@ def test_repeated_names_keep_their_last_value(spark):
     assert [r["delay"] for r in both] == [None, 7, None, 5]
 
 
+def test_messages_are_parsed_once_and_again_if_flagged(spark):
+    df = spark.createDataFrame([(0, 0, "jams", b"{}")], "partition int, offset long, topic string, value binary")
+    for decoded in (decode_both(df), M.decode_topic(df, "jams"), M.decode_topic(df, "incidents")):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 2
+
+
+def test_decoding_to_stores_is_compiled_in_short_methods(spark):
+    # Longer methods than 8,000 bytes are never optimised by the JVM.
+    df = spark.range(1).selectExpr("0 partition", "id offset", "'jams' topic", "cast('{}' as binary) value")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        text = decode_both(df)._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_latest_by_key_takes_whole_rows(spark):
     rows = [("a", 1, 10, "x"), ("a", 3, None, None), ("a", 2, 30, "z"), ("", 9, 1, "e"), (None, 9, 1, "n"),
             ("b", 5, 1, "p"), ("b", 5, 1, "p")]
